@@ -1,0 +1,7 @@
+"""Incremental delivery.
+
+The conversion is a batch job: each run reads a district's whole extracts and
+replaces its outputs.  Newly delivered extract files are picked up by the next
+run of ``rollcall.plans.conversion`` (see ``convert_all_districts``), which is
+restartable and replaces each district's outputs as a whole.
+"""
