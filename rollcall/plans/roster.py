@@ -33,11 +33,11 @@ from rollcall.functions.rules import (
 from rollcall.functions.text import blank_to_null, strip
 from rollcall.operators.mapping import MappingContext, apply_field_maps_by_profile
 from rollcall.operators.relational import (
+    BROADCAST_ROW_LIMIT,
     bounded_broadcast,
     distinct_lines,
     first_by,
     first_by_with_order,
-    ordered_union_first,
 )
 from rollcall.profiles import (
     DISTRICT74_EMAIL_DOMAIN,
@@ -45,6 +45,7 @@ from rollcall.profiles import (
     builtin_profiles,
     student_key_column,
 )
+from rollcall.session import checkpoint_root
 from rollcall.sources.landing import Sources, read_landing
 
 DEFAULT_PROFILE = "standard"
@@ -57,6 +58,10 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def _branch_no(name: str) -> int:
+    return ENROLLMENT_BRANCHES.index(name)
+
+
 def parse_year_prefix(text: Column) -> Column:
     """Integer read from the first four characters; null when they are not one.
 
@@ -121,9 +126,33 @@ class Roster:
         """Broadcast a table that has at most one row per district."""
         return bounded_broadcast(df, self.district_bound)
 
-    def districts_with(self, df: DataFrame) -> DataFrame:
-        """District codes present in ``df``: a partial aggregate, at most one row per district."""
-        return self.per_district(df.select("district_code").distinct())
+    def local_per_district(self, df: DataFrame) -> DataFrame:
+        """Materialize a table of at most one row per district as a small local table.
+
+        The row count is bounded by the (checked) number of districts, so this
+        moves no more through the driver than a broadcast join would, and it
+        turns a subtree that scans landing tables into a constant that every
+        later join reuses.  Above the bound the table stays a lazy plan.
+        """
+        if self.district_bound > BROADCAST_ROW_LIMIT:
+            return df
+        return self.spark.createDataFrame(df.collect(), df.schema)
+
+    def only_districts_with(self, df: DataFrame, count_col: str) -> DataFrame:
+        """Rows of ``df`` whose district has lines of the kind counted in ``params.count_col``.
+
+        With few districts the codes become an IN filter that reaches the
+        Parquet scan; otherwise a semi-join against the parameter table.
+        """
+        if self.district_bound > BROADCAST_ROW_LIMIT:
+            ok = self.params.where(F.col(count_col) > 0).select("district_code")
+            return df.join(ok, "district_code", "left_semi")
+        key = f"codes:{count_col}"
+        if key not in self.src.extras:
+            self.src.extras[key] = sorted(
+                r.district_code for r in self.params.where(F.col(count_col) > 0).select("district_code").collect())
+        codes = self.src.extras[key]
+        return df.where(F.col("district_code").isin(*codes)) if codes else df.where(F.lit(False))
 
     def lines(self, role: str) -> DataFrame:
         """Distinct lines of a role table: re-delivered copies counted once."""
@@ -136,20 +165,31 @@ class Roster:
             return F.current_date()
         return F.lit(str(self.as_of)).cast("date")
 
+    @cached_property
+    def district_facts(self) -> DataFrame:
+        """Per district, from one pass over the schedule and one over the courses.
+
+        district_code, _y (year read from the first non-null school year),
+        schedule_lines, subject_lines, course_lines.
+        """
+        sched = self.table("student_schedule")
+        if self._homeroom_needs_profile:
+            sched = self.with_profile_only(sched)
+        subject = ~self.homeroom_test(grade_to_ceds("grade")) & (strip("master_timetable_id") != F.lit(""))
+        first_year = F.min(F.when(F.col("school_year").isNotNull(), F.struct("line_id", "school_year")))
+        facts = sched.groupBy("district_code").agg(
+            first_year.alias("_f"),
+            F.count(F.lit(1)).alias("schedule_lines"),
+            F.sum(F.when(subject, 1).otherwise(0)).alias("subject_lines"),
+        ).select("district_code", parse_year_prefix(F.col("_f.school_year")).alias("_y"), "schedule_lines",
+                 "subject_lines")
+        courses = self.table("course_info").groupBy("district_code").agg(F.count(F.lit(1)).alias("course_lines"))
+        return facts.join(courses, "district_code", "full_outer")
+
     @cached_property
     def school_years(self) -> DataFrame:
         """district_code, year, source: the year from the first schedule line, else the clock."""
-        sched = self.table("student_schedule")
-        first = (
-            sched.where(F.col("school_year").isNotNull())
-            .groupBy("district_code")
-            .agg(F.min(F.struct("line_id", "school_year")).alias("_f"))
-            .select("district_code", parse_year_prefix(F.col("_f.school_year")).alias("_y"))
-        )
-        d = self.src.districts.select("district_code").join(self.per_district(first), "district_code", "left")
-        year = F.coalesce(F.col("_y"), clock_year(self._as_of())).cast("int")
-        source = F.when(F.col("_y").isNotNull(), F.lit("schedule")).otherwise(F.lit("clock"))
-        return d.select("district_code", year.alias("year"), source.alias("source"))
+        return self.params.select("district_code", "year", "source")
 
     def _date_rule(self, target: str, year: Column) -> Column:
         expr = None
@@ -171,15 +211,25 @@ class Roster:
 
     @cached_property
     def params(self) -> DataFrame:
-        """One row per district: profile, delivery, year, year source, class start and end dates."""
+        """One row per district: profile, delivery, year, year source, class dates and line counts.
+
+        Computed by one Spark job and kept as a small local table (at most one
+        row per district, a checked bound).
+        """
         d = self.src.districts.select("district_code", "profile", "delivery").join(
-            self.per_district(self.school_years), "district_code", "left")
-        year = F.col("year")
-        return d.select(
-            "district_code", "profile", "delivery", "year", "source",
-            self._date_rule("Start Date", year).alias("start_date"),
-            self._date_rule("End Date", year).alias("end_date"),
-        )
+            self.per_district(self.district_facts), "district_code", "left")
+        year = F.coalesce(F.col("_y"), clock_year(self._as_of())).cast("int")
+        source = F.when(F.col("_y").isNotNull(), F.lit("schedule")).otherwise(F.lit("clock"))
+        d = d.select("district_code", "profile", "delivery", year.alias("year"), source.alias("source"),
+                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                       for c in ("schedule_lines", "subject_lines", "course_lines")])
+        d = d.select("*", self._date_rule("Start Date", F.col("year")).alias("start_date"),
+                     self._date_rule("End Date", F.col("year")).alias("end_date"))
+        return self.local_per_district(d)
+
+    def with_profile_only(self, df: DataFrame) -> DataFrame:
+        p = self.src.districts.select("district_code", "profile")
+        return df.join(self.per_district(p), "district_code", "left")
 
     def with_params(self, df: DataFrame, cols=("profile", "year")) -> DataFrame:
         p = self.params.select("district_code", *cols)
@@ -246,7 +296,7 @@ class Roster:
         Not deduplicated: every consumer either groups or keeps the first row.
         """
         d = self.table("student_demographic")
-        d = d.join(self.districts_with(self.table("student_schedule")), "district_code", "left_semi")
+        d = self.only_districts_with(d, "schedule_lines")
         d = self.with_params(d, ("profile", "year"))
         code = grade_to_ceds("grade")
         return d.select(
@@ -297,13 +347,14 @@ class Roster:
             F.lit("student").alias("role"),
             F.col("school_number").alias("school_id"),
             "line_id",
+            F.lit(_branch_no("homeroom_student")).alias("_branch"),
         )
 
     @cached_property
     def homeroom_teacher_rows(self) -> DataFrame:
         return self.homeroom_classes.where(F.col("teacher_id").isNotNull()).select(
             "district_code", "class_id", F.col("teacher_id").alias("user_id"), F.lit("teacher").alias("role"),
-            "school_id", "line_id")
+            "school_id", "line_id", F.lit(_branch_no("homeroom_teacher")).alias("_branch"))
 
     # ------------------------------------------------------ sections and blends
 
@@ -348,12 +399,23 @@ class Roster:
     def blend_candidates(self) -> DataFrame:
         """Class-information lines of districts that have class information, schedule and course lines."""
         cla = self.class_line_attrs
-        cla = cla.join(self.districts_with(self.table("student_schedule")), "district_code", "left_semi")
-        cla = cla.join(self.districts_with(self.table("course_info")), "district_code", "left_semi")
+        cla = self.only_districts_with(cla, "schedule_lines")
+        cla = self.only_districts_with(cla, "course_lines")
         return cla.withColumn("grade_code", F.when(F.col("section_grade").isNotNull(), grade_to_ceds("section_grade")))
 
     @cached_property
     def blends(self) -> DataFrame:
+        """The blended classes, computed once and kept in the shared checkpoint folder.
+
+        Blends feed class IDs, class names and teacher enrollments; a reliable
+        checkpoint computes them once, cuts their lineage (schedule, class
+        information and course scans) and survives executor loss.
+        """
+        checkpoint_root(self.spark)
+        return self.blends_plan.checkpoint(eager=True)
+
+    @cached_property
+    def blends_plan(self) -> DataFrame:
         """Sessions that hold sections of at least two grade codes: the blended classes."""
         g = self.blend_candidates.groupBy("district_code", "session_key").agg(
             F.count(F.lit(1)).alias("n_lines"),
@@ -404,8 +466,7 @@ class Roster:
         Not deduplicated: re-delivered copies do not change any first-row pick
         or keyed result built on them.
         """
-        s = self.table("student_schedule")
-        s = self.with_params(s, ("profile", "year"))
+        s = self.with_params(self.table("student_schedule"), ("profile", "year"))
         code = grade_to_ceds("grade")
         s = s.select(
             "line_id", "district_code", "profile", "year", "school_number",
@@ -498,66 +559,64 @@ class Roster:
         )
 
     @cached_property
-    def subject_student_rows(self) -> DataFrame:
-        return self.subject_rows.select(
-            "district_code", "class_id", F.col("student_key").alias("user_id"), F.lit("student").alias("role"),
-            F.col("school_number").alias("school_id"), "line_id")
+    def subject_people_rows(self) -> DataFrame:
+        """Subject students and section teachers from one pass over the subject rows.
 
-    @cached_property
-    def districts_with_subject_rows(self) -> DataFrame:
-        return self.districts_with(self.subject_rows)
+        Each row gives its student (branch subject_student) and, when its class
+        is not a blend and its stripped teacher is not blank, its teacher
+        (branch other_teacher).
+        """
+        s = self.subject_rows
+        student = F.struct(F.lit(_branch_no("subject_student")).alias("_branch"),
+                           F.col("student_key").alias("user_id"), F.lit("student").alias("role"))
+        has_teacher = ~F.col("is_blend") & (F.coalesce(F.col("teacher_id"), F.lit("")) != F.lit(""))
+        teacher = F.when(has_teacher, F.struct(F.lit(_branch_no("other_teacher")).alias("_branch"),
+                                               F.col("teacher_id").alias("user_id"), F.lit("teacher").alias("role")))
+        e = s.select("district_code", "class_id", "school_number", "line_id",
+                     F.explode(F.array(student, teacher)).alias("_e")).where(F.col("_e").isNotNull())
+        return e.select("district_code", "class_id", F.col("_e.user_id").alias("user_id"),
+                        F.col("_e.role").alias("role"), F.col("school_number").alias("school_id"), "line_id",
+                        F.col("_e._branch").alias("_branch"))
 
     @cached_property
     def blend_teacher_rows(self) -> DataFrame:
         """One teacher enrollment per blend and co-teacher, for districts with any subject row."""
         b = self.blends.select("district_code", "blend_id", "school_id")
-        b = b.join(self.districts_with_subject_rows, "district_code", "left_semi")
+        b = self.only_districts_with(b, "subject_lines")
         return b.join(self.blend_teachers, ["district_code", "blend_id"]).select(
             "district_code", F.col("blend_id").alias("class_id"), F.col("teacher_id").alias("user_id"),
-            F.lit("teacher").alias("role"), "school_id", F.lit(0).cast("long").alias("line_id"))
-
-    @cached_property
-    def other_teacher_rows(self) -> DataFrame:
-        s = self.subject_rows.where(~F.col("is_blend") & (F.coalesce(F.col("teacher_id"), F.lit("")) != F.lit("")))
-        return s.select(
-            "district_code", "class_id", F.col("teacher_id").alias("user_id"), F.lit("teacher").alias("role"),
-            F.col("school_number").alias("school_id"), "line_id")
+            F.lit("teacher").alias("role"), "school_id", F.lit(0).cast("long").alias("line_id"),
+            F.lit(_branch_no("blend_teacher")).alias("_branch"))
 
     # ------------------------------------------------------------------ unions
 
-    def _enrollment_union(self, branches: list[tuple[str, DataFrame]]) -> DataFrame:
-        keys = ["class_id", "user_id", "role"]
-        out = ordered_union_first(
-            [b for _, b in branches], keys, ["line_id"], ["district_code", "school_id"], branch_col="_branch")
-        names = F.array(*[F.lit(n) for n, _ in branches])
+    def _enrollment_union(self, branches: list[DataFrame]) -> DataFrame:
+        """Keep the first row per (class_id, user_id, role) by branch, then line_id."""
+        cols = ["district_code", "class_id", "user_id", "role", "school_id", "line_id", "_branch"]
+        union = branches[0].select(*cols)
+        for b in branches[1:]:
+            union = union.unionByName(b.select(*cols))
+        out = first_by_with_order(union, ["class_id", "user_id", "role"], ["_branch", "line_id"],
+                                  ["district_code", "school_id"])
+        names = F.array(*[F.lit(n) for n in ENROLLMENT_BRANCHES])
         return out.select(
             "district_code", "class_id", "user_id", "role", "school_id",
             F.element_at(names, F.col("_branch") + 1).alias("branch"), "line_id")
 
     @cached_property
     def homeroom_enrollments(self) -> DataFrame:
-        return self._enrollment_union([
-            ("homeroom_student", self.homeroom_student_rows),
-            ("homeroom_teacher", self.homeroom_teacher_rows),
-        ])
+        return self._enrollment_union([self.homeroom_student_rows, self.homeroom_teacher_rows])
 
     @cached_property
     def subject_enrollments(self) -> DataFrame:
-        return self._enrollment_union([
-            ("subject_student", self.subject_student_rows),
-            ("blend_teacher", self.blend_teacher_rows),
-            ("other_teacher", self.other_teacher_rows),
-        ])
+        return self._enrollment_union([self.subject_people_rows, self.blend_teacher_rows])
 
     @cached_property
     def enrollments_branches(self) -> DataFrame:
         """All enrollments, one row per (class_id, user_id, role), with the branch that won."""
         return self._enrollment_union([
-            ("homeroom_student", self.homeroom_student_rows),
-            ("homeroom_teacher", self.homeroom_teacher_rows),
-            ("subject_student", self.subject_student_rows),
-            ("blend_teacher", self.blend_teacher_rows),
-            ("other_teacher", self.other_teacher_rows),
+            self.homeroom_student_rows, self.homeroom_teacher_rows, self.subject_people_rows,
+            self.blend_teacher_rows,
         ])
 
     @cached_property
