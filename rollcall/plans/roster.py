@@ -232,7 +232,11 @@ class Roster:
         return df.join(self.per_district(p), "district_code", "left")
 
     def with_params(self, df: DataFrame, cols=("profile", "year")) -> DataFrame:
-        p = self.params.select("district_code", *cols)
+        """Join per-district parameters; profile and delivery alone come straight from ``districts``."""
+        if set(cols) <= {"profile", "delivery"}:
+            p = self.src.districts.select("district_code", *cols)
+        else:
+            p = self.params.select("district_code", *cols)
         return df.join(self.per_district(p), "district_code", "left")
 
     def profile_choice(self, per_profile: dict[str, Column]) -> Column:
