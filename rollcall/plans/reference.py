@@ -130,6 +130,244 @@ _SELECTS = {
 }
 
 
+_WS = r"[\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]"
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+_HOMEROOM = "('IT', 'PR', 'PK', 'TK', 'KG', '01', '02', '03', '04', '05', '06', '07')"
+
+
+def _short(x: str) -> str:
+    return f"CASE WHEN length({x}) <= 100 THEN {x} ELSE regexp_replace(left({x}, 97), ' [^ ]*$', '') || '...' END"
+
+
+_SELECTS.update({
+    "distinct_homerooms": f"""
+        SELECT district_code, school_number, homeroom, first(line_id ORDER BY line_id) AS line_id,
+          first(grade_code ORDER BY line_id) AS grade_code,
+          nullif({_strip("first(teacher_id ORDER BY line_id)")}, '') AS teacher_id,
+          first(teacher_name ORDER BY line_id) AS teacher_name, count(DISTINCT line_id) AS students
+        FROM demo_x WHERE grade_code IN {_HOMEROOM}
+        GROUP BY district_code, school_number, homeroom
+    """,
+    "lookup_section_attrs": """
+        SELECT line_id, section AS master_timetable_id, sgrade AS grade, title_or_unknown AS title FROM ci_attr
+    """,
+    "blend_id": """
+        SELECT line_id, session_key, 'BLENDED_' || session_key || '_' || CAST(year AS VARCHAR) AS blend_id FROM ci_key
+    """,
+    "join_staff_roster": """
+        SELECT s.line_id, s.teacher_id, r.staff_sourceid
+        FROM (SELECT DISTINCT ON (line_id) * FROM staff_info ORDER BY line_id) s
+        LEFT JOIN (SELECT district_code, teacher_id, first(staff_sourceid ORDER BY line_id) AS staff_sourceid
+                   FROM staff_roster GROUP BY district_code, teacher_id) r
+          ON r.district_code = s.district_code AND r.teacher_id = s.teacher_id
+    """,
+    "join_homeroom_students": "SELECT line_id, class_id FROM hr_students",
+    "homeroom_class_id": f"""
+        SELECT line_id, coalesce(school_number, '') || '_' || coalesce(homeroom, 'UnassignedHomeroom') || '_'
+          || CAST(year AS VARCHAR) AS class_id
+        FROM demo_x WHERE grade_code IN {_HOMEROOM}
+    """,
+    "homeroom_name": f"""
+        SELECT line_id,
+          CASE WHEN homeroom IS NULL OR {_strip("homeroom")} = '' THEN 'Unassigned Homeroom' ELSE homeroom END
+          || CASE WHEN {_strip("teacher_name")} <> '' THEN ' - ' || teacher_name ELSE '' END
+          || ' (' || CAST(year AS VARCHAR) || ')' AS name
+        FROM demo_x WHERE grade_code IN {_HOMEROOM}
+    """,
+    "anti_join_blended": """
+        SELECT line_id, class_id FROM subj s
+        WHERE NOT EXISTS (SELECT 1 FROM blends b WHERE b.district_code = s.district_code AND b.blend_id = s.class_id)
+    """,
+    "normalize_keys": "SELECT line_id, teacher AS teacher_id, section AS master_timetable_id FROM sched_x",
+    "filter_homeroom_grades": f"""
+        SELECT line_id, district_code, grade_code FROM demo_x WHERE grade_code IN {_HOMEROOM}
+    """,
+    "filter_subject_grades": f"""
+        SELECT line_id, district_code, grade_code FROM sched_x WHERE grade_code NOT IN {_HOMEROOM}
+    """,
+    "filter_blank_ids": "SELECT line_id, teacher AS teacher_id FROM sched_x WHERE teacher <> ''",
+    "class_id_with_year": """
+        SELECT line_id, CASE WHEN coalesce(section, '') = '' THEN '' ELSE section || '_' || CAST(year AS VARCHAR) END
+          AS class_id
+        FROM sched_x
+    """,
+    "class_name": f"""
+        SELECT line_id, {_short("long_name")} AS name FROM (
+          SELECT s.line_id,
+            CASE WHEN {_strip("st.last_name")} <> '' THEN {_strip("st.last_name")} || ' ' ELSE '' END
+            || coalesce(nullif({_strip("cf.title")}, ''), 'Unknown Course')
+            || CASE WHEN {_strip("s.section_letter")} <> '' THEN ' (' || {_strip("s.section_letter")} || ')' ELSE '' END
+            || ' ' || CAST(s.year AS VARCHAR) AS long_name
+          FROM sched_x s
+          LEFT JOIN staff_first st ON st.district_code = s.district_code AND st.teacher = s.teacher AND s.teacher <> ''
+          LEFT JOIN course_first cf ON cf.district_code = s.district_code
+            AND cf.school_number IS NOT DISTINCT FROM s.school_number
+            AND cf.course_code IS NOT DISTINCT FROM s.district_course_code)
+    """,
+    "user_role": f"""
+        SELECT line_id, CASE WHEN {_strip("teacher_id")} <> '' THEN 'teacher'
+                             WHEN {_strip("student_id")} <> '' THEN 'student' ELSE 'unknown' END AS role
+        FROM sched_raw
+    """,
+    "user_id": f"""
+        SELECT line_id, CASE WHEN {_strip("teacher_id")} <> '' THEN teacher_id
+                             WHEN {_strip("student_id")} <> '' THEN student_id ELSE 'UNKNOWN_ID' END AS user_id
+        FROM sched_raw
+    """,
+    "truncate_name": f"""
+        SELECT DISTINCT title, {_short("title")} AS short FROM course_info WHERE title IS NOT NULL
+    """,
+    "map_role": f"""
+        SELECT DISTINCT teaching_staff AS raw,
+          CASE WHEN lower({_strip("teaching_staff")}) = 'y' THEN 'teacher' ELSE 'administrator' END AS role
+        FROM staff_info
+    """,
+    "enroll_status": f"""
+        SELECT line_id, CASE WHEN {_strip("enrolment_status")} IN ('Active', 'PreReg') THEN {_strip("enrolment_status")}
+                             ELSE 'Inactive' END AS enroll_status
+        FROM demo_raw
+    """,
+    "map_columns": """
+        SELECT line_id, student_number AS user_id, student_number, legal_first_name AS first_name,
+          legal_surname AS last_name, date_of_birth, school_number AS school_code, homeroom,
+          previous_school_number AS prereg_school_code, usual_first_name AS preferred_first_name,
+          usual_surname AS preferred_last_name, student_email_address AS email_address
+        FROM demo_raw
+    """,
+    "map_literal": "SELECT line_id, '' AS value FROM demo_raw",
+    "map_missing_as_null": """
+        SELECT line_id, CAST(NULL AS VARCHAR) AS a, CAST(NULL AS VARCHAR) AS b, grade AS c FROM demo_raw
+    """,
+    "map_transform": f"""
+        SELECT 'staff_info' AS source_table, line_id,
+          CASE WHEN lower({_strip("teaching_staff")}) = 'y' THEN 'teacher' ELSE 'administrator' END AS value
+        FROM (SELECT DISTINCT ON (line_id) * FROM staff_info ORDER BY line_id)
+        UNION ALL
+        SELECT 'student_demographic', line_id, grade_code FROM demo_x
+        UNION ALL
+        SELECT 'course_info', line_id, {_short("title")}
+        FROM (SELECT DISTINCT ON (line_id) * FROM course_info ORDER BY line_id)
+    """,
+    "email_template": "SELECT line_id, student_number || '@example.org' AS email FROM demo_raw",
+    "section_grade_conflicts": """
+        SELECT c.district_code, c.section AS master_timetable_id, c.grades, c.n_grades, sg.grade AS chosen FROM (
+          SELECT district_code, section, list_sort(list_distinct(list(grade))) AS grades,
+            count(DISTINCT grade) AS n_grades
+          FROM sched_x WHERE section <> '' AND grade IS NOT NULL
+          GROUP BY district_code, section HAVING count(DISTINCT grade) >= 2) c
+        LEFT JOIN sec_grade sg ON sg.district_code = c.district_code AND sg.section = c.section
+    """,
+    "homeroom_teacher_conflicts": f"""
+        SELECT district_code, school_number, homeroom,
+          list_sort(list_distinct(list(t) FILTER (WHERE t IS NOT NULL))) AS teachers,
+          first(t ORDER BY line_id) AS enrolled
+        FROM (SELECT *, nullif({_strip("teacher_id")}, '') AS t FROM demo_x WHERE grade_code IN {_HOMEROOM})
+        GROUP BY district_code, school_number, homeroom HAVING count(DISTINCT t) >= 2
+    """,
+    "dropped_rows_report": """
+        SELECT 'student_demographic' AS source_table, line_id, 'repeated_line' AS reason, district_code,
+          count(*) AS copies
+        FROM student_demographic GROUP BY line_id, district_code HAVING count(*) > 1
+        UNION ALL
+        SELECT 'emergency_contacts', line_id, 'repeated_line', district_code, count(*)
+        FROM emergency_contacts GROUP BY line_id, district_code HAVING count(*) > 1
+        UNION ALL
+        SELECT 'student_schedule', line_id, 'repeated_line', district_code, count(*)
+        FROM student_schedule GROUP BY line_id, district_code HAVING count(*) > 1
+        UNION ALL
+        SELECT 'student_schedule', line_id, 'blank_section', district_code, 1 FROM sched_x
+        WHERE coalesce(section, '') = ''
+        UNION ALL
+        SELECT 'student_schedule', line_id, 'blank_teacher', district_code, 1 FROM subj
+        WHERE NOT is_blend AND coalesce(teacher, '') = ''
+    """,
+    "orphan_blends": """
+        SELECT b.district_code, b.blend_id,
+          CASE WHEN EXISTS (SELECT 1 FROM section_blend sb
+                            WHERE sb.district_code = b.district_code AND sb.blend_id = b.blend_id)
+               THEN 'no_subject_rows' ELSE 'lost_sections' END AS reason,
+          (SELECT count(*) FROM co_teachers t WHERE t.district_code = b.district_code AND t.blend_id = b.blend_id)
+            AS teachers,
+          EXISTS (SELECT 1 FROM all_enrollments e WHERE e.class_id = b.blend_id AND e.role = 'teacher') AS enrolled
+        FROM blends b WHERE NOT EXISTS (SELECT 1 FROM all_classes c WHERE c.class_id = b.blend_id)
+    """,
+})
+
+_COUNT_ITEMS = (
+    [f"source:{r}" for r in ("student_demographic", "staff_info", "emergency_contacts", "student_schedule",
+                             "course_info", "class_info")]
+    + ["classes:homeroom", "classes:section", "classes:blend", "blends:detected", "blends:orphan"]
+    + [f"enrollments:{b}" for b in ("homeroom_student", "homeroom_teacher", "subject_student", "blend_teacher",
+                                    "other_teacher")]
+    + ["schedule:blank_section"]
+    + [f"output:{e}" for e in ("Students", "Staff", "Family", "Classes", "Enrollments")]
+)
+_ITEM_LIST = "[" + ", ".join(f"'{i}'" for i in _COUNT_ITEMS) + "]"
+_SOURCES = " UNION ALL ".join(
+    f"SELECT district_code, 'source:{t}' AS item, count(DISTINCT line_id) AS n FROM {t} GROUP BY district_code"
+    for t in ("student_demographic", "staff_info", "emergency_contacts", "student_schedule", "course_info",
+              "class_info"))
+
+_SELECTS["run_counts"] = f"""
+    SELECT p.district_code, i.item, coalesce(c.n, 0) AS n
+    FROM params p CROSS JOIN (SELECT unnest({_ITEM_LIST}) AS item) i
+    LEFT JOIN (
+      {_SOURCES}
+      UNION ALL
+      SELECT district_code,
+        CASE WHEN b = 0 THEN 'classes:homeroom'
+             WHEN class_id IN (SELECT blend_id FROM blends) THEN 'classes:blend' ELSE 'classes:section' END,
+        count(*)
+      FROM all_classes GROUP BY ALL
+      UNION ALL SELECT district_code, 'blends:detected', count(*) FROM blends GROUP BY district_code
+      UNION ALL SELECT district_code, 'blends:orphan', count(*) FROM blends b
+        WHERE NOT EXISTS (SELECT 1 FROM all_classes c WHERE c.class_id = b.blend_id) GROUP BY district_code
+      UNION ALL SELECT district_code,
+        'enrollments:' || ['homeroom_student', 'homeroom_teacher', 'subject_student', 'blend_teacher',
+                           'other_teacher'][b + 1], count(*)
+      FROM all_enrollments GROUP BY ALL
+      UNION ALL SELECT district_code, 'schedule:blank_section', count(*) FROM sched_x
+        WHERE coalesce(section, '') = '' GROUP BY district_code
+      UNION ALL SELECT district_code, 'output:Students', count(*) FROM demo_x GROUP BY district_code
+      UNION ALL SELECT district_code, 'output:Staff', count(DISTINCT line_id) FROM staff_info GROUP BY district_code
+      UNION ALL SELECT district_code, 'output:Family', count(DISTINCT line_id) FROM emergency_contacts
+        GROUP BY district_code
+      UNION ALL SELECT district_code, 'output:Classes', count(*) FROM all_classes GROUP BY district_code
+      UNION ALL SELECT district_code, 'output:Enrollments', count(*) FROM all_enrollments GROUP BY district_code
+    ) c ON c.district_code = p.district_code AND c.item = i.item
+    WHERE p.delivery = 'tables'
+"""
+
+_SELECTS["roster_integrity_report"] = """
+    SELECT p.district_code, i.check_name, coalesce(c.n, 0) AS n
+    FROM params p CROSS JOIN (SELECT unnest(['class_id_repeated', 'enrollment_key_repeated', 'student_without_class',
+                                             'teacher_without_class', 'name_over_100']) AS check_name) i
+    LEFT JOIN (
+      SELECT district_code, 'class_id_repeated' AS check_name, count(*) AS n FROM (
+        SELECT min(district_code) AS district_code FROM all_classes GROUP BY class_id HAVING count(*) > 1)
+      GROUP BY district_code
+      UNION ALL
+      SELECT district_code, 'enrollment_key_repeated', count(*) FROM (
+        SELECT min(district_code) AS district_code FROM all_enrollments GROUP BY class_id, user_id, role
+        HAVING count(*) > 1) GROUP BY district_code
+      UNION ALL
+      SELECT district_code, CASE WHEN role = 'student' THEN 'student_without_class' ELSE 'teacher_without_class' END,
+        count(*)
+      FROM all_enrollments e WHERE NOT EXISTS (SELECT 1 FROM all_classes c WHERE c.class_id = e.class_id)
+      GROUP BY ALL
+      UNION ALL
+      SELECT district_code, 'name_over_100', count(*) FROM subj_classes WHERE length(name) > 100
+      GROUP BY district_code
+    ) c ON c.district_code = p.district_code AND c.check_name = i.check_name
+    WHERE p.delivery = 'tables'
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> complete DuckDB SQL."""
     return {name: f"WITH {_CTES.strip()}\n{body.strip()}" for name, body in _SELECTS.items()}
