@@ -39,23 +39,23 @@ def blend_id(spark: SparkSession, root: str) -> DataFrame:
 
 def detect_blends(spark: SparkSession, root: str) -> DataFrame:
     """Blended classes with ID, session, school, member sections, grade range and name."""
-    b = Roster.open(spark, root).blends
+    b = Roster.open(spark, root).blends_plan
     return b.select("district_code", "blend_id", "session_key", "school_id", "sections", "grades", "name")
 
 
 def blend_grade_range(spark: SparkSession, root: str) -> DataFrame:
     """Sorted distinct grade codes of each blend, joined by '/'."""
-    return Roster.open(spark, root).blends.select("blend_id", "grades")
+    return Roster.open(spark, root).blends_plan.select("blend_id", "grades")
 
 
 def blend_course_titles(spark: SparkSession, root: str) -> DataFrame:
     """Sorted distinct course titles of each blend, joined by ' / '."""
-    return Roster.open(spark, root).blends.select("blend_id", "titles")
+    return Roster.open(spark, root).blends_plan.select("blend_id", "titles")
 
 
 def blend_name(spark: SparkSession, root: str) -> DataFrame:
     """Name of each blended class."""
-    return Roster.open(spark, root).blends.select("blend_id", "name")
+    return Roster.open(spark, root).blends_plan.select("blend_id", "name")
 
 
 def assign_section_blend(spark: SparkSession, root: str) -> DataFrame:
