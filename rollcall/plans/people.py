@@ -48,7 +48,9 @@ def join_staff_roster(spark: SparkSession, root: str) -> DataFrame:
     """Each staff line with the staff-system ID of the teacher's first roster entry."""
     r = Roster.open(spark, root)
     st = r.lines("staff_info").select("line_id", "district_code", "teacher_id")
-    roster = r.src.roster
+    roster = r.src.roster_table()
+    if roster is None:
+        return st.select("line_id", "teacher_id", F.lit(None).cast("string").alias("staff_sourceid"))
     out = lookup_first(st, roster, [F.col("district_code"), F.col("teacher_id")], ["district_code", "teacher_id"],
                        ["line_id"], ["staff_sourceid"])
     return out.select("line_id", "teacher_id", "staff_sourceid")

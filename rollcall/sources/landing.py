@@ -9,10 +9,12 @@ how it delivers (``tables`` or ``files``).
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from rollcall.profiles import ROLES
 
@@ -56,26 +58,62 @@ class Sources:
     """
 
     districts: DataFrame
-    tables: dict[str, DataFrame]
-    roster: DataFrame | None = None
+    tables: Mapping[str, DataFrame]
+    roster: "DataFrame | LazyRoster | None" = None
     district_count: int | None = None
     extras: dict = field(default_factory=dict)
 
     def table(self, role: str) -> DataFrame:
         return self.tables[role]
 
+    def roster_table(self) -> DataFrame | None:
+        if isinstance(self.roster, LazyRoster):
+            self.roster = self.roster.get()
+        return self.roster
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+class LazyTables(Mapping):
+    """Role -> DataFrame, opening each Parquet table on first use."""
+
+    def __init__(self, spark: SparkSession, root: str, roles=ROLES):
+        self._spark, self._root, self._roles = spark, root, tuple(roles)
+        self._open: dict[str, DataFrame] = {}
+
+    def __getitem__(self, role: str) -> DataFrame:
+        if role not in self._roles:
+            raise KeyError(role)
+        if role not in self._open:
+            self._open[role] = read_table(self._spark, self._root, role)
+        return self._open[role]
+
+    def __iter__(self):
+        return iter(self._roles)
+
+    def __len__(self) -> int:
+        return len(self._roles)
+
+
 def read_landing(spark: SparkSession, root: str) -> Sources:
-    """Open the landing tables under ``root`` lazily (nothing is read yet)."""
+    """Open the landing tables under ``root``; each table is opened when first used."""
     districts = read_table(spark, root, "districts")
-    tables = {role: read_table(spark, root, role) for role in ROLES}
-    roster_path = os.path.join(root, "staff_roster.parquet")
-    roster = read_table(spark, root, "staff_roster") if os.path.exists(roster_path) else None
-    return Sources(districts=districts, tables=tables, roster=roster)
+    return Sources(districts=districts, tables=LazyTables(spark, root), roster=LazyRoster(spark, root))
+
+
+class LazyRoster:
+    """The optional second staff source, opened on first use (None when absent)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root = spark, root
+
+    def get(self) -> DataFrame | None:
+        try:
+            return read_table(self._spark, self._root, "staff_roster")
+        except AnalysisException:
+            return None
 
 
 def empty_role(spark: SparkSession, role: str) -> DataFrame:
