@@ -2,9 +2,11 @@
 
 ``Roster`` holds the role tables of any number of districts and exposes every
 intermediate and output table of the conversion as a DataFrame.  Nothing runs
-until an action; the few driver-side actions are row counts of landing tables
-(Parquet answers them from file footers) used to prove that a table is small
-enough to broadcast.
+until an action, except three kinds of small jobs while planning: row counts
+of landing tables (answered from Parquet footers) that prove a lookup table
+small enough to broadcast, one aggregate job that yields the per-district
+parameter table, and the checkpoint of the blend table when several parts of
+a plan share it.
 
 Lines of all districts are processed together.  Each district's profile and
 school year arrive through a per-district parameter table (one row per
@@ -130,7 +132,7 @@ class Roster:
         """Materialize a table of at most one row per district as a small local table.
 
         The row count is bounded by the (checked) number of districts, so this
-        moves no more through the driver than a broadcast join would, and it
+        moves no more through the Spark driver than a broadcast join would, and it
         turns a subtree that scans landing tables into a constant that every
         later join reuses.  Above the bound the table stays a lazy plan.
         """
