@@ -82,3 +82,24 @@ def test_keys_are_unique_and_students_have_classes(spark):
     students = r.enrollments.where(F.col("role") == "student")
     assert students.join(r.classes, "class_id", "left_anti").count() == 0
     assert r.subject_classes.where(F.length("name") > 100).count() == 0
+
+
+def _folder_texts(root):
+    out = {}
+    for district in sorted(os.listdir(root)):
+        for entity in sorted(os.listdir(os.path.join(root, district))):
+            out[(district, entity)] = part_text(os.path.join(root, district, entity))
+    return out
+
+
+def test_all_districts_restart_gives_the_same_files(spark, tmp_out):
+    root = data_dir("sf0.001")
+    whole = os.path.join(tmp_out, "whole")
+    restarted = os.path.join(tmp_out, "restarted")
+    first = conversion.convert_all_districts(spark, root, whole, as_of="2026-01-15")
+    # A run stopped after its first district, then started again from the beginning.
+    conversion.roster_conversion(spark, root, "D0000", os.path.join(restarted, "D0000"), as_of="2026-01-15")
+    second = conversion.convert_all_districts(spark, root, restarted, as_of="2026-01-15")
+    assert sorted(first) == sorted(second)
+    assert _folder_texts(whole) == _folder_texts(restarted)
+    assert {d for d, _, _, _ in first} == {"D0000", "D0001", "D0002"}
