@@ -48,6 +48,7 @@ from rollcall.profiles import (
     student_key_column,
 )
 from rollcall.session import checkpoint_root
+from rollcall.session import new_work_dir
 from rollcall.sources.landing import Sources, read_landing
 
 DEFAULT_PROFILE = "standard"
@@ -411,14 +412,16 @@ class Roster:
 
     @cached_property
     def blends(self) -> DataFrame:
-        """The blended classes, computed once and kept in the shared checkpoint folder.
+        """The blended classes, computed once and written to the shared checkpoint folder.
 
-        Blends feed class IDs, class names and teacher enrollments; a reliable
-        checkpoint computes them once, cuts their lineage (schedule, class
-        information and course scans) and survives executor loss.
+        Blends feed class IDs, class names and teacher enrollments.  Writing
+        them once as Parquet (a fresh folder under ``spark.checkpoint.dir``)
+        computes them a single time, cuts their lineage, survives executor loss
+        and gives the optimizer their real (small) size.
         """
-        checkpoint_root(self.spark)
-        return self.blends_plan.checkpoint(eager=True)
+        path = new_work_dir(self.spark, "blends")
+        self.blends_plan.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def blends_plan(self) -> DataFrame:
