@@ -5,8 +5,8 @@ intermediate and output table of the conversion as a DataFrame.  Nothing runs
 until an action, except three kinds of small jobs while planning: row counts
 of landing tables (answered from Parquet footers) that prove a lookup table
 small enough to broadcast, one aggregate job that yields the per-district
-parameter table, and the checkpoint of the blend table when several parts of
-a plan share it.
+parameter table, and writing the blend table to the checkpoint folder when
+several parts of a plan share it.
 
 Lines of all districts are processed together.  Each district's profile and
 school year arrive through a per-district parameter table (one row per
