@@ -361,7 +361,7 @@ _SELECTS["roster_integrity_report"] = """
       FROM all_enrollments e WHERE NOT EXISTS (SELECT 1 FROM all_classes c WHERE c.class_id = e.class_id)
       GROUP BY ALL
       UNION ALL
-      SELECT district_code, 'name_over_100', count(*) FROM subj_classes WHERE length(name) > 100
+      SELECT district_code, 'name_over_100', count(*) FROM all_classes WHERE b = 1 AND length(name) > 100
       GROUP BY district_code
     ) c ON c.district_code = p.district_code AND c.check_name = i.check_name
     WHERE p.delivery = 'tables'

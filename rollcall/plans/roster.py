@@ -157,6 +157,16 @@ class Roster:
         codes = self.src.extras[key]
         return df.where(F.col("district_code").isin(*codes)) if codes else df.where(F.lit(False))
 
+    def written(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Write ``df`` once as Parquet to a fresh folder under the checkpoint root and read it back.
+
+        For tables that several parts of one plan consume: they are computed a
+        single time, their lineage is cut, and the optimizer sees their size.
+        """
+        path = new_work_dir(self.spark, purpose)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     def lines(self, role: str) -> DataFrame:
         """Distinct lines of a role table: re-delivered copies counted once."""
         return distinct_lines(self.table(role))
@@ -419,9 +429,7 @@ class Roster:
         computes them a single time, cuts their lineage, survives executor loss
         and gives the optimizer their real (small) size.
         """
-        path = new_work_dir(self.spark, "blends")
-        self.blends_plan.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.written(self.blends_plan, "blends")
 
     @cached_property
     def blends_plan(self) -> DataFrame:
