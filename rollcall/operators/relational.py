@@ -54,26 +54,6 @@ def distinct_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def ordered_union_first(
-    branches: Sequence[DataFrame],
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    branch_col: str = "_branch",
-) -> DataFrame:
-    """Concatenate branches in order and keep the first row per key.
-
-    Rows are ranked by branch position, then by ``order`` inside the branch.
-    The result carries ``branch_col`` (0-based position of the winning branch).
-    """
-    cols = list(dict.fromkeys([*keys, *order, *values]))
-    tagged = [b.select(*[_c(c) for c in cols]).withColumn(branch_col, F.lit(i)) for i, b in enumerate(branches)]
-    union = tagged[0]
-    for t in tagged[1:]:
-        union = union.unionByName(t)
-    return first_by_with_order(union, keys, [branch_col, *order], [v for v in values if v not in keys])
-
-
 def bounded_broadcast(df: DataFrame, upper_bound_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only when the caller has proven the row count is small.
 
