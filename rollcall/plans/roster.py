@@ -91,10 +91,15 @@ class Roster:
         as_of: _dt.date | str | None = None,
         email_domain: str = DISTRICT74_EMAIL_DOMAIN,
         profiles: dict[str, dict] | None = None,
+        keys_by_district: bool = False,
     ):
+        """``keys_by_district`` makes class IDs and enrollment keys unique per
+        district rather than overall, so that in a run over many districts one
+        district's lines can never displace another's rows."""
         self.spark = spark
         self.src = sources
         self.as_of = as_of
+        self.keys_by_district = keys_by_district
         self.profiles = profiles or builtin_profiles(email_domain)
         if DEFAULT_PROFILE not in self.profiles:
             raise ValueError(f"profiles must include {DEFAULT_PROFILE!r}")
@@ -613,8 +618,11 @@ class Roster:
         union = branches[0].select(*cols)
         for b in branches[1:]:
             union = union.unionByName(b.select(*cols))
-        out = first_by_with_order(union, ["class_id", "user_id", "role"], ["_branch", "line_id"],
-                                  ["district_code", "school_id"])
+        keys = ["class_id", "user_id", "role"]
+        if self.keys_by_district:
+            out = first_by_with_order(union, ["district_code", *keys], ["_branch", "line_id"], ["school_id"])
+        else:
+            out = first_by_with_order(union, keys, ["_branch", "line_id"], ["district_code", "school_id"])
         names = F.array(*[F.lit(n) for n in ENROLLMENT_BRANCHES])
         return out.select(
             "district_code", "class_id", "user_id", "role", "school_id",
@@ -647,7 +655,7 @@ class Roster:
         h = self.homeroom_classes.select(*cols, "line_id", F.lit(0).alias("_b"))
         s = self.subject_classes.select(*cols, "line_id", F.lit(1).alias("_b"))
         u = h.unionByName(s)
-        g = u.groupBy("class_id").agg(
+        g = u.groupBy(*(["district_code", "class_id"] if self.keys_by_district else ["class_id"])).agg(
             F.min(F.struct("_b", "line_id", *[c for c in cols if c != "class_id"])).alias("_f"),
             F.countDistinct("_b").cast("int").alias("candidates"),
         )

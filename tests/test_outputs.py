@@ -103,3 +103,9 @@ def test_all_districts_restart_gives_the_same_files(spark, tmp_out):
     assert sorted(first) == sorted(second)
     assert _folder_texts(whole) == _folder_texts(restarted)
     assert {d for d, _, _, _ in first} == {"D0000", "D0001", "D0002"}
+    # The all-districts run writes what a conversion of each district alone writes.
+    for code in ("D0001", "D0002"):
+        alone = os.path.join(tmp_out, "alone", code)
+        conversion.roster_conversion(spark, root, code, alone, as_of="2026-01-15")
+        for entity in sorted(os.listdir(alone)):
+            assert part_text(os.path.join(alone, entity)) == part_text(os.path.join(whole, code, entity)), entity
