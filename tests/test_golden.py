@@ -125,3 +125,34 @@ def test_enrollments(roster):
 def test_school_year_from_schedule(roster):
     row = roster.school_years.first()
     assert (row.year, row.source) == (2025, "schedule")
+
+
+def test_district74_profile(spark):
+    """A made-up district on the district74 profile: swapped names, templated email, student-number keys."""
+    demo = [dict(student_number="N1", student_id="ID1", legal_first_name="Legal", legal_surname="Name",
+                 usual_first_name="Usual", usual_surname="Nick", grade="2", school_number="200", homeroom="R2",
+                 teacher_id=" T9 ", teacher_name="Kim", enrolment_status="Active"),
+            dict(student_number="N2", student_id="ID2", grade="11", school_number="200")]
+    schedule = [dict(school_year="2030-2031", school_number="200", student_id="ID2", student_number="N2",
+                     grade="11", master_timetable_id="S1", district_course_code="C1", teacher_id="T9")]
+    contacts = [dict(first_name="Pat", last_name="Ignored", surname="Surname", student_number="N1")]
+    tables = {
+        "student_demographic": table(spark, "student_demographic", demo),
+        "staff_info": table(spark, "staff_info", [dict(teacher_id="T9", last_name="Kim", school_number="200")]),
+        "emergency_contacts": table(spark, "emergency_contacts", contacts),
+        "student_schedule": table(spark, "student_schedule", schedule),
+        "course_info": table(spark, "course_info", [dict(school_number="200", course_code="C1", title="Art")]),
+        "class_info": table(spark, "class_info", []),
+    }
+    districts = spark.createDataFrame([("D1", "Test District", "district74", "tables")],
+                                      "district_code string, district_name string, profile string, delivery string")
+    r = Roster(spark, Sources(districts=districts, tables=tables), email_domain="Example.ORG")
+    s = r.students.orderBy("line_id").collect()
+    assert (s[0].first_name, s[0].last_name, s[0].preferred_first_name) == ("Usual", "Nick", "Legal")
+    assert [x.email_address for x in s] == ["N1@example.org", "N2@example.org"]
+    assert r.family.first().last_name == "Surname"
+    classes = {c.class_id: (c.start_date, c.end_date) for c in r.classes.collect()}
+    assert classes == {"200_R2_2030": ("2025-08-25", "2026-07-25"), "S1_2030": ("2025-08-25", "2026-07-25")}
+    got = {(e.class_id, e.user_id, e.role) for e in r.enrollments.collect()}
+    assert got == {("200_R2_2030", "N1", "student"), ("200_R2_2030", "T9", "teacher"),
+                   ("S1_2030", "N2", "student"), ("S1_2030", "T9", "teacher")}
