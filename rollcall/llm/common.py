@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +50,21 @@ def word_count(text: Column) -> Column:
 def uniform(*values: Column) -> Column:
     """A number in [0, 1) that depends on ``values`` alone, so reruns and retried tasks agree."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / F.lit(float(1 << 53))
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join batches sorted by their first column, a long, so that no group is cut."""
+    waiting: list[pa.RecordBatch] = []  # of the last group, which may go on
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(0).to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if waiting and (cut or waiting[0].column(0)[0].as_py() != keys[-1]):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
+            waiting = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield pa.Table.from_batches(waiting)

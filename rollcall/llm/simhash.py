@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import named, stored
+from rollcall.llm.common import named, stored, whole_groups
 
 # Groups of at most this many fingerprints at an anchor are compared pair by pair.
 SMALL_GROUP = 64
@@ -114,25 +114,11 @@ def _links(anchors: np.ndarray, prints: np.ndarray, bits: int) -> Iterator[tuple
 
 def _compare(bits: int):
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(anchors: np.ndarray, prints: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for a, b in _links(anchors, prints, bits) if len(anchors) else ():
+        for group in whole_groups(batches):
+            for a, b in _links(group["anchor"].to_numpy(), group["print"].to_numpy().view(np.uint64), bits):
                 a, b = a.view(np.int64), b.view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["node", "to"])
 
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []  # of the last anchor, which may go on
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            anchors, prints = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64)
-            cut = np.searchsorted(anchors, anchors[-1])
-            if cut or (waiting and waiting[0][0][0] != anchors[-1]):
-                waiting.append((anchors[:cut], prints[:cut]))
-                yield from found(*map(np.concatenate, zip(*waiting)))
-                waiting = []
-            waiting.append((anchors[cut:], prints[cut:]))
-        if waiting:
-            yield from found(*map(np.concatenate, zip(*waiting)))
-
     return scan
 
 
