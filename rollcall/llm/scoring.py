@@ -27,10 +27,13 @@ FREQUENT, RARE = 448, 64  # words with a number of their own, and numbers that a
 SIDE = 2  # words read on either side
 WIDTH = 24
 GAP = FREQUENT + RARE  # stands for what lies beyond the text
+CLASS = 32  # words of neighbouring frequency form a class: first the class is predicted, then the word in it
+CLASSES = GAP // CLASS
 OFFSETS = np.arange(2 * SIDE) * (GAP + 1)
+AROUND = np.array([i for i in range(2 * SIDE + 1) if i != SIDE])  # from SIDE words before a place
 MASKED = 16  # one word in so many is masked in a round
-BATCH, RATE = 256, 0.02
-SCORED = 4096
+BATCH, RATE = 1024, 0.01
+SCORED = 8192  # words scored together
 SLICE = 1024  # parameters averaged together
 
 
@@ -45,64 +48,107 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
 
+class Numbers(dict):
+    """Numbers of frequent words; other words get one by hash, which is kept for a while."""
+
+    def __missing__(self, word: str) -> int:
+        number = FREQUENT + zlib.crc32(word.encode("utf-8", "replace")) % RARE
+        if len(self) < 200_000:
+            self[word] = number
+        return number
+
+
 class Network:
     """All parameters in one array, so that copies can be averaged."""
 
-    shapes = ((2 * SIDE * (GAP + 1), WIDTH), (WIDTH, GAP), (1, GAP))
+    shapes = ((2 * SIDE * (GAP + 1), WIDTH), (WIDTH, CLASSES), (CLASSES,), (CLASSES, WIDTH, CLASS), (CLASSES, CLASS))
 
     def __init__(self, words: list[str], parameters: np.ndarray):
         self.words, self.parameters = words, parameters
-        self.numbers = {w: i for i, w in enumerate(words)}
-        cuts = np.cumsum([0, *(a * b for a, b in self.shapes)])
-        self.reads, self.says, self.bias = (parameters[a:b].reshape(shape) for a, b, shape in zip(cuts, cuts[1:], self.shapes))
+        self.numbers = Numbers({w: i for i, w in enumerate(words)})
+        cuts = np.cumsum([0, *map(np.prod, self.shapes)])
+        self.reads, self.tops, self.top_bias, self.says, self.bias = (
+            parameters[a:b].reshape(shape) for a, b, shape in zip(cuts, cuts[1:], self.shapes))
 
     @classmethod
     def new(cls, counts: list[tuple[str, int]], total: int) -> Network:
         """Random weights; the bias alone gives each word its frequency."""
         rng = np.random.default_rng(11)
-        net = cls([w for w, _ in counts], rng.normal(0, 0.1, sum(a * b for a, b in cls.shapes)).astype(np.float32))
+        net = cls([w for w, _ in counts], rng.normal(0, 0.1, sum(map(np.prod, cls.shapes))).astype(np.float32))
         share = np.full(GAP, (total - sum(n for _, n in counts)) / RARE + 1.0)
         share[:len(counts)] = [n for _, n in counts]
         share[len(counts):FREQUENT] = 1e-3
-        net.bias[:] = np.log(share / share.sum())
+        share = share.reshape(CLASSES, CLASS) / share.sum()
+        net.top_bias[:] = np.log(share.sum(axis=1))
+        net.bias[:] = np.log(share / share.sum(axis=1, keepdims=True))
         return net
 
     def tokens(self, text: str | None) -> np.ndarray:
-        get = self.numbers.get
         words = TOKEN.findall((text or "").lower())
-        return np.fromiter((i if (i := get(w)) is not None else FREQUENT + zlib.crc32(w.encode("utf-8", "replace")) % RARE for w in words), np.int64, len(words))
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
     def contexts(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Rows of ``reads`` for the words around each place."""
         padded = np.r_[[GAP] * SIDE, tokens, [GAP] * SIDE]
-        around = [i for i in range(2 * SIDE + 1) if i != SIDE]
-        return padded[at[:, None] + around] + OFFSETS
-
-    def predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden layer and the log-probability of every word."""
-        hidden = np.tanh(self.reads[contexts].sum(axis=1))
-        scores = hidden @ self.says + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        return padded[at[:, None] + AROUND] + OFFSETS
+
+    def _hidden(self, contexts: np.ndarray) -> np.ndarray:
+        return np.tanh(sum(self.reads.take(column, axis=0) for column in contexts.T))
+
+    def _choices(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Which rows choose, by which weights and bias, and what: all a class, then each class its words."""
+        classes, words = np.divmod(targets, CLASS)
+        order = np.argsort(classes, kind="stable")
+        yield order, self.tops, self.top_bias, classes[order]
+        ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+        for one in np.flatnonzero(np.diff(ends)):
+            rows = order[ends[one]:ends[one + 1]]
+            yield rows, self.says[one], self.bias[one], words[rows]
+
+    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Log-probability of each target in its context; hidden values lie within 1, so scores need no shift before exp."""
+        hidden, found = self._hidden(contexts), np.zeros(len(targets))
+        for rows, weights, bias, chosen in self._choices(targets):
+            scores = hidden[rows] @ weights + bias
+            found[rows] += scores[np.arange(len(rows)), chosen] - np.log(np.exp(scores) @ np.ones(scores.shape[1], np.float32))
+        return found
 
     def learn(self, contexts: np.ndarray, targets: np.ndarray) -> None:
         """One gradient step."""
-        hidden, logs = self.predict(contexts)
-        error = np.exp(logs)
-        error[np.arange(len(targets)), targets] -= 1
-        back = (error @ self.says.T) * (1 - hidden**2)
-        self.says -= RATE * hidden.T @ error
-        self.bias -= RATE * error.sum(axis=0)
-        np.add.at(self.reads, contexts.ravel(), np.repeat(-RATE * back, 2 * SIDE, axis=0))
-
-    def score(self, text: str | None) -> tuple[int, float]:
-        """Number of words, and the sum of their log-probabilities given their neighbours."""
-        tokens, total = self.tokens(text), 0.0
-        for start in range(0, len(tokens), SCORED):
-            at = np.arange(start, min(start + SCORED, len(tokens)))
-            _, logs = self.predict(self.contexts(tokens, at))
-            total += float(logs[np.arange(len(at)), tokens[at]].sum())
-        return len(tokens), total
+        hidden = self._hidden(contexts)
+        back = np.zeros_like(hidden)
+        for rows, weights, bias, chosen in self._choices(targets):
+            scores = hidden[rows] @ weights + bias
+            error = np.exp(scores)
+            error /= error @ np.ones((scores.shape[1], 1), np.float32)
+            error[np.arange(len(rows)), chosen] -= 1
+            back[rows] += error @ weights.T
+            weights -= RATE * hidden[rows].T @ error
+            bias -= RATE * error.sum(axis=0)
+        np.add.at(self.reads, contexts.ravel(), np.repeat(-RATE * back * (1 - hidden**2), 2 * SIDE, axis=0))
+
+    def score(self, texts: Iterable[str | None]) -> Iterator[tuple[int, float]]:
+        """For each text its number of words, and the sum of their log-probabilities given their neighbours."""
+        waiting: list[np.ndarray] = []
+        for text in texts:
+            waiting.append(self.tokens(text))
+            if sum(map(len, waiting)) >= SCORED:
+                yield from self._score(waiting)
+                waiting = []
+        yield from self._score(waiting)
+
+    def _score(self, texts: list[np.ndarray]) -> Iterator[tuple[int, float]]:
+        gap = np.full(SIDE, GAP)
+        stream = np.concatenate([gap, *(part for tokens in texts for part in (tokens, gap))])
+        sizes = np.array([len(t) for t in texts], np.int64)
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        at = np.arange(len(owner)) + owner * SIDE  # places in the stream, before its first gap
+        sums = np.zeros(len(texts))
+        for start in range(0, len(at), SCORED):
+            some = slice(start, start + SCORED)
+            logs = self.log_probabilities(stream[at[some, None] + AROUND] + OFFSETS, stream[at[some] + SIDE])
+            sums += np.bincount(owner[some], logs, len(texts))
+        yield from zip(sizes.tolist(), sums.tolist())
 
 
 def _train(words: list[str], parameters: np.ndarray, turn: int):
@@ -159,7 +205,7 @@ def with_pseudo_likelihood(docs: DataFrame, net: Network) -> DataFrame:
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Network(words, parameters)
         for batch in batches:
-            counts, sums = zip(*[own.score(t.as_py()) for t in batch.column("text")]) if batch.num_rows else ((), ())
+            counts, sums = zip(*own.score(t.as_py() for t in batch.column("text"))) if batch.num_rows else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(counts, pa.int64()), pa.array(sums, pa.float64())],
                                              ["row", "n_tokens", "log_likelihood"])
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from rollcall.llm.scoring import Network, train_network, with_pseudo_likelihood
+from rollcall.llm.scoring import GAP, Network, train_network, with_pseudo_likelihood
 
 CHAIN = ["the", "small", "bird", "sings", "in", "a", "green", "tree", "."]
 
@@ -27,10 +27,11 @@ def test_word_order_raises_the_score(spark):
 
 def test_score_sums_each_words_log_probability():
     net = Network.new([("a", 5), ("b", 3)], 10)
-    tokens = net.tokens("a b zebra a")
-    logs = [net.predict(net.contexts(tokens, np.array([i])))[1][0] for i in range(4)]
+    tokens, every = net.tokens("a b zebra a"), np.arange(GAP)
+    logs = [net.log_probabilities(np.repeat(net.contexts(tokens, np.array([i])), GAP, axis=0), every) for i in range(4)]
     assert all(np.exp(x).sum() == pytest.approx(1, abs=1e-3) for x in logs)
-    assert net.score("a b zebra a") == (4, pytest.approx(sum(float(x[t]) for x, t in zip(logs, tokens)), rel=1e-4))
+    expected = (4, pytest.approx(sum(float(x[t]) for x, t in zip(logs, tokens)), rel=1e-4))
+    assert list(net.score(["a b zebra a", None, "a b zebra a"])) == [expected, (0, 0), expected]
 
 
 def test_empty_table(spark):
