@@ -47,6 +47,10 @@ DELIMITERS = (",", "\t", ";", "|")
 
 _UTF8_BOM_HEX = "EFBBBF"
 _QUOTED = r'"(?:[^"]|"")*"'
+# Text up to a CR LF that lies outside quotes.
+_BEFORE_CRLF = r'((?:[^"\r]++|"(?:[^"]++|"")*+"|\r(?!\n))*+)\r\n'
+# The first record that is not an empty line, with its quoted line breaks.
+_FIRST_RECORD = r'^\n*((?:[^"\n]++|"(?:[^"]++|"")*+")*+)'
 
 
 def _count(text: Column, ch: str) -> Column:
@@ -74,12 +78,11 @@ def detect_dialects(files: DataFrame) -> DataFrame:
     for d, c in zip(DELIMITERS, counts):
         choice = F.when(c == best, F.lit(d)) if choice is None else choice.when(c == best, F.lit(d))
     x = x.withColumn("delimiter", choice)
-    # Record terminator of the file, from its first line.  Passing it to the
-    # reader keeps quoted line breaks exactly as written.
-    crlf = F.regexp_extract("text", r"^[^\n]*?(\r?)\n", 1) == F.lit("\r")
-    x = x.withColumn("line_sep", F.when(crlf, F.lit("\r\n")).otherwise(F.lit("\n")))
-    # Header fields: delimiters outside quoted sections of the first line, plus one.
-    unquoted = F.regexp_replace(first_line, _QUOTED, "")
+    # Either line ending ends a record: outside quotes CR LF becomes LF, and
+    # quoted line breaks stay exactly as written.
+    x = x.withColumn("text", F.regexp_replace("text", _BEFORE_CRLF, "$1\n"))
+    # Header fields: delimiters outside quoted sections of the first record, plus one.
+    unquoted = F.regexp_replace(F.regexp_extract("text", _FIRST_RECORD, 1), _QUOTED, "")
     n_header = F.length(unquoted) - F.length(F.expr("replace(_u, delimiter, '')"))
     x = x.withColumn("_u", unquoted).withColumn("n_header", (n_header + 1).cast("int")).drop("_u")
     return x
@@ -120,17 +123,16 @@ def parse_files(spark: SparkSession, files: DataFrame, work_dir: str | None = No
     dialects.select("file_id", "text").write.mode("errorifexists").partitionBy("file_id").text(stage)
     dialects = dialects.drop("text")
     # One row per file: the read plan needs each file's delimiter and header width.
-    plan = [(r.file_id, r.delimiter, r.n_header, r.line_sep)
-            for r in dialects.select("file_id", "delimiter", "n_header", "line_sep").collect()]
-    width = max([w for _, _, w, _ in plan], default=1)
-    groups: dict[tuple[str, int, str], list[int]] = {}
-    for file_id, delim, w, sep in plan:
-        groups.setdefault((delim, w, sep), []).append(file_id)
+    plan = [(r.file_id, r.delimiter, r.n_header) for r in dialects.select("file_id", "delimiter", "n_header").collect()]
+    width = max([w for _, _, w in plan], default=1)
+    groups: dict[tuple[str, int], list[int]] = {}
+    for file_id, delim, w in plan:
+        groups.setdefault((delim, w), []).append(file_id)
     parts = []
-    for (delim, w, sep), ids in sorted(groups.items()):
+    for (delim, w), ids in sorted(groups.items()):
         paths = [f"{stage}/file_id={i}" for i in sorted(ids)]
         raw = (spark.read.schema(_csv_schema(w))
-               .option("sep", delim).option("quote", '"').option("escape", '"').option("lineSep", sep)
+               .option("sep", delim).option("quote", '"').option("escape", '"').option("lineSep", "\n")
                .option("multiLine", "true").option("header", "false").option("mode", "PERMISSIVE")
                .option("columnNameOfCorruptRecord", "_bad").option("ignoreLeadingWhiteSpace", "false")
                .option("ignoreTrailingWhiteSpace", "false")
@@ -145,7 +147,9 @@ def parse_files(spark: SparkSession, files: DataFrame, work_dir: str | None = No
             F.lit(w).alias("n_header"),
         )
         parts.append(raw)
-    scanned = parts[0]
+    # Without any file there are no records.
+    scanned = parts[0] if parts else spark.createDataFrame(
+        [], "file_id long, _pos long, c1 string, n_fields int, n_header int")
     for p in parts[1:]:
         scanned = scanned.unionByName(p)
     # Written once: the record positions are fixed by this single scan, the

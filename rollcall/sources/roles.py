@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.relational import bounded_broadcast, first_by
-from rollcall.profiles import ROLES, builtin_profiles
+from rollcall.profiles import ROLES, builtin_profiles, student_key_column
 from rollcall.sources.files import ParsedFiles, parse_files, role_table
 from rollcall.sources.landing import ROLE_COLUMNS, Sources, empty_role, read_table
 
@@ -98,10 +98,28 @@ def conform(df: DataFrame, role: str) -> DataFrame:
     return df
 
 
+def required_columns(profile: dict) -> dict[str, set[str]]:
+    """Columns without which a role's file would lose enrollments or classes."""
+    key = student_key_column(profile)
+    return {
+        "student_demographic": {key, "grade", "teacher_name"},
+        "student_schedule": {key, "grade"},
+        "class_info": {"course_code"},
+    }
+
+
+def check_columns(df: DataFrame, role: str, required: set[str]) -> None:
+    """Raise an error that names the role and the required columns its file lacks."""
+    missing = sorted(required - set(df.columns))
+    if missing:
+        raise ValueError(f"the {role} file lacks required column(s): {', '.join(missing)}")
+
+
 def sources_from_files(spark: SparkSession, root: str, district_code: str, profiles: dict | None = None) -> Sources:
     """The six role tables of one file-delivering district, parsed from its delivered files.
 
-    A role without a file is an empty table.  Header names are collected per
+    A role without a file is an empty table; a file that lacks a required
+    column is an error.  Header names are collected per
     file (a handful of short strings) to name the columns.
     """
     districts = read_table(spark, root, "districts").where(F.col("district_code") == F.lit(district_code))
@@ -112,11 +130,15 @@ def sources_from_files(spark: SparkSession, root: str, district_code: str, profi
     names: dict[int, list[str]] = {}
     for r in sorted(header_rows, key=lambda x: (x.file_id, x.column_no)):
         names.setdefault(r.file_id, []).append(r.name)
+    profile = districts.select("profile").first()
+    required = required_columns((profiles or builtin_profiles())[profile["profile"]]) if profile else {}
     tables = {}
     for role in ROLES:
         fid = binding.get(role)
         if fid is None or fid not in names:
             tables[role] = empty_role(spark, role)
         else:
-            tables[role] = conform(role_table(parsed, fid, names[fid], district_code), role)
+            table = role_table(parsed, fid, names[fid], district_code)
+            check_columns(table, role, required.get(role, set()))
+            tables[role] = conform(table, role)
     return Sources(districts=districts, tables=tables, roster=None, district_count=1)

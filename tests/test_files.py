@@ -92,3 +92,39 @@ def test_dialect_tie_prefers_comma(spark):
     df = files_frame(spark, [b"a,b\tc\n1,2\t3\n", b"abc\n1\n", b"a|b;c\n"])
     got = [r.delimiter for r in detect_dialects(df).orderBy("file_id").collect()]
     assert got == [",", ",", ";"]
+
+
+# Made up for the test: both line endings in one file, empty lines before the
+# header, a header with a quoted line break, and no final line break.
+ENDINGS = [b"a,b\r\n1,2\n3,4\r\n", b"a,b\n1,2\r\n", b"\r\n\na\n1\n2", b'"first\nname",b\r\n1,"x\r\ny"\r\n2,3']
+
+
+def test_line_endings_and_headers(spark):
+    contents = dict(enumerate(ENDINGS, start=1))
+    check(spark, files_frame(spark, ENDINGS), contents)
+
+
+def test_empty_file_and_no_files(spark):
+    assert delimited_values(parse_files(spark, files_frame(spark, [b""]))).count() == 0
+    none = parse_files(spark, files_frame(spark, []))
+    assert delimited_values(none).count() == bad_records(none).count() == none.headers.count() == 0
+
+
+@pytest.mark.parametrize("column", ["student_id", "grade"])
+def test_missing_required_column_is_named(spark, column):
+    from rollcall.profiles import builtin_profiles, student_key_column
+    from rollcall.sources.roles import check_columns, required_columns
+
+    profile = next(p for p in builtin_profiles().values() if student_key_column(p) == "student_id")
+    required = required_columns(profile)["student_schedule"]
+    schedule = spark.createDataFrame([], "student_id string, grade string, teacher_id string")
+    check_columns(schedule, "student_schedule", required)
+    with pytest.raises(ValueError, match=f"student_schedule.*{column}"):
+        check_columns(schedule.drop(column), "student_schedule", required)
+
+
+def test_number_sign_is_written_as_is(spark, tmp_out):
+    from rollcall.sources.sink import read_back_records, write_entity
+
+    write_entity(spark.createDataFrame([("#1", "a")], "x string, y string"), f"{tmp_out}/X.csv", [("X", "x"), ("Y", "y")], [F.col("x")])
+    assert [r.text for r in read_back_records(spark, f"{tmp_out}/X.csv").orderBy("record_no").collect()] == ["X,Y", "#1,a"]
