@@ -24,6 +24,8 @@ from rollcall.llm.common import named, stored, whole_groups
 
 # Groups of at most this many fingerprints at an anchor are compared pair by pair.
 SMALL_GROUP = 64
+# Links that a task joins to stars at a time, which bounds its memory.
+STAR_BLOCK = 1 << 20
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -122,32 +124,74 @@ def _compare(bits: int):
     return scan
 
 
+def stars(node: np.ndarray, to: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect what the given ones connect: from every node to the smallest it reaches."""
+    nodes, ends = np.unique(np.concatenate([node, to]), return_inverse=True)
+    one, other = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while True:
+        least = np.minimum(root[one], root[other])
+        lower = root.copy()
+        np.minimum.at(lower, root[one], least)
+        np.minimum.at(lower, root[other], least)
+        lower = lower[lower]
+        if (lower == root).all():
+            hung = root < np.arange(len(nodes))
+            return nodes[hung], nodes[root[hung]]
+        root = lower
+
+
+def _to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the links of a task, block by block, by the stars they form."""
+    def joined() -> pa.RecordBatch:
+        table = pa.Table.from_batches(waiting)
+        return pa.RecordBatch.from_arrays([*map(pa.array, stars(table["node"].to_numpy(), table["to"].to_numpy()))], ["node", "to"])
+
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(b.num_rows for b in waiting) >= STAR_BLOCK:
+            yield joined()
+            waiting = []
+    if waiting:
+        yield joined()
+
+
 def linked_prints(prints: DataFrame, bits: int) -> DataFrame:
-    """``node``, ``to``: links between distinct ``print`` values, enough to connect all that are at most ``bits`` apart."""
+    """``node``, ``to``: links between distinct ``print`` values, enough to connect all that are at most ``bits`` apart.
+
+    A link may repeat.
+    """
     sent = prints.select("print").mapInArrow(_to_anchors(bits), "anchor long, print long")
     met = sent.repartition("anchor").sortWithinPartitions("anchor")
-    return met.mapInArrow(_compare(bits), "node long, to long").distinct()
+    return met.mapInArrow(_compare(bits), "node long, to long")
 
 
 def components(links: DataFrame) -> DataFrame:
     """``node``, ``root``: the smallest node that each linked node reaches; roots themselves are left out.
 
     Large-star and small-star steps in turn hang every node on a smaller one until
-    only stars are left.  Each round is written, so a lost executor costs one round
-    at most, and links never pass through the driver.
+    only stars are left.  Before each round every task joins the links it holds to
+    stars, which saves rounds.  Each round is written, so a lost executor costs one
+    round at most, and links never pass through the driver.
     """
-    links, before = stored(links.select("node", "to"), "links"), None
-    while True:
-        both = links.union(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
+    links = stored(links.select("node", "to").mapInArrow(_to_stars, "node long, to long"), "links")
+    while not _are_stars(links):
+        near = links.mapInArrow(_to_stars, "node long, to long")
+        both = near.select(F.explode(F.array(F.struct("node", "to"), F.struct(F.col("to").alias("node"), F.col("node").alias("to"))))).select("col.*")
         least = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("root"))
         large = both.join(least, "node").where("to > node").select(F.col("to").alias("node"), F.col("root").alias("to")).distinct()
         least = large.groupBy("node").agg(F.min("to").alias("root"))
         small = large.join(least, "node").where("to > root").select(F.col("to").alias("node"), F.col("root").alias("to"))
         links = stored(small.union(least.select("node", F.col("root").alias("to"))).distinct(), "links")
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to"))).first()
-        if now == before:
-            return links.withColumnRenamed("to", "root")
-        before = now
+    return links.withColumnRenamed("to", "root")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """True if every node has one link and none leads to another node."""
+    ends = links.select(F.explode(F.array(F.struct("node", F.lit(1).alias("out")), F.struct(F.col("to").alias("node"), F.lit(0).alias("out"))))).select("col.*")
+    counts = ends.groupBy("node").agg(F.sum("out").alias("out"), F.min("out").alias("least"))
+    return counts.where("out > least").isEmpty()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
