@@ -16,9 +16,6 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Tables with at most this many rows may be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 200_000
-
 _FIRST = "_first"
 
 
@@ -48,21 +45,12 @@ def first_by_with_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]
 def distinct_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
     """Drop re-delivered copies: rows equal in ``key`` are identical, keep one.
 
-    A hash aggregate on the key, combined map-side, so even a line delivered
+    An aggregate on the key, combined map-side, so even a line delivered
     a very large number of times costs one row per map task in the shuffle.
     """
     return df.dropDuplicates([key])
 
 
-def bounded_broadcast(df: DataFrame, upper_bound_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the caller has proven the row count is small.
-
-    ``upper_bound_rows`` must be a real bound (such as the number of districts
-    for a per-district table); above ``limit`` the table joins by shuffle.
-    """
-    return F.broadcast(df) if upper_bound_rows <= limit else df
-
-
 def lookup_first(
     left: DataFrame,
     right: DataFrame,

@@ -2,15 +2,12 @@
 
 ``Roster`` holds the role tables of any number of districts and exposes every
 intermediate and output table of the conversion as a DataFrame.  Nothing runs
-until an action, except three kinds of small jobs while planning: row counts
-of landing tables (answered from Parquet footers) that prove a lookup table
-small enough to broadcast, one aggregate job that yields the per-district
-parameter table, and writing the blend table to the checkpoint folder when
-several parts of a plan share it.
+until an action, except that two tables which several parts of a plan share are
+written to the checkpoint folder while planning: the per-district parameters and
+the blends.  Spark then knows their real size and chooses each join by it.
 
 Lines of all districts are processed together.  Each district's profile and
-school year arrive through a per-district parameter table (one row per
-district, broadcast behind a checked bound), and every grouping or join key
+school year arrive through a per-district parameter table, and every grouping or join key
 starts with ``district_code`` so districts never mix.
 """
 
@@ -34,20 +31,13 @@ from rollcall.functions.rules import (
 )
 from rollcall.functions.text import blank_to_null, strip
 from rollcall.operators.mapping import MappingContext, apply_field_maps_by_profile
-from rollcall.operators.relational import (
-    BROADCAST_ROW_LIMIT,
-    bounded_broadcast,
-    distinct_lines,
-    first_by,
-    first_by_with_order,
-)
+from rollcall.operators.relational import distinct_lines, first_by, first_by_with_order
 from rollcall.profiles import (
     DISTRICT74_EMAIL_DOMAIN,
     ENTITY_COLUMNS,
     builtin_profiles,
     student_key_column,
 )
-from rollcall.session import checkpoint_root
 from rollcall.session import new_work_dir
 from rollcall.sources.landing import Sources, read_landing
 
@@ -113,54 +103,9 @@ class Roster:
     def table(self, role: str) -> DataFrame:
         return self.src.tables[role]
 
-    @cached_property
-    def district_bound(self) -> int:
-        """Number of district rows: the proven size of every per-district table."""
-        if self.src.district_count is None:
-            self.src.district_count = self.src.districts.count()
-        return self.src.district_count
-
-    def row_bound(self, role: str) -> int:
-        """Row count of a role table (from Parquet footers for landing tables)."""
-        key = f"count:{role}"
-        if key not in self.src.extras:
-            self.src.extras[key] = self.table(role).count()
-        return self.src.extras[key]
-
-    def small(self, df: DataFrame, bound: int) -> DataFrame:
-        return bounded_broadcast(df, bound)
-
-    def per_district(self, df: DataFrame) -> DataFrame:
-        """Broadcast a table that has at most one row per district."""
-        return bounded_broadcast(df, self.district_bound)
-
-    def local_per_district(self, df: DataFrame) -> DataFrame:
-        """Materialize a table of at most one row per district as a small local table.
-
-        The row count is bounded by the (checked) number of districts, so this
-        moves no more through the Spark driver than a broadcast join would, and it
-        turns a subtree that scans landing tables into a constant that every
-        later join reuses.  Above the bound the table stays a lazy plan.
-        """
-        if self.district_bound > BROADCAST_ROW_LIMIT:
-            return df
-        return self.spark.createDataFrame(df.collect(), df.schema)
-
     def only_districts_with(self, df: DataFrame, count_col: str) -> DataFrame:
-        """Rows of ``df`` whose district has lines of the kind counted in ``params.count_col``.
-
-        With few districts the codes become an IN filter that reaches the
-        Parquet scan; otherwise a semi-join against the parameter table.
-        """
-        if self.district_bound > BROADCAST_ROW_LIMIT:
-            ok = self.params.where(F.col(count_col) > 0).select("district_code")
-            return df.join(ok, "district_code", "left_semi")
-        key = f"codes:{count_col}"
-        if key not in self.src.extras:
-            self.src.extras[key] = sorted(
-                r.district_code for r in self.params.where(F.col(count_col) > 0).select("district_code").collect())
-        codes = self.src.extras[key]
-        return df.where(F.col("district_code").isin(*codes)) if codes else df.where(F.lit(False))
+        """Rows of ``df`` whose district has lines of the kind counted in ``params.count_col``."""
+        return df.join(self.params.where(F.col(count_col) > 0).select("district_code"), "district_code", "left_semi")
 
     def written(self, df: DataFrame, purpose: str) -> DataFrame:
         """Write ``df`` once as Parquet to a fresh folder under the checkpoint root and read it back.
@@ -170,7 +115,7 @@ class Roster:
         """
         path = new_work_dir(self.spark, purpose)
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def lines(self, role: str) -> DataFrame:
         """Distinct lines of a role table: re-delivered copies counted once."""
@@ -231,11 +176,10 @@ class Roster:
     def params(self) -> DataFrame:
         """One row per district: profile, delivery, year, year source, class dates and line counts.
 
-        Computed by one Spark job and kept as a small local table (at most one
-        row per district, a checked bound).
+        Computed once and written, as most tables of the conversion use it.
         """
         d = self.src.districts.select("district_code", "profile", "delivery").join(
-            self.per_district(self.district_facts), "district_code", "left")
+            self.district_facts, "district_code", "left")
         year = F.coalesce(F.col("_y"), clock_year(self._as_of())).cast("int")
         source = F.when(F.col("_y").isNotNull(), F.lit("schedule")).otherwise(F.lit("clock"))
         d = d.select("district_code", "profile", "delivery", year.alias("year"), source.alias("source"),
@@ -243,11 +187,11 @@ class Roster:
                        for c in ("schedule_lines", "subject_lines", "course_lines")])
         d = d.select("*", self._date_rule("Start Date", F.col("year")).alias("start_date"),
                      self._date_rule("End Date", F.col("year")).alias("end_date"))
-        return self.local_per_district(d)
+        return self.written(d, "districts")
 
     def with_profile_only(self, df: DataFrame) -> DataFrame:
         p = self.src.districts.select("district_code", "profile")
-        return df.join(self.per_district(p), "district_code", "left")
+        return df.join(p, "district_code", "left")
 
     def with_params(self, df: DataFrame, cols=("profile", "year")) -> DataFrame:
         """Join per-district parameters; profile and delivery alone come straight from ``districts``."""
@@ -255,7 +199,7 @@ class Roster:
             p = self.src.districts.select("district_code", *cols)
         else:
             p = self.params.select("district_code", *cols)
-        return df.join(self.per_district(p), "district_code", "left")
+        return df.join(p, "district_code", "left")
 
     def profile_choice(self, per_profile: dict[str, Column]) -> Column:
         """CASE on the row's profile over per-profile expressions (standard by default)."""
@@ -382,12 +326,13 @@ class Roster:
 
     @cached_property
     def section_grades(self) -> DataFrame:
-        """district_code, section, grade: of a section's distinct raw grades, the one first seen last."""
+        """district_code, section, grade, first_line: of a section's distinct raw grades, the one first seen last, and where."""
         s = self.table("student_schedule").select(
             "district_code", strip("master_timetable_id").alias("section"), "grade", "line_id")
         s = s.where(F.col("grade").isNotNull() & (F.col("section") != F.lit("")))
         firsts = s.groupBy("district_code", "section", "grade").agg(F.min("line_id").alias("first_line"))
-        return firsts.groupBy("district_code", "section").agg(F.max_by("grade", "first_line").alias("grade"))
+        return firsts.groupBy("district_code", "section").agg(
+            F.max_by("grade", "first_line").alias("grade"), F.max("first_line").alias("first_line"))
 
     @cached_property
     def course_titles(self) -> DataFrame:
@@ -412,7 +357,7 @@ class Roster:
     def class_line_attrs(self) -> DataFrame:
         """Each class-information line with its section's raw grade and its course's title."""
         cl = self.class_lines
-        sg = self.section_grades.withColumnRenamed("grade", "section_grade")
+        sg = self.section_grades.select("district_code", "section", F.col("grade").alias("section_grade"))
         ct = self.course_titles.withColumnRenamed("title", "course_title")
         out = cl.join(sg, ["district_code", "section"], "left").join(ct, ["district_code", "course_code"], "left")
         return out.withColumn("title", F.coalesce(F.col("course_title"), F.lit(UNKNOWN_COURSE))).drop("course_title")
@@ -497,7 +442,7 @@ class Roster:
             strip("teacher_id").alias("teacher_id"), "section_letter",
         )
         s = s.where(~self.homeroom_test(F.col("grade_code")) & (F.col("section") != F.lit("")))
-        sb = self.small(self.section_blend, self.row_bound("class_info"))
+        sb = self.section_blend
         s = s.join(sb, ["district_code", "section"], "left")
         return s.select(
             "*",
@@ -520,7 +465,7 @@ class Roster:
         vals = ["school_number", "grade_code", "district_course_code", "teacher_id", "section_letter"]
         per_section = first_by_with_order(s, ["district_code", "section"], ["line_id"], vals)
         per_section = self.with_params(per_section, ("year", "start_date", "end_date"))
-        sb = self.small(self.section_blend, self.row_bound("class_info"))
+        sb = self.section_blend
         per_section = per_section.join(sb, ["district_code", "section"], "left").select(
             "*",
             F.coalesce(F.col("blend_id"), F.concat("section", F.lit("_"), F.col("year").cast("string"))).alias("class_id"),
@@ -548,18 +493,13 @@ class Roster:
         """Add ``_last`` (teacher's last name) and ``_title`` (course title of the school) to schedule rows.
 
         Both lookup tables are first reduced to one row per key, so rows are
-        never repeated; they are broadcast when the landing table's row count
-        proves them small.
+        never repeated.
         """
-        staff = self.small(
-            self.schedule_staff_names.select(
-                F.col("district_code").alias("_sd"), F.col("teacher_id").alias("_st"), F.col("last_name").alias("_last")),
-            self.row_bound("staff_info"))
-        course = self.small(
-            self.schedule_course_titles.select(
-                F.col("district_code").alias("_cd"), F.col("school_number").alias("_cs"),
-                F.col("course_code").alias("_cc"), F.col("title").alias("_title")),
-            self.row_bound("course_info"))
+        staff = self.schedule_staff_names.select(
+            F.col("district_code").alias("_sd"), F.col("teacher_id").alias("_st"), F.col("last_name").alias("_last"))
+        course = self.schedule_course_titles.select(
+            F.col("district_code").alias("_cd"), F.col("school_number").alias("_cs"),
+            F.col("course_code").alias("_cc"), F.col("title").alias("_title"))
         x = df.join(staff, (F.col("district_code") == F.col("_sd")) & (F.col("teacher_id") == F.col("_st")), "left")
         x = x.join(course, (F.col("district_code") == F.col("_cd")) & F.col("school_number").eqNullSafe(F.col("_cs"))
                    & F.col("district_course_code").eqNullSafe(F.col("_cc")), "left")

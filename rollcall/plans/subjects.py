@@ -66,11 +66,9 @@ def join_schedule_course(spark: SparkSession, root: str) -> DataFrame:
     """Each schedule line with its course code and the first matching course title of its school."""
     r = Roster.open(spark, root)
     s = r.lines("student_schedule").select("line_id", "district_code", "school_number", "district_course_code")
-    course = r.small(
-        r.schedule_course_titles.select(
-            F.col("district_code").alias("_cd"), F.col("school_number").alias("_cs"),
-            F.col("course_code").alias("_cc"), "title"),
-        r.row_bound("course_info"))
+    course = r.schedule_course_titles.select(
+        F.col("district_code").alias("_cd"), F.col("school_number").alias("_cs"),
+        F.col("course_code").alias("_cc"), "title")
     s = s.join(course, (F.col("district_code") == F.col("_cd")) & F.col("school_number").eqNullSafe(F.col("_cs"))
                & F.col("district_course_code").eqNullSafe(F.col("_cc")), "left")
     return s.select("line_id", F.col("district_course_code").alias("course_code"), "title")
@@ -80,8 +78,7 @@ def join_schedule_staff(spark: SparkSession, root: str) -> DataFrame:
     """Each schedule line with its teacher's last name, by stripped teacher ID alone."""
     r = Roster.open(spark, root)
     s = r.lines("student_schedule").select("line_id", "district_code", strip("teacher_id").alias("teacher_id"))
-    staff = r.small(r.schedule_staff_names, r.row_bound("staff_info"))
-    return s.join(staff, ["district_code", "teacher_id"], "left").select("line_id", "teacher_id", "last_name")
+    return s.join(r.schedule_staff_names, ["district_code", "teacher_id"], "left").select("line_id", "teacher_id", "last_name")
 
 
 def normalize_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall.functions.text import strip
-from rollcall.operators.relational import bounded_broadcast
 from rollcall.session import new_work_dir
 
 # Field values read as null (the default null tokens of the extracts' producers).
@@ -102,7 +101,6 @@ class ParsedFiles:
     records: DataFrame
     headers: DataFrame
     width: int
-    file_count: int
 
 
 def _csv_schema(width: int) -> T.StructType:
@@ -158,7 +156,7 @@ def parse_files(spark: SparkSession, files: DataFrame, work_dir: str | None = No
     scanned.write.mode("errorifexists").parquet(f"{stage}/records")
     records = spark.read.parquet(f"{stage}/records")
     starts = records.groupBy("file_id").agg(F.min("_pos").alias("_start"))
-    records = records.join(bounded_broadcast(starts, len(plan)), "file_id")
+    records = records.join(starts, "file_id")
     records = records.withColumn("record_no", (F.col("_pos") - F.col("_start")).cast("long")).drop("_pos", "_start")
     header = records.where(F.col("record_no") == 0)
     headers = header.select(
@@ -172,7 +170,7 @@ def parse_files(spark: SparkSession, files: DataFrame, work_dir: str | None = No
     values = [F.when(F.col(f"c{i}").isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(F.col(f"c{i}"))
               .alias(f"c{i}") for i in range(1, width + 1)]
     records = records.select("file_id", "record_no", "n_fields", "n_header", kept.alias("kept"), *values)
-    return ParsedFiles(dialects=dialects, records=records, headers=headers, width=width, file_count=len(plan))
+    return ParsedFiles(dialects=dialects, records=records, headers=headers, width=width)
 
 
 def delimited_values(parsed: ParsedFiles) -> DataFrame:
@@ -183,8 +181,7 @@ def delimited_values(parsed: ParsedFiles) -> DataFrame:
         F.posexplode(F.array(*[F.col(f"c{i}") for i in range(1, parsed.width + 1)])).alias("_p", "value"),
     ).where(F.col("_p") < F.col("n_header"))
     long = long.select("file_id", "record_no", (F.col("_p") + 1).cast("int").alias("column_no"), "value")
-    names = bounded_broadcast(parsed.headers.select("file_id", "column_no", F.col("name").alias("column_name")),
-                              parsed.file_count * parsed.width)
+    names = parsed.headers.select("file_id", "column_no", F.col("name").alias("column_name"))
     out = long.join(names, ["file_id", "column_no"], "left")
     return out.select("file_id", "record_no", "column_no", "column_name", "value")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators.relational import bounded_broadcast, first_by
+from rollcall.operators.relational import first_by
 from rollcall.profiles import ROLES, builtin_profiles, student_key_column
 from rollcall.sources.files import ParsedFiles, parse_files, role_table
 from rollcall.sources.landing import ROLE_COLUMNS, Sources, empty_role, read_table
@@ -69,7 +69,7 @@ def load_sources_by_role(spark: SparkSession, root: str) -> DataFrame:
     """Each file-delivering district's role files, with their kept record counts."""
     bound = bound_files(spark, root)
     parsed = _parse_bound(spark, root, bound)
-    stats = bounded_broadcast(file_stats(parsed), parsed.file_count)
+    stats = file_stats(parsed)
     out = bound.join(stats, "file_id", "left")
     records = F.coalesce(F.col("kept"), F.lit(0)).cast("long")
     return out.select("district_code", "role", "file_name", "file_id", records.alias("records"),
@@ -80,7 +80,7 @@ def validate_sources(spark: SparkSession, root: str) -> DataFrame:
     """Each expected file: present, readable, record and bad-record counts."""
     bound = bound_files(spark, root)
     parsed = _parse_bound(spark, root, bound)
-    stats = bounded_broadcast(file_stats(parsed), parsed.file_count)
+    stats = file_stats(parsed)
     out = bound.join(stats, "file_id", "left")
     present = F.col("file_id").isNotNull()
     readable = present & F.coalesce(F.col("header_ok"), F.lit(False)) & F.coalesce(F.col("first_ok"), F.lit(True))
@@ -141,4 +141,4 @@ def sources_from_files(spark: SparkSession, root: str, district_code: str, profi
             table = role_table(parsed, fid, names[fid], district_code)
             check_columns(table, role, required.get(role, set()))
             tables[role] = conform(table, role)
-    return Sources(districts=districts, tables=tables, roster=None, district_count=1)
+    return Sources(districts=districts, tables=tables, roster=None)
