@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from rollcall.profiles import ROLES
+
 _CTES = (Path(__file__).with_name("roster_reference.sql")).read_text(encoding="utf-8")
 
 _SELECTS = {
@@ -368,6 +370,97 @@ _SELECTS["roster_integrity_report"] = """
 """
 
 
+# Enrollments of every district's own run, where other districts cannot displace a row.
+OWN_ENROLLMENTS = """
+    SELECT district_code, class_id, user_id, role, school_id, b FROM (
+      SELECT *, row_number() OVER (PARTITION BY district_code, class_id, user_id, role ORDER BY b, line_id) AS rn
+      FROM enrollment_candidates) WHERE rn = 1
+      AND district_code IN (SELECT district_code FROM districts WHERE delivery = 'tables')
+"""
+
+_SELECTS["student_transfers"] = """
+    SELECT d.line_id, d.district_code, d.student_number,
+      row_number() OVER (PARTITION BY d.district_code, d.student_number ORDER BY d.line_id) AS line_no,
+      row_number() OVER (PARTITION BY d.district_code, d.student_number ORDER BY d.line_id DESC) = 1 AS latest,
+      d.school_number, d.extracted_at, s.enroll_status, h.class_id
+    FROM demo_raw d
+    JOIN (SELECT district_code, student_number FROM student_demographic
+          GROUP BY ALL HAVING count(DISTINCT school_number) > 1) t
+      ON t.district_code = d.district_code AND t.student_number = d.student_number
+    JOIN (""" + _SELECTS["students"] + """) s ON s.line_id = d.line_id
+    LEFT JOIN (SELECT DISTINCT line_id, class_id FROM hr_students) h ON h.line_id = d.line_id
+"""
+
+_SELECTS["staff_multi_school"] = f"""
+    SELECT t.district_code, t.teacher_id, e.class_id, t.staff_schools,
+      ['homeroom_student', 'homeroom_teacher', 'subject_student', 'blend_teacher', 'other_teacher'][e.b + 1] AS branch,
+      e.school_id, CASE WHEN e.b IS NOT NULL THEN coalesce(e.school_id IN (SELECT unnest(t.staff_schools)), false) END AS agrees
+    FROM (SELECT district_code, teacher AS teacher_id, list_sort(list(DISTINCT school_number)) AS staff_schools
+          FROM (SELECT district_code, school_number, regexp_replace(teacher_id,
+                  '^[\\s\\p{{Z}}\\x{{85}}\\x{{0b}}\\x{{1c}}-\\x{{1f}}]+|[\\s\\p{{Z}}\\x{{85}}\\x{{0b}}\\x{{1c}}-\\x{{1f}}]+$', '', 'g') AS teacher
+                FROM staff_info WHERE school_number IS NOT NULL
+                  AND district_code IN (SELECT district_code FROM districts WHERE delivery = 'tables'))
+          WHERE teacher <> '' GROUP BY ALL HAVING count(DISTINCT school_number) > 1) t
+    LEFT JOIN ({OWN_ENROLLMENTS}) e ON e.role = 'teacher' AND e.district_code = t.district_code AND e.user_id = t.teacher_id
+"""
+
+_SELECTS["upload_user_check"] = f"""
+    SELECT district_code, problem, user_id, count(*) AS n FROM (
+      SELECT e.district_code, 'student_unknown' AS problem, e.user_id FROM ({OWN_ENROLLMENTS}) e
+      WHERE role = 'student' AND NOT EXISTS (FROM demo_x s WHERE s.district_code = e.district_code AND s.student_number = e.user_id)
+      UNION ALL
+      SELECT e.district_code, CASE WHEN s.user_id IS NULL THEN 'teacher_unknown' ELSE 'teacher_is_administrator' END, e.user_id
+      FROM ({OWN_ENROLLMENTS}) e
+      LEFT JOIN (SELECT district_code, user_id, bool_or(role = 'teacher') AS teaches FROM ({_SELECTS["staff"]}) GROUP BY ALL) s
+        ON s.district_code = e.district_code AND s.user_id = e.user_id
+      WHERE e.role = 'teacher' AND NOT coalesce(s.teaches, false)
+      UNION ALL
+      SELECT c.district_code, 'family_unknown', c.student_user_id FROM ({_SELECTS["family"]}) c
+      WHERE NOT EXISTS (FROM demo_x s WHERE s.district_code = c.district_code AND s.student_number = c.student_user_id)
+      UNION ALL
+      SELECT s.district_code, 'student_not_enrolled', s.user_id FROM ({_SELECTS["students"]}) s
+      WHERE enroll_status IN ('Active', 'PreReg') AND NOT EXISTS (FROM ({OWN_ENROLLMENTS}) e
+        WHERE e.role = 'student' AND s.district_code = e.district_code AND s.user_id = e.user_id)
+      UNION ALL
+      SELECT s.district_code, 'teacher_not_enrolled', s.user_id FROM ({_SELECTS["staff"]}) s
+      WHERE role = 'teacher' AND NOT EXISTS (FROM ({OWN_ENROLLMENTS}) e
+        WHERE e.role = 'teacher' AND s.district_code = e.district_code AND s.user_id = e.user_id))
+    WHERE district_code IN (SELECT district_code FROM districts WHERE delivery = 'tables')
+    GROUP BY ALL
+"""
+
+_LINES = " UNION ".join(f"SELECT district_code, '{name}' AS table_name, line_id, extracted_at FROM {name}"
+                        for name in (*ROLES, "staff_roster"))
+
+_SELECTS["late_lines_report"] = f"""
+    SELECT p.district_code, t.table_name, count(DISTINCT l.line_id) AS lines,
+      count(DISTINCT l.line_id) FILTER (l.late) AS late_lines,
+      count(DISTINCT l.line_id) FILTER (l.late) / nullif(count(DISTINCT l.line_id), 0) AS share,
+      CASE WHEN t.table_name IN ('student_demographic', 'staff_info', 'course_info', 'student_schedule')
+           THEN count(k.line_id) FILTER (k.kind = 'pick') END AS picks,
+      CASE WHEN t.table_name IN ('student_demographic', 'staff_info', 'course_info', 'student_schedule')
+           THEN count(k.line_id) FILTER (k.kind = 'pick' AND l.late) END AS late_picks,
+      CASE WHEN t.table_name = 'student_schedule' THEN count(k.line_id) FILTER (k.kind = 'grade' AND l.late) END AS late_grades
+    FROM districts p
+    CROSS JOIN (SELECT unnest({[*ROLES, "staff_roster"]}) AS table_name) t
+    LEFT JOIN (SELECT *, extracted_at >= min(extracted_at) OVER (PARTITION BY district_code, table_name) + INTERVAL 168 HOUR AS late
+               FROM ({_LINES})) l ON l.district_code = p.district_code AND l.table_name = t.table_name
+    LEFT JOIN (
+      SELECT 'student_demographic' AS table_name, min(line_id) AS line_id, 'pick' AS kind FROM demo_x
+      WHERE grade_code IN ('IT', 'PR', 'PK', 'TK', 'KG', '01', '02', '03', '04', '05', '06', '07')
+      GROUP BY district_code, school_number, homeroom
+      UNION ALL SELECT 'staff_info', min(line_id), 'pick' FROM staff_info GROUP BY district_code, teacher_id
+      UNION ALL SELECT 'course_info', min(line_id), 'pick' FROM course_info WHERE title IS NOT NULL AND course_code IS NOT NULL
+      GROUP BY district_code, course_code
+      UNION ALL SELECT 'student_schedule', line_id, 'pick' FROM subj_classes
+      UNION ALL SELECT 'student_schedule', max(line_id), 'grade' FROM (
+        SELECT district_code, section, min(line_id) AS line_id FROM sched_x WHERE section <> '' AND grade IS NOT NULL
+        GROUP BY district_code, section, grade) GROUP BY district_code, section
+    ) k ON k.table_name = l.table_name AND k.line_id = l.line_id
+    WHERE p.delivery = 'tables' GROUP BY p.district_code, t.table_name
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> complete DuckDB SQL."""
     return {name: f"WITH {_CTES.strip()}\n{body.strip()}" for name, body in _SELECTS.items()}

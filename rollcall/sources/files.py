@@ -26,6 +26,7 @@ as Parquet next to the landed text, so positions are fixed by one scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -114,10 +115,10 @@ def _quoted_field_count(raw: Column, delimiter: str) -> Column:
     return (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(delimiter), F.lit(""))) + 1).cast("int")
 
 
-def parse_files(spark: SparkSession, files: DataFrame, work_dir: str | None = None) -> ParsedFiles:
-    """Parse every file of ``files`` (the extract_files table or a filtered part of it)."""
+def parse_files(spark: SparkSession, files: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> ParsedFiles:
+    """Parse every file of ``files`` (the extract_files table or a filtered part of it); ``null_tokens`` are read as null."""
     dialects = detect_dialects(files)
-    stage = work_dir or new_work_dir(spark, "extracts")
+    stage = new_work_dir(spark, "extracts")
     dialects.select("file_id", "text").write.mode("errorifexists").partitionBy("file_id").text(stage)
     dialects = dialects.drop("text")
     # One row per file: the read plan needs each file's delimiter and header width.
@@ -167,7 +168,7 @@ def parse_files(spark: SparkSession, files: DataFrame, work_dir: str | None = No
         F.coalesce(F.col("raw_name"), F.lit("")).alias("raw_name"))
     headers = headers.withColumn("name", F.lower(strip("raw_name")))
     kept = (F.col("record_no") > 0) & (F.col("n_fields") <= F.col("n_header"))
-    values = [F.when(F.col(f"c{i}").isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(F.col(f"c{i}"))
+    values = [F.when(F.col(f"c{i}").isin(*null_tokens), F.lit(None).cast("string")).otherwise(F.col(f"c{i}"))
               .alias(f"c{i}") for i in range(1, width + 1)]
     records = records.select("file_id", "record_no", "n_fields", "n_header", kept.alias("kept"), *values)
     return ParsedFiles(dialects=dialects, records=records, headers=headers, width=width)

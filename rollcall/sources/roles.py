@@ -7,12 +7,14 @@ more than once, the latest delivery replaces the earlier ones.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.relational import first_by
-from rollcall.profiles import ROLES, builtin_profiles, student_key_column
-from rollcall.sources.files import ParsedFiles, parse_files, role_table
+from rollcall.profiles import ROLES, builtin_profiles, source_column, student_key_column
+from rollcall.sources.files import NULL_TOKENS, ParsedFiles, delimited_values, parse_files, role_table
 from rollcall.sources.landing import ROLE_COLUMNS, Sources, empty_role, read_table
 
 # Columns whose absence changes a rule (session keys, enrolment status); a
@@ -45,10 +47,10 @@ def bound_files(spark: SparkSession, root: str, profiles: dict | None = None) ->
         "district_code", "role", "file_name", "file_id")
 
 
-def _parse_bound(spark: SparkSession, root: str, bound: DataFrame) -> ParsedFiles:
+def _parse_bound(spark: SparkSession, root: str, bound: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> ParsedFiles:
     files = read_table(spark, root, "extract_files")
     ids = bound.where(F.col("file_id").isNotNull()).select("file_id").distinct()
-    return parse_files(spark, files.join(ids, "file_id", "left_semi"))
+    return parse_files(spark, files.join(ids, "file_id", "left_semi"), null_tokens)
 
 
 def file_stats(parsed: ParsedFiles) -> DataFrame:
@@ -90,6 +92,30 @@ def validate_sources(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("bad_records"), F.lit(0)).cast("long").alias("bad_records"))
 
 
+def delivery_column_check(spark: SparkSession, root: str, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """Each expected column of each delivered file: present, filled values, and values that null tokens blank out.
+
+    Empty fields count as neither filled nor blanked.  A column name that a header
+    repeats means its first column.
+    """
+    profiles = builtin_profiles()
+    surnames = {"last_name", "surname"}  # a profile reads contacts' surnames from one of these
+    rows = [(name, role, column.replace("_", " ")) for name, p in profiles.items() for role in ROLES for column in ROLE_COLUMNS[role]
+            if role != "emergency_contacts" or column not in surnames - {source_column(p["mappings"]["Family"]["Last Name"])}]
+    columns = spark.createDataFrame(rows, "profile string, role string, column_name string")
+    bound = bound_files(spark, root)
+    expected = bound.join(read_table(spark, root, "districts").select("district_code", "profile"), "district_code").join(
+        columns, ["profile", "role"])
+    parsed = _parse_bound(spark, root, bound, null_tokens=())
+    first = parsed.headers.groupBy("file_id", F.col("name").alias("column_name")).agg(F.min("column_no").alias("column_no"))
+    token = F.col("value").isin(*null_tokens)
+    counts = delimited_values(parsed).where("value <> ''").groupBy("file_id", "column_no").agg(
+        F.count_if(~token).alias("filled"), F.count_if(token).alias("blanked"))
+    return expected.join(first, ["file_id", "column_name"], "left").join(counts, ["file_id", "column_no"], "left").select(
+        "district_code", "role", "column_name", F.col("column_no").isNotNull().alias("present"),
+        *[F.coalesce(n, F.lit(0)).alias(n) for n in ("filled", "blanked")])
+
+
 def conform(df: DataFrame, role: str) -> DataFrame:
     """Add the role's expected columns a file lacks, as nulls (except presence-sensitive ones)."""
     missing = [c for c in ROLE_COLUMNS[role] if c not in df.columns and c not in PRESENCE_SENSITIVE]

@@ -128,3 +128,25 @@ def test_number_sign_is_written_as_is(spark, tmp_out):
 
     write_entity(spark.createDataFrame([("#1", "a")], "x string, y string"), f"{tmp_out}/X.csv", [("X", "x"), ("Y", "y")], [F.col("x")])
     assert [r.text for r in read_back_records(spark, f"{tmp_out}/X.csv").orderBy("record_no").collect()] == ["X,Y", "#1,a"]
+
+
+def test_delivered_columns_are_checked(spark, tmp_path):
+    """Made-up files: a repeated header name, null tokens, blank and missing fields, and roles without a file."""
+    from rollcall.sources.roles import delivery_column_check
+
+    content = b"Teacher ID,Last Name,last name ,School Number\nT1,NA,x,\nT2, ,y\nT3,Ray,z,custom\nT4,a,b,c,too long\n"
+    when = dt.datetime(2026, 1, 1)
+    spark.createDataFrame([("D1", "district74", "files"), ("D2", "standard", "tables")],
+                          "district_code string, profile string, delivery string").write.parquet(f"{tmp_path}/districts.parquet")
+    spark.createDataFrame([(1, "D1", "StaffInformation.txt", when, content)],
+                          "file_id long, district_code string, file_name string, received_at timestamp, content binary"
+                          ).write.parquet(f"{tmp_path}/extract_files.parquet")
+    rows = delivery_column_check(spark, str(tmp_path)).collect()
+    assert {r["district_code"] for r in rows} == {"D1"}
+    got = {(r["role"], r["column_name"]): tuple(r)[3:] for r in rows}
+    assert len(got) == len(rows)
+    assert {k: v for k, v in got.items() if v[0]} == {
+        ("staff_info", "teacher id"): (True, 3, 0), ("staff_info", "last name"): (True, 2, 1), ("staff_info", "school number"): (True, 1, 0)}
+    assert ("emergency_contacts", "surname") in got and ("emergency_contacts", "last name") not in got
+    own = {(r["role"], r["column_name"]): r["blanked"] for r in delivery_column_check(spark, str(tmp_path), ["custom"]).collect()}
+    assert own["staff_info", "school number"] == 1 and own["staff_info", "last name"] == 0
