@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.registry import get_transform
-from rollcall.functions.rules import class_id_with_year, email_template, enroll_status
+from rollcall.functions.rules import email_template, enroll_status
 from rollcall.functions.text import null_str
 from rollcall.profiles import source_column
 
@@ -53,7 +53,9 @@ def compile_rule(entity: str, target: str, rule, df_columns: list[str], ctx: Map
             if src is None:
                 return null_str()
             if rule.get("append_year_to_id"):
-                return class_id_with_year(src, ctx.year) if ctx.year is not None else null_str()
+                if ctx.year is None:
+                    return null_str()
+                return F.when(src != "", F.concat(src, F.lit("_"), ctx.year.cast("string"))).otherwise(F.lit(""))
             name = rule.get("transform")
             if name:
                 fn = get_transform(name)

@@ -31,11 +31,14 @@ from rollcall.functions.rules import (
 )
 from rollcall.functions.text import blank_to_null, strip
 from rollcall.operators.mapping import MappingContext, apply_field_maps_by_profile
-from rollcall.operators.relational import distinct_lines, first_by, first_by_with_order
+from rollcall.operators.relational import distinct_lines, first_by, first_by_with_order, lookup_first
 from rollcall.profiles import (
     DISTRICT74_EMAIL_DOMAIN,
     ENTITY_COLUMNS,
     builtin_profiles,
+    section_column,
+    source_column,
+    staff_key_column,
     student_key_column,
 )
 from rollcall.session import new_work_dir
@@ -101,7 +104,22 @@ class Roster:
     # ------------------------------------------------------------------ inputs
 
     def table(self, role: str) -> DataFrame:
-        return self.src.tables[role]
+        """A role's lines, with the section and teacher IDs taken from the columns that the profiles name."""
+        df = self.src.tables[role]
+        keys = {"teacher_id": staff_key_column} if role != "course_info" and role != "emergency_contacts" else {}
+        if role == "student_schedule":
+            keys["master_timetable_id"] = section_column
+        for column, named in keys.items():
+            sources = {named(p) for p in self.profiles.values()}
+            if len(sources) > 1:
+                raise ValueError(f"the profiles of one run take {column} from different columns: {sorted(sources)}")
+            (source,) = sources
+            if source == column:
+                continue
+            if source not in df.columns:
+                raise ValueError(f"{role} lacks the column {source}, which the profile names")
+            df = df.withColumn(column, _c(source))
+        return df
 
     def only_districts_with(self, df: DataFrame, count_col: str) -> DataFrame:
         """Rows of ``df`` whose district has lines of the kind counted in ``params.count_col``."""
@@ -235,23 +253,39 @@ class Roster:
     def _map_entity(self, df: DataFrame, entity: str, keep: list[str]) -> DataFrame:
         field_maps = {n: p["mappings"][entity] for n, p in self.profiles.items()}
         rename = dict(ENTITY_COLUMNS[entity])
+        rules = [rule for fields in field_maps.values() for rule in fields.values() if isinstance(rule, dict)]
+        context, params = MappingContext(), ["profile"]
+        if any(rule.get("use_academic_year") or rule.get("append_year_to_id") for rule in rules):
+            year = F.col("year")
+            context = MappingContext(year, F.concat(year.cast("string"), F.lit("-08-25")), F.concat((year + 1).cast("string"), F.lit("-07-25")))
+            params.append("year")
+        df = self.with_params(df, params)
         return apply_field_maps_by_profile(
-            df, entity, field_maps, F.col("profile"), DEFAULT_PROFILE, MappingContext(), keep=keep, rename=rename)
+            df, entity, field_maps, F.col("profile"), DEFAULT_PROFILE, context, keep=keep, rename=rename)
+
+    def entity_columns(self, entity: str) -> list[tuple[str, str]]:
+        """(field, DataFrame column) of an entity in the order written; fields that a profile adds keep their name."""
+        known = dict(ENTITY_COLUMNS[entity])
+        if entity in ("Classes", "Enrollments"):
+            return list(known.items())
+        return [(field, known.get(field, field)) for field in self.profiles[DEFAULT_PROFILE]["mappings"][entity]]
 
     @cached_property
     def students(self) -> DataFrame:
-        df = self.with_params(self.lines("student_demographic"), ("profile",))
-        return self._map_entity(df, "Students", ["line_id", "district_code"])
+        return self._map_entity(self.lines("student_demographic"), "Students", ["line_id", "district_code"])
 
     @cached_property
     def staff(self) -> DataFrame:
-        df = self.with_params(self.lines("staff_info"), ("profile",))
+        df = self.lines("staff_info")
+        named = {source_column(rule) for p in self.profiles.values() for rule in p["mappings"]["Staff"].values() if isinstance(rule, str)}
+        if "staff_sourceid" in named and (second := self.src.roster_table()) is not None:
+            keys = ["district_code", "teacher_id"]
+            df = lookup_first(df, second, [_c(k) for k in keys], keys, ["line_id"], ["staff_sourceid"])
         return self._map_entity(df, "Staff", ["line_id", "district_code"])
 
     @cached_property
     def family(self) -> DataFrame:
-        df = self.with_params(self.lines("emergency_contacts"), ("profile",))
-        return self._map_entity(df, "Family", ["line_id", "district_code"])
+        return self._map_entity(self.lines("emergency_contacts"), "Family", ["line_id", "district_code"])
 
     # --------------------------------------------------------------- homerooms
 

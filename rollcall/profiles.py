@@ -194,12 +194,28 @@ def builtin_profiles(email_domain: str = DISTRICT74_EMAIL_DOMAIN) -> dict[str, d
     }
 
 
-def load_profile(path: str) -> dict:
-    """Read a profile of the same shape from a YAML file."""
+def read_profile(text: str) -> dict:
+    """A profile from the YAML text of a mapping file.
+
+    Each of its ``mappings`` names an entity's ``source_files`` by role and its
+    ``field_map``; ``global_config`` lists the ``homeroom_grades``.
+    """
     import yaml
 
-    with open(path, encoding="utf-8") as fh:
-        return yaml.safe_load(fh)
+    config = yaml.safe_load(text)
+    files = {role: name for m in config["mappings"].values() for role, name in (m.get("source_files") or {}).items()}
+    return {"files": files, "homeroom_grades": config["global_config"]["homeroom_grades"],
+            "mappings": {entity: m["field_map"] for entity, m in config["mappings"].items()}}
+
+
+def early_years_profile() -> dict:
+    """The standard profile for districts that keep homerooms up to grade 3, with start dates, yearly school keys and staff source IDs."""
+    p = copy.deepcopy(_STANDARD)
+    p["homeroom_grades"] = ["KG", "01", "02", "03"]
+    p["mappings"]["Students"] |= {"User ID": "Student ID", "Start Date": {"use_academic_year": True},
+                                  "School Key": {"column": "School Number", "append_year_to_id": True}}
+    p["mappings"]["Staff"]["Source ID"] = "Staff SourceID"
+    return p
 
 
 def source_column(name: str) -> str:
@@ -213,6 +229,13 @@ def student_key_column(profile: dict) -> str:
     return source_column(rule.get("student_id_col", "Student ID"))
 
 
+def section_column(profile: dict) -> str:
+    """Schedule column that identifies a section."""
+    rule = profile["mappings"]["Classes"].get("Class ID") or {}
+    return source_column(rule.get("column", "Master Timetable ID"))
+
+
 def staff_key_column(profile: dict) -> str:
+    """Column that identifies a teacher in every table."""
     rule = profile["mappings"]["Enrollments"].get("User ID") or {}
     return source_column(rule.get("staff_id_col", "Teacher ID"))

@@ -4,8 +4,10 @@ The rows are made up for the test (one school, six students, four staff).
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.plans.roster import Roster
+from rollcall.profiles import read_profile
 from rollcall.sources.landing import ROLE_COLUMNS, Sources, role_schema
 
 
@@ -156,3 +158,54 @@ def test_district74_profile(spark):
     got = {(e.class_id, e.user_id, e.role) for e in r.enrollments.collect()}
     assert got == {("200_R2_2030", "N1", "student"), ("200_R2_2030", "T9", "teacher"),
                    ("S1_2030", "N2", "student"), ("S1_2030", "T9", "teacher")}
+
+
+OTHER_COLUMNS = """
+global_config: {homeroom_grades: [KG]}
+mappings:
+  Students:
+    source_files: {student_demographic: Students.txt}
+    field_map:
+      User ID: Student ID
+      Begins: {use_academic_year: true}
+      Start Date: {use_academic_year: true}
+      School Key: {column: School Number, append_year_to_id: true}
+  Staff:
+    source_files: {staff_info: Staff.txt, staff_roster: Second.txt}
+    field_map: {User ID: Teacher ID, Source ID: Staff SourceID, Missing: No Such Column}
+  Family:
+    field_map: {Student User ID: Student Number}
+  Classes:
+    field_map:
+      Class ID: {column: Section Code, append_year_to_id: true}
+      Start Date: {value: "2025-09-02"}
+  Enrollments:
+    field_map:
+      User ID: {student_id_col: Student Number, staff_id_col: Teacher ID}
+"""
+
+
+def test_profile_from_yaml(spark):
+    """A made-up district by a profile with its own columns, year rules and second staff source."""
+    demo = [dict(student_number="N1", student_id="I1", grade="K", school_number="7", homeroom="H"),
+            dict(student_number="N2", student_id="I2", grade="1")]
+    schedule = [dict(school_year="2025/2026", school_number="7", student_number="N2", grade="1", master_timetable_id="old", teacher_id="T1")]
+    tables = {role: table(spark, role, []) for role in ROLE_COLUMNS}
+    tables |= {"student_demographic": table(spark, "student_demographic", demo), "staff_info": table(spark, "staff_info", [dict(teacher_id="T1")]),
+               "student_schedule": table(spark, "student_schedule", schedule).withColumn("section_code", F.lit("S9"))}
+    second = spark.createDataFrame([(2, "D1", "T1", "late"), (1, "D1", "T1", "first")], role_schema("staff_roster"))
+    districts = spark.createDataFrame([("D1", "district74", "tables")], "district_code string, profile string, delivery string")
+    sources = Sources(districts=districts, tables=tables, roster=second)
+    r = Roster(spark, sources, profiles={"standard": read_profile(OTHER_COLUMNS)})
+
+    def rows(df, entity):
+        return sorted(tuple(row) for row in df.select(*[f"`{c}`" for _, c in r.entity_columns(entity)]).collect())
+
+    assert rows(r.students, "Students") == [("I1", "2026-07-25", "2025-08-25", "7_2025"), ("I2", "2026-07-25", "2025-08-25", "")]
+    assert rows(r.staff, "Staff") == [("T1", "first", None)]
+    assert {(c.class_id, c.start_date) for c in r.classes.collect()} == {("7_H_2025", "2025-09-02"), ("S9_2025", "2025-09-02")}
+    assert {(e.class_id, e.user_id) for e in r.enrollments.collect()} == {("7_H_2025", "N1"), ("S9_2025", "N2"), ("S9_2025", "T1")}
+    del tables["student_schedule"]
+    tables["student_schedule"] = table(spark, "student_schedule", schedule)
+    with pytest.raises(ValueError, match="student_schedule lacks the column section_code"):
+        Roster(spark, sources, profiles=r.profiles).classes
