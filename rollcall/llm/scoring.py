@@ -4,6 +4,7 @@ A small network reads the words on both sides of a gap and predicts the one in i
 A document's score is the sum of the log-probabilities of all its words, each given
 its neighbours.  The network is trained on every document: each task masks a share
 of its words and trains a copy, and the copies are averaged between rounds.
+Texts are cut into words and numbered once; training and scoring read the numbers.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollcall.llm.common import packed, unpacked, whole_groups
+from rollcall.llm.common import packed, stored, unpacked, whole_groups
 
 TOKEN = re.compile(r"\w+|[^\w\s]")
 FREQUENT, RARE = 448, 64  # words with a number of their own, and numbers that all others share by hash
@@ -127,14 +128,16 @@ class Network:
             bias -= RATE * error.sum(axis=0)
         np.add.at(self.reads, contexts.ravel(), np.repeat(-RATE * back * (1 - hidden**2), 2 * SIDE, axis=0))
 
-    def score(self, texts: Iterable[str | None]) -> Iterator[tuple[int, float]]:
-        """For each text its number of words, and the sum of their log-probabilities given their neighbours."""
+    def score(self, texts: Iterable[np.ndarray]) -> Iterator[tuple[int, float]]:
+        """For each text, given as word numbers, how many they are and the sum of their log-probabilities."""
         waiting: list[np.ndarray] = []
-        for text in texts:
-            waiting.append(self.tokens(text))
-            if sum(map(len, waiting)) >= SCORED:
+        size = 0
+        for tokens in texts:
+            waiting.append(tokens)
+            size += len(tokens)
+            if size >= SCORED:
                 yield from self._score(waiting)
-                waiting = []
+                waiting, size = [], 0
         yield from self._score(waiting)
 
     def _score(self, texts: list[np.ndarray]) -> Iterator[tuple[int, float]]:
@@ -151,12 +154,27 @@ class Network:
         yield from zip(sizes.tolist(), sums.tolist())
 
 
+def _numbered(work: DataFrame, words: list[str]) -> DataFrame:
+    """``work`` with ``numbers``, the word numbers as 16-bit integers, in place of its last column, a text."""
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net = Network(words, np.zeros(sum(map(np.prod, Network.shapes)), np.float32))
+        for batch in batches:
+            numbers = pa.array([net.tokens(t.as_py()).astype(np.uint16).tobytes() for t in batch.column(batch.num_columns - 1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], numbers], [*batch.schema.names[:-1], "numbers"])
+
+    return work.mapInArrow(scan, T.StructType([*work.schema.fields[:-1], T.StructField("numbers", T.BinaryType())]))
+
+
+def _tokens(numbers: pa.Array) -> Iterator[np.ndarray]:
+    for one in numbers:
+        yield np.frombuffer(one.as_buffer(), np.uint16).astype(np.int64)
+
+
 def _train(words: list[str], parameters: np.ndarray, turn: int):
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, contexts, targets, seen = Network(words, parameters.copy()), [], [], 0
         for batch in batches:
-            for text in batch.column(0):
-                tokens = net.tokens(text.as_py())
+            for tokens in _tokens(batch.column(0)):
                 at = np.arange((seen + turn * 7) % MASKED, len(tokens), MASKED)
                 seen += len(tokens)
                 contexts.append(net.contexts(tokens, at))
@@ -182,15 +200,18 @@ def _average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([mean.tolist()], pa.list_(pa.float32()))], ["slice", "parameters"])
 
 
-def train_network(docs: DataFrame, rounds: int = 2) -> Network:
-    """Train on all texts of ``docs``; the model's size is fixed, whatever the corpus holds."""
-    texts = docs.select("text")
+def _untrained(texts: DataFrame) -> Network:
+    """A network that knows the frequent words of ``texts`` and how often they occur."""
     counts = texts.mapInArrow(_count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "word-counts")
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] if len(top) == FREQUENT else sum(r["n"] for r in top)
-    net = Network.new([(r["word"], r["n"]) for r in top], total)
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return Network.new([(r["word"], r["n"]) for r in top], total)
+
+
+def _trained(net: Network, numbers: DataFrame, rounds: int) -> Network:
     for turn in range(rounds):
-        copies = texts.mapInArrow(_train(net.words, net.parameters, turn), "slice long, weight long, parameters array<float>")
+        copies = numbers.mapInArrow(_train(net.words, net.parameters, turn), "slice long, weight long, parameters array<float>")
         mean = copies.repartition("slice").sortWithinPartitions("slice").mapInArrow(_average, "slice long, parameters array<float>")
         slices = [r["parameters"] for r in mean.orderBy("slice").collect()]
         if slices:
@@ -198,24 +219,38 @@ def train_network(docs: DataFrame, rounds: int = 2) -> Network:
     return net
 
 
-def with_pseudo_likelihood(docs: DataFrame, net: Network) -> DataFrame:
-    """Rows of ``docs`` with ``n_tokens``, ``log_likelihood`` (0 without words) and ``score``, its mean per word (null without)."""
+def train_network(docs: DataFrame, rounds: int = 2) -> Network:
+    """Train on all texts of ``docs``; the model's size is fixed, whatever the corpus holds."""
+    texts = docs.select("text")
+    net = _untrained(texts)
+    return _trained(net, stored(_numbered(texts, net.words), "word-numbers"), rounds)
+
+
+def _scored(work: DataFrame, net: Network) -> DataFrame:
+    """``row`` of ``work`` with the scores of its ``numbers``."""
     words, parameters = net.words, net.parameters
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Network(words, parameters)
         for batch in batches:
-            counts, sums = zip(*own.score(t.as_py() for t in batch.column("text"))) if batch.num_rows else ((), ())
+            counts, sums = zip(*own.score(_tokens(batch.column("numbers")))) if batch.num_rows else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(counts, pa.int64()), pa.array(sums, pa.float64())],
                                              ["row", "n_tokens", "log_likelihood"])
 
-    work = packed(docs, text=F.col("text"))
     schema = T.StructType([work.schema["row"], *T.StructType.fromDDL("n_tokens long, log_likelihood double")])
-    scored = work.mapInArrow(scan, schema).withColumn("score", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
+    return work.mapInArrow(scan, schema).withColumn("score", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
+
+
+def with_pseudo_likelihood(docs: DataFrame, net: Network) -> DataFrame:
+    """Rows of ``docs`` with ``n_tokens``, ``log_likelihood`` (0 without words) and ``score``, its mean per word (null without)."""
+    scored = _scored(_numbered(packed(docs, text=F.col("text")), net.words), net)
     return unpacked(scored, docs.columns, "n_tokens", "log_likelihood", "score")
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Pseudo-likelihood of every document under a network trained on all of them."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return with_pseudo_likelihood(docs, train_network(docs))
+    """``doc_id`` and pseudo-likelihood of every document under a network trained on all of them."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select(F.struct("doc_id").alias("row"), "text")
+    net = _untrained(docs.select("text"))
+    numbered = stored(_numbered(docs, net.words), "word-numbers")
+    scored = _scored(numbered, _trained(net, numbered.select("numbers"), rounds=2))
+    return unpacked(scored, ["doc_id"], "n_tokens", "log_likelihood", "score")

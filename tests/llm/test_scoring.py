@@ -31,7 +31,7 @@ def test_score_sums_each_words_log_probability():
     logs = [net.log_probabilities(np.repeat(net.contexts(tokens, np.array([i])), GAP, axis=0), every) for i in range(4)]
     assert all(np.exp(x).sum() == pytest.approx(1, abs=1e-3) for x in logs)
     expected = (4, pytest.approx(sum(float(x[t]) for x, t in zip(logs, tokens)), rel=1e-4))
-    assert list(net.score(["a b zebra a", None, "a b zebra a"])) == [expected, (0, 0), expected]
+    assert list(net.score(map(net.tokens, ["a b zebra a", None, "a b zebra a"]))) == [expected, (0, 0), expected]
 
 
 def test_empty_table(spark):
