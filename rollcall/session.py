@@ -8,12 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the conversion relies on: adaptive execution (runtime join choice,
-# partition coalescing, skew splitting) and UTC timestamps.
+# partition coalescing, skew splitting), UTC timestamps and streaming state on disk.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
