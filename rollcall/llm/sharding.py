@@ -32,7 +32,8 @@ def hypergeometric(u: Column, total: Column, marked: Column, drawn: Column) -> C
     """
     n, m, d = (c.cast("double") for c in (total, marked, drawn))
     mean = F.when(n > 0, d * m / n).otherwise(0.0)
-    reach = F.ceil(12 * F.sqrt(F.greatest(mean * (1 - m / F.greatest(n, F.lit(1.0))), F.lit(0.0)))) + 12
+    some = F.greatest(n, F.lit(1.0))
+    reach = F.ceil(12 * F.sqrt(F.greatest(mean * (1 - m / some) * (1 - d / some), F.lit(0.0)))) + 12
     low = F.greatest(F.lit(0), drawn + marked - total, F.floor(mean) - reach).cast("long")
     high = F.least(drawn, marked, F.floor(mean) + reach).cast("long")
 

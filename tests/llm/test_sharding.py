@@ -29,6 +29,14 @@ def test_matrix_has_exact_row_and_column_sums(spark):
     assert max(columns) - min(columns) <= 1 and all(x >= 0 for q in rows.values() for x in q)
 
 
+@pytest.mark.parametrize("sizes", [(58_700, 1_300), (1_300, 58_700), (990_000, 10_000), (500_000, 499_999, 300)])
+def test_small_partition_beside_a_large_one_is_spread_evenly(spark, sizes):
+    parts = spark.createDataFrame(list(enumerate(sizes)), "part int, rows long")
+    for row in communication_matrix(parts, 24, 29).collect():
+        fair = sizes[row["part"]] / 24
+        assert sum(row["quotas"]) == sizes[row["part"]] and all(abs(q - fair) < 6 * fair**0.5 for q in row["quotas"])
+
+
 @pytest.mark.parametrize("rows,parts", [(0, 2), (1, 1), (5, 3), (1000, 7)])
 def test_every_row_gets_one_slot(spark, rows, parts):
     docs = spark.range(rows).select(F.when(F.col("id") % 3 > 0, F.col("id") % 50).alias("doc_id"), F.lit("kept").alias("block"),
