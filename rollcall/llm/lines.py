@@ -5,6 +5,7 @@ first 1, 2, 4 ... lines, each round from pairs of ranks of the round before, unt
 the ranks cover the shortest run that counts.  Suffixes of equal rank then form an
 interval with that common prefix: its first suffix stays, and the lines that the
 others share with it go.  Longer runs are chains of such intervals.
+A line as long as a passage counts as a run by itself.
 """
 
 from __future__ import annotations
@@ -13,20 +14,23 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall.llm.common import packed, stored, unpacked
 
 BLANK = r"^[\x09-\x0D\x20]*$"
+# Characters of scripts written with spaces.  Of all others (Thai, Lao, Burmese, Khmer, kana, Han) each counts as a word.
+SPACED = (r"!-\x{DFF}\x{F00}-\x{FFF}\x{10A0}-\x{177F}\x{1800}-\x{303F}\x{3100}-\x{33FF}\x{4DC0}-\x{4DFF}\x{A000}-\x{F8FF}"
+          r"\x{FB00}-\x{1FFFF}\x{40000}-\x{10FFFF}\x00-\x08\x0E-\x1F")
 
 
-def without_runs(text: str | None, starts: list[int], run: int) -> tuple[str | None, int, int]:
-    """``text`` without the ``run`` lines from each of ``starts``, counting lines that are not blank; their number; how many went."""
+def without_runs(text: str | None, runs: list[dict[str, int]]) -> tuple[str | None, int, int]:
+    """``text`` without the ``size`` lines from ``at`` of each run, counting lines that are not blank; their number; how many went."""
     if text is None:
         return None, 0, 0
-    gone = {line for start in starts for line in range(start, start + run)}
+    gone = {line for run in runs for line in range(run["at"], run["at"] + run["size"])}
     kept, place = [], 0
     for line in text.split("\n"):
         blank = re.match(BLANK, line) is not None
@@ -36,15 +40,25 @@ def without_runs(text: str | None, starts: list[int], run: int) -> tuple[str | N
     return "\n".join(kept), place, len(gone)
 
 
-def suffix_ranks(lines: DataFrame, run: int) -> DataFrame:
+def is_passage(line: Column, words: int) -> Column:
+    """Whether ``line`` has at least ``words`` words."""
+    return (F.length(line) >= words) & line.rlike(rf"^(?:[\x09-\x0D\x20]*+(?:[{SPACED}]++|[^\x09-\x0D\x20{SPACED}])){{{words}}}")
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` (``text``, ``at``, ``line``, ``passage``) that occur more than once, their id as ``rank``."""
+    ranked = lines.withColumnRenamed("line", "rank")
+    repeated = ranked.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
+    return stored(ranked.join(repeated, "rank", "left_semi").select("text", "at", "rank", "passage"), "line-ranks")
+
+
+def suffix_ranks(ranked: DataFrame, run: int) -> DataFrame:
     """``text``, ``at``, ``rank``: order of each suffix of at least ``run`` lines by its first ``run`` lines.
 
-    ``lines`` has ``text``, ``at`` (from 0) and ``line``, its id.  Suffixes whose
-    start occurs once are left out as soon as that is known.
+    ``ranked`` has ``text``, ``at`` (from 0) and ``rank``, the line's id.  Suffixes
+    whose start occurs once are left out as soon as that is known.
     """
-    ranked, covers = lines.withColumnRenamed("line", "rank"), 1
-    repeated = ranked.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
-    ranked = stored(ranked.join(repeated, "rank", "left_semi").select("text", "at", "rank"), "line-ranks")
+    covers = 1
     while covers < run:
         step = min(covers, run - covers)  # the last two halves may overlap
         after = ranked.select("text", (F.col("at") - step).alias("at"), F.col("rank").alias("next"))
@@ -56,9 +70,10 @@ def suffix_ranks(lines: DataFrame, run: int) -> DataFrame:
     return ranked
 
 
-def without_repeated_lines(docs: DataFrame, run: int = 2) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, run: int = 2, words: int = 50) -> DataFrame:
     """Rows of ``docs`` with ``text`` without later copies of runs of ``run`` or more lines; adds ``n_lines`` and ``n_removed``.
 
+    A single line of at least ``words`` words is a repeated passage, too.
     The first copy, by ``doc_id`` and place in the text, stays.  Blank lines are
     kept and do not interrupt a run.  Rows with equal ``doc_id`` and text are one
     document and are treated alike.  Null texts stay null, with no lines.
@@ -66,25 +81,28 @@ def without_repeated_lines(docs: DataFrame, run: int = 2) -> DataFrame:
     key = F.struct("doc_id", F.length("text"), F.xxhash64("text"))
     lines = F.filter(F.split("text", "\n"), lambda line: ~line.rlike(BLANK))
     sequence = docs.where("text is not null").select(key.alias("text"), F.posexplode(lines).alias("at", "line")).select(
-        "text", "at", F.xxhash64("line").alias("line")).distinct()
-    ranked = suffix_ranks(sequence, run)
-    first = ranked.groupBy("rank").agg(F.min(F.struct("text", "at")).alias("first"))
-    later = ranked.join(first, "rank").where(F.struct("text", "at") != F.col("first"))
-    gone = later.groupBy(F.col("text").alias("key")).agg(F.collect_list("at").alias("starts"))
+        "text", "at", F.xxhash64("line").alias("line"), is_passage(F.col("line"), words).alias("passage")).distinct()
+    repeated = repeated_lines(sequence)
+    ranked = suffix_ranks(repeated.select("text", "at", "rank"), run).withColumn("size", F.lit(run))
+    if run > 1:
+        ranked = ranked.union(repeated.where("passage").select("text", "at", "rank", F.lit(1)))
+    first = ranked.groupBy("size", "rank").agg(F.min(F.struct("text", "at")).alias("first"))
+    later = ranked.join(first, ["size", "rank"]).where(F.struct("text", "at") != F.col("first"))
+    gone = later.groupBy(F.col("text").alias("key")).agg(F.collect_list(F.struct("at", "size")).alias("runs"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [without_runs(t.as_py(), s.as_py() or [], run) for t, s in zip(batch.column("text"), batch.column("starts"))]
+            found = [without_runs(t.as_py(), r.as_py() or []) for t, r in zip(batch.column("text"), batch.column("runs"))]
             texts, n_lines, n_removed = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(n_lines, pa.int64()),
                                               pa.array(n_removed, pa.int64())], ["row", "text", "n_lines", "n_removed"])
 
-    work = packed(docs, text=F.col("text"), key=key).join(gone, "key", "left").select("row", "text", "starts")
+    work = packed(docs, text=F.col("text"), key=key).join(gone, "key", "left").select("row", "text", "runs")
     schema = T.StructType([work.schema["row"], *T.StructType.fromDDL("text string, n_lines long, n_removed long")])
     return unpacked(work.mapInArrow(cut, schema), docs.columns, "text", "n_lines", "n_removed")
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without later copies of runs of two or more lines."""
+    """Every document without later copies of runs of two or more lines or of single lines of 50 or more words."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return without_repeated_lines(docs, 2)

@@ -40,3 +40,12 @@ def test_nulls_repeated_rows_and_empty_table(spark):
     got = sorted(without_repeated_lines(spark.createDataFrame(rows, schema)).collect(), key=str)
     assert [tuple(r) for r in got] == [(1, "a\nb", 2, 0), (1, "a\nb", 2, 0), (2, "", 2, 2), (3, "", 0, 0), (None, None, 0, 0)]
     assert without_repeated_lines(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_a_line_as_long_as_a_passage_is_a_run(spark):
+    passage, short, unspaced = " ".join(f"w{i}" for i in range(50)), " ".join(f"w{i}" for i in range(49)), "漢字" * 25
+    texts = [passage, f"one\n{passage}\n\ntwo", short, f"{short}\nthree", unspaced, f"four\n{unspaced}", f"{passage}\n{passage}", unspaced[1:]]
+    out = without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [tuple(r) for r in out.orderBy("doc_id").collect()] == [
+        (0, passage, 1, 0), (1, "one\n\ntwo", 3, 1), (2, short, 1, 0), (3, f"{short}\nthree", 2, 0),
+        (4, unspaced, 1, 0), (5, "four", 2, 1), (6, "", 2, 2), (7, unspaced[1:], 1, 0)]
