@@ -5,6 +5,10 @@ A document's score is the sum of the log-probabilities of all its words, each gi
 its neighbours.  The network is trained on every document: each task masks a share
 of its words and trains a copy, and the copies are averaged between rounds.
 Texts are cut into words and numbered once; training and scoring read the numbers.
+
+Frequent words have numbers of their own, more of them in a larger corpus.  Others
+share numbers; the probability of such a word is that of its number times the
+word's share of it, by the full word counts.
 """
 
 from __future__ import annotations
@@ -17,20 +21,21 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall.llm.common import packed, stored, unpacked, whole_groups
 
 TOKEN = re.compile(r"\w+|[^\w\s]")
-FREQUENT, RARE = 448, 64  # words with a number of their own, and numbers that all others share by hash
+FREQUENT, RARE = 448, 64  # words with a number of their own, and numbers that all others share by hash, in the smallest network
 SIDE = 2  # words read on either side
 WIDTH = 24
-GAP = FREQUENT + RARE  # stands for what lies beyond the text
+GAP = FREQUENT + RARE  # numbers of the smallest network; the number after the last stands for what lies beyond the text
+DISTINCT = 4096  # distinct words for which the smallest network is made
+UNSEEN = 0.5  # occurrences that a word counts for which the corpus does not hold
 CLASS = 32  # words of neighbouring frequency form a class: first the class is predicted, then the word in it
 CLASSES = GAP // CLASS
-OFFSETS = np.arange(2 * SIDE) * (GAP + 1)
 AROUND = np.array([i for i in range(2 * SIDE + 1) if i != SIDE])  # from SIDE words before a place
 MASKED = 16  # one word in so many is masked in a round
 BATCH, RATE = 1024, 0.01
@@ -52,34 +57,47 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Numbers(dict):
     """Numbers of frequent words; other words get one by hash, which is kept for a while."""
 
+    def __init__(self, words: list[str], scale: int):
+        super().__init__({w: i for i, w in enumerate(words)})
+        self.frequent, self.rare = FREQUENT * scale**2, RARE * scale**2
+
     def __missing__(self, word: str) -> int:
-        number = FREQUENT + zlib.crc32(word.encode("utf-8", "replace")) % RARE
+        number = self.frequent + zlib.crc32(word.encode("utf-8", "replace")) % self.rare
         if len(self) < 200_000:
             self[word] = number
         return number
 
 
 class Network:
-    """All parameters in one array, so that copies can be averaged."""
-
-    shapes = ((2 * SIDE * (GAP + 1), WIDTH), (WIDTH, CLASSES), (CLASSES,), (CLASSES, WIDTH, CLASS), (CLASSES, CLASS))
-
-    def __init__(self, words: list[str], parameters: np.ndarray):
-        self.words, self.parameters = words, parameters
-        self.numbers = Numbers({w: i for i, w in enumerate(words)})
-        cuts = np.cumsum([0, *map(np.prod, self.shapes)])
+    """All parameters in one array, so that copies can be averaged.
+
+    ``scale`` multiplies both the classes and the words in each.
+    """
+
+    def __init__(self, words: list[str], parameters: np.ndarray, scale: int = 1):
+        self.words, self.parameters, self.scale = words, parameters, scale
+        self.gap, self.classes, self.class_size = GAP * scale**2, CLASSES * scale, CLASS * scale
+        self.offsets = np.arange(2 * SIDE) * (self.gap + 1)
+        self.numbers = Numbers(words, scale)
+        shapes = self.shapes(scale)
+        cuts = np.cumsum([0, *map(np.prod, shapes)])
         self.reads, self.tops, self.top_bias, self.says, self.bias = (
-            parameters[a:b].reshape(shape) for a, b, shape in zip(cuts, cuts[1:], self.shapes))
+            parameters[a:b].reshape(shape) for a, b, shape in zip(cuts, cuts[1:], shapes))
+
+    @staticmethod
+    def shapes(scale: int) -> tuple[tuple[int, ...], ...]:
+        classes, size = CLASSES * scale, CLASS * scale
+        return (2 * SIDE * (GAP * scale**2 + 1), WIDTH), (WIDTH, classes), (classes,), (classes, WIDTH, size), (classes, size)
 
     @classmethod
-    def new(cls, counts: list[tuple[str, int]], total: int) -> Network:
+    def new(cls, counts: list[tuple[str, int]], total: int, scale: int = 1) -> Network:
         """Random weights; the bias alone gives each word its frequency."""
         rng = np.random.default_rng(11)
-        net = cls([w for w, _ in counts], rng.normal(0, 0.1, sum(map(np.prod, cls.shapes))).astype(np.float32))
-        share = np.full(GAP, (total - sum(n for _, n in counts)) / RARE + 1.0)
+        net = cls([w for w, _ in counts], rng.normal(0, 0.1, sum(map(np.prod, cls.shapes(scale)))).astype(np.float32), scale)
+        share = np.full(net.gap, (total - sum(n for _, n in counts)) / net.numbers.rare + 1.0)
         share[:len(counts)] = [n for _, n in counts]
-        share[len(counts):FREQUENT] = 1e-3
-        share = share.reshape(CLASSES, CLASS) / share.sum()
+        share[len(counts):net.numbers.frequent] = 1e-3
+        share = share.reshape(net.classes, net.class_size) / share.sum()
         net.top_bias[:] = np.log(share.sum(axis=1))
         net.bias[:] = np.log(share / share.sum(axis=1, keepdims=True))
         return net
@@ -90,18 +108,18 @@ class Network:
 
     def contexts(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Rows of ``reads`` for the words around each place."""
-        padded = np.r_[[GAP] * SIDE, tokens, [GAP] * SIDE]
-        return padded[at[:, None] + AROUND] + OFFSETS
+        padded = np.r_[[self.gap] * SIDE, tokens, [self.gap] * SIDE]
+        return padded[at[:, None] + AROUND] + self.offsets
 
     def _hidden(self, contexts: np.ndarray) -> np.ndarray:
         return np.tanh(sum(self.reads.take(column, axis=0) for column in contexts.T))
 
     def _choices(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Which rows choose, by which weights and bias, and what: all a class, then each class its words."""
-        classes, words = np.divmod(targets, CLASS)
+        classes, words = np.divmod(targets, self.class_size)
         order = np.argsort(classes, kind="stable")
         yield order, self.tops, self.top_bias, classes[order]
-        ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+        ends = np.searchsorted(classes[order], np.arange(self.classes + 1))
         for one in np.flatnonzero(np.diff(ends)):
             rows = order[ends[one]:ends[one + 1]]
             yield rows, self.says[one], self.bias[one], words[rows]
@@ -126,7 +144,8 @@ class Network:
             back[rows] += error @ weights.T
             weights -= RATE * hidden[rows].T @ error
             bias -= RATE * error.sum(axis=0)
-        np.add.at(self.reads, contexts.ravel(), np.repeat(-RATE * back * (1 - hidden**2), 2 * SIDE, axis=0))
+        step = np.repeat(-RATE * back * (1 - hidden**2), 2 * SIDE, axis=0)
+        np.add.at(self.reads.reshape(-1), (contexts.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel(), step.ravel())
 
     def score(self, texts: Iterable[np.ndarray]) -> Iterator[tuple[int, float]]:
         """For each text, given as word numbers, how many they are and the sum of their log-probabilities."""
@@ -141,7 +160,7 @@ class Network:
         yield from self._score(waiting)
 
     def _score(self, texts: list[np.ndarray]) -> Iterator[tuple[int, float]]:
-        gap = np.full(SIDE, GAP)
+        gap = np.full(SIDE, self.gap)
         stream = np.concatenate([gap, *(part for tokens in texts for part in (tokens, gap))])
         sizes = np.array([len(t) for t in texts], np.int64)
         owner = np.repeat(np.arange(len(texts)), sizes)
@@ -149,30 +168,38 @@ class Network:
         sums = np.zeros(len(texts))
         for start in range(0, len(at), SCORED):
             some = slice(start, start + SCORED)
-            logs = self.log_probabilities(stream[at[some, None] + AROUND] + OFFSETS, stream[at[some] + SIDE])
+            logs = self.log_probabilities(stream[at[some, None] + AROUND] + self.offsets, stream[at[some] + SIDE])
             sums += np.bincount(owner[some], logs, len(texts))
         yield from zip(sizes.tolist(), sums.tolist())
 
 
-def _numbered(work: DataFrame, words: list[str]) -> DataFrame:
-    """``work`` with ``numbers``, the word numbers as 16-bit integers, in place of its last column, a text."""
+def _numbered(work: DataFrame, net: Network) -> DataFrame:
+    """``work`` with ``numbers``, the word numbers as 32-bit integers, and ``rare``, the words that share one, in place of its last column, a text."""
+    words, scale = net.words, net.scale
+
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net = Network(words, np.zeros(sum(map(np.prod, Network.shapes)), np.float32))
+        numbers = Numbers(words, scale)
         for batch in batches:
-            numbers = pa.array([net.tokens(t.as_py()).astype(np.uint16).tobytes() for t in batch.column(batch.num_columns - 1)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], numbers], [*batch.schema.names[:-1], "numbers"])
+            found, rare = [], []
+            for text in batch.column(batch.num_columns - 1):
+                tokens = TOKEN.findall((text.as_py() or "").lower())
+                own = np.fromiter(map(numbers.__getitem__, tokens), np.uint32, len(tokens))
+                found.append(own.tobytes())
+                rare.append([tokens[i] for i in np.flatnonzero(own >= numbers.frequent)])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.binary()), pa.array(rare, pa.list_(pa.string()))],
+                                             [*batch.schema.names[:-1], "numbers", "rare"])
 
-    return work.mapInArrow(scan, T.StructType([*work.schema.fields[:-1], T.StructField("numbers", T.BinaryType())]))
+    return work.mapInArrow(scan, T.StructType([*work.schema.fields[:-1], *T.StructType.fromDDL("numbers binary, rare array<string>")]))
 
 
 def _tokens(numbers: pa.Array) -> Iterator[np.ndarray]:
     for one in numbers:
-        yield np.frombuffer(one.as_buffer(), np.uint16).astype(np.int64)
+        yield np.frombuffer(one.as_buffer(), np.uint32).astype(np.int64)
 
 
-def _train(words: list[str], parameters: np.ndarray, turn: int):
+def _train(words: list[str], parameters: np.ndarray, scale: int, turn: int):
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net, contexts, targets, seen = Network(words, parameters.copy()), [], [], 0
+        net, contexts, targets, seen = Network(words, parameters.copy(), scale), [], [], 0
         for batch in batches:
             for tokens in _tokens(batch.column(0)):
                 at = np.arange((seen + turn * 7) % MASKED, len(tokens), MASKED)
@@ -187,7 +214,7 @@ def _train(words: list[str], parameters: np.ndarray, turn: int):
         if seen:
             slices = np.array_split(net.parameters, -(-len(parameters) // SLICE))
             yield pa.RecordBatch.from_arrays([pa.array(range(len(slices)), pa.int64()), pa.array([seen] * len(slices), pa.int64()),
-                                              pa.array([s.tolist() for s in slices], pa.list_(pa.float32()))], ["slice", "weight", "parameters"])
+                                              pa.array(slices, pa.list_(pa.float32()))], ["slice", "weight", "parameters"])
 
     return scan
 
@@ -201,49 +228,79 @@ def _average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _untrained(texts: DataFrame) -> Network:
-    """A network that knows the frequent words of ``texts`` and how often they occur."""
+    """A network that knows how often the words of ``texts`` occur.
+
+    Its numbers grow with the square root of the number of distinct words.
+    """
     counts = texts.mapInArrow(_count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = stored(counts, "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return Network.new([(r["word"], r["n"]) for r in top], total)
+    distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    scale = max(1, int((distinct / DISTINCT) ** 0.25))
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT * scale**2).collect()
+    net = Network.new([(r["word"], r["n"]) for r in top], total, scale)
+    net.counts = counts
+    known = texts.sparkSession.createDataFrame([(w,) for w in net.words], "word string")
+    net.shared = stored(counts.join(F.broadcast(known), "word", "left_anti").groupBy(_shared_number(scale)).agg(F.sum("n").alias("all")), "shared-numbers")
+    return net
+
+
+def _shared_number(scale: int) -> Column:
+    return (F.crc32(F.col("word").cast("binary")) % (RARE * scale**2)).alias("number")
 
 
 def _trained(net: Network, numbers: DataFrame, rounds: int) -> Network:
     for turn in range(rounds):
-        copies = numbers.mapInArrow(_train(net.words, net.parameters, turn), "slice long, weight long, parameters array<float>")
+        copies = numbers.mapInArrow(_train(net.words, net.parameters, net.scale, turn), "slice long, weight long, parameters array<float>")
         mean = copies.repartition("slice").sortWithinPartitions("slice").mapInArrow(_average, "slice long, parameters array<float>")
         slices = [r["parameters"] for r in mean.orderBy("slice").collect()]
         if slices:
-            net = Network(net.words, np.concatenate(slices).astype(np.float32))
+            after = Network(net.words, np.concatenate(slices).astype(np.float32), net.scale)
+            after.counts, after.shared = net.counts, net.shared
+            net = after
     return net
 
 
 def train_network(docs: DataFrame, rounds: int = 2) -> Network:
-    """Train on all texts of ``docs``; the model's size is fixed, whatever the corpus holds."""
+    """Train on all texts of ``docs``."""
     texts = docs.select("text")
     net = _untrained(texts)
-    return _trained(net, stored(_numbered(texts, net.words), "word-numbers"), rounds)
+    return _trained(net, stored(_numbered(texts, net), "word-numbers").select("numbers"), rounds)
+
 
+def _rare_shares(numbered: DataFrame, net: Network) -> DataFrame:
+    """``place``, ``shares``: sum of the log-shares that the ``rare`` words of a text have of their numbers."""
+    words = numbered.select("place", F.explode("rare").alias("word")).groupBy("place", "word").agg(F.count("*").alias("times"))
+    known = words.join(net.counts, "word", "left").withColumn("number", _shared_number(net.scale)).join(F.broadcast(net.shared), "number", "left")
+    share = F.log(F.coalesce("n", F.lit(UNSEEN))) - F.log(F.coalesce("all", F.lit(0)) + UNSEEN)
+    return known.groupBy("place").agg(F.sum(F.col("times") * share).alias("shares"))
 
-def _scored(work: DataFrame, net: Network) -> DataFrame:
-    """``row`` of ``work`` with the scores of its ``numbers``."""
-    words, parameters = net.words, net.parameters
+
+def _scored(numbered: DataFrame, net: Network) -> DataFrame:
+    """``row`` of ``numbered``, a written table, with the scores of its ``numbers`` and ``rare`` words."""
+    words, parameters, scale = net.words, net.parameters, net.scale
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Network(words, parameters)
+        own = Network(words, parameters, scale)
         for batch in batches:
             counts, sums = zip(*own.score(_tokens(batch.column("numbers")))) if batch.num_rows else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(counts, pa.int64()), pa.array(sums, pa.float64())],
-                                             ["row", "n_tokens", "log_likelihood"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("place"), pa.array(counts, pa.int64()), pa.array(sums, pa.float64())],
+                                             ["row", "place", "n_tokens", "of_numbers"])
+
+    work = numbered.select("row", "place", "numbers")
+    schema = T.StructType([*work.schema.fields[:2], *T.StructType.fromDDL("n_tokens long, of_numbers double")])
+    found = work.mapInArrow(scan, schema).join(_rare_shares(numbered, net), "place", "left").withColumn(
+        "log_likelihood", F.col("of_numbers") + F.coalesce("shares", F.lit(0.0)))
+    return found.withColumn("score", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
+
 
-    schema = T.StructType([work.schema["row"], *T.StructType.fromDDL("n_tokens long, log_likelihood double")])
-    return work.mapInArrow(scan, schema).withColumn("score", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
+def _stored_numbers(work: DataFrame, net: Network) -> DataFrame:
+    """``row``, ``numbers``, ``rare`` and ``place``, which tells rows apart."""
+    return stored(_numbered(work, net).withColumn("place", F.monotonically_increasing_id()), "word-numbers")
 
 
 def with_pseudo_likelihood(docs: DataFrame, net: Network) -> DataFrame:
     """Rows of ``docs`` with ``n_tokens``, ``log_likelihood`` (0 without words) and ``score``, its mean per word (null without)."""
-    scored = _scored(_numbered(packed(docs, text=F.col("text")), net.words), net)
+    scored = _scored(_stored_numbers(packed(docs, text=F.col("text")), net), net)
     return unpacked(scored, docs.columns, "n_tokens", "log_likelihood", "score")
 
 
@@ -251,6 +308,6 @@ def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     """``doc_id`` and pseudo-likelihood of every document under a network trained on all of them."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select(F.struct("doc_id").alias("row"), "text")
     net = _untrained(docs.select("text"))
-    numbered = stored(_numbered(docs, net.words), "word-numbers")
+    numbered = _stored_numbers(docs, net)
     scored = _scored(numbered, _trained(net, numbered.select("numbers"), rounds=2))
     return unpacked(scored, ["doc_id"], "n_tokens", "log_likelihood", "score")

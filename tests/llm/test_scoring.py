@@ -34,6 +34,24 @@ def test_score_sums_each_words_log_probability():
     assert list(net.score(map(net.tokens, ["a b zebra a", None, "a b zebra a"]))) == [expected, (0, 0), expected]
 
 
+def test_a_rare_word_scores_by_its_own_count(spark):
+    # Made-up words, more than have numbers of their own.
+    texts = [" ".join(f"w{i}" for i in range(start, 3000)) for start in (0, 1000, 1500)] * 2
+    net = train_network(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    number = net.tokens("w1")[0]
+    rare = [w for w in (f"w{i}" for i in range(3000)) if w not in net.words and net.tokens(w)[0] == number]
+    often, seldom = max(rare, key=lambda w: int(w[1:])), "w1"
+    new = next(w for w in (f"new{i}" for i in range(100_000)) if net.tokens(w)[0] == number)
+    rows = spark.createDataFrame(list(enumerate([often, seldom, new])), "doc_id long, text string")
+    got = [r["score"] for r in with_pseudo_likelihood(rows, net).orderBy("doc_id").collect()]
+    assert got[0] - got[1] == pytest.approx(np.log(3), abs=1e-4) and got[1] - got[2] == pytest.approx(np.log(4), abs=1e-4)
+
+
+def test_numbers_grow_with_the_corpus(spark):
+    docs = spark.range(70_000).selectExpr("id as doc_id", "concat('w', id) as text")
+    assert len(train_network(docs).words) == 4 * 448
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert with_pseudo_likelihood(docs, train_network(docs)).count() == 0
