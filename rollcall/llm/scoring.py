@@ -2,8 +2,8 @@
 
 A small network reads the words on both sides of a gap and predicts the one in it.
 A document's score is the sum of the log-probabilities of all its words, each given
-its neighbours.  The network is trained on every document: each task masks a share
-of its words and trains a copy, and the copies are averaged between rounds.
+its neighbours.  The network is trained on every word: each round masks another share
+of the words, each task trains a copy on its part, and the copies are averaged.
 Texts are cut into words and numbered once; training and scoring read the numbers.
 
 Frequent words have numbers of their own, more of them in a larger corpus.  Others
@@ -37,7 +37,7 @@ UNSEEN = 0.5  # occurrences that a word counts for which the corpus does not hol
 CLASS = 32  # words of neighbouring frequency form a class: first the class is predicted, then the word in it
 CLASSES = GAP // CLASS
 AROUND = np.array([i for i in range(2 * SIDE + 1) if i != SIDE])  # from SIDE words before a place
-MASKED = 16  # one word in so many is masked in a round
+TASK_WORDS = 1 << 19  # words that a copy learns from at least, if the corpus has them
 BATCH, RATE = 1024, 0.01
 SCORED = 8192  # words scored together
 SLICE = 1024  # parameters averaged together
@@ -197,20 +197,31 @@ def _tokens(numbers: pa.Array) -> Iterator[np.ndarray]:
         yield np.frombuffer(one.as_buffer(), np.uint32).astype(np.int64)
 
 
-def _train(words: list[str], parameters: np.ndarray, scale: int, turn: int):
+def _train(words: list[str], parameters: np.ndarray, scale: int, turn: int, rounds: int):
+    """Learn every word whose place in its text, divided by ``rounds``, leaves ``turn``."""
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net, contexts, targets, seen = Network(words, parameters.copy(), scale), [], [], 0
+        net, contexts, targets, seen, waiting = Network(words, parameters.copy(), scale), [], [], 0, 0
+
+        def learn() -> int:
+            """Take steps on all whole batches, or on the remainder if there is none; returns how many targets wait."""
+            c, t = np.concatenate(contexts), np.concatenate(targets)
+            done = len(t) // BATCH * BATCH or len(t)
+            for start in range(0, done, BATCH):
+                net.learn(c[start:start + BATCH], t[start:start + BATCH])
+            contexts[:], targets[:] = [c[done:]], [t[done:]]
+            return len(t) - done
+
         for batch in batches:
             for tokens in _tokens(batch.column(0)):
-                at = np.arange((seen + turn * 7) % MASKED, len(tokens), MASKED)
+                at = np.arange(turn, len(tokens), rounds)
                 seen += len(tokens)
                 contexts.append(net.contexts(tokens, at))
                 targets.append(tokens[at])
-                while sum(map(len, targets)) >= BATCH:
-                    c, t = np.concatenate(contexts), np.concatenate(targets)
-                    for start in range(0, len(t) - BATCH + 1, BATCH):
-                        net.learn(c[start:start + BATCH], t[start:start + BATCH])
-                    contexts, targets = [c[len(t) // BATCH * BATCH:]], [t[len(t) // BATCH * BATCH:]]
+                waiting += len(at)
+                if waiting >= BATCH:
+                    waiting = learn()
+        if waiting:
+            learn()
         if seen:
             slices = np.array_split(net.parameters, -(-len(parameters) // SLICE))
             yield pa.RecordBatch.from_arrays([pa.array(range(len(slices)), pa.int64()), pa.array([seen] * len(slices), pa.int64()),
@@ -238,7 +249,7 @@ def _untrained(texts: DataFrame) -> Network:
     scale = max(1, int((distinct / DISTINCT) ** 0.25))
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT * scale**2).collect()
     net = Network.new([(r["word"], r["n"]) for r in top], total, scale)
-    net.counts = counts
+    net.total, net.counts = total, counts
     known = texts.sparkSession.createDataFrame([(w,) for w in net.words], "word string")
     net.shared = stored(counts.join(F.broadcast(known), "word", "left_anti").groupBy(_shared_number(scale)).agg(F.sum("n").alias("all")), "shared-numbers")
     return net
@@ -249,19 +260,21 @@ def _shared_number(scale: int) -> Column:
 
 
 def _trained(net: Network, numbers: DataFrame, rounds: int) -> Network:
+    """``net`` after every word was a target once; each round takes another share of them."""
+    numbers = numbers.coalesce(max(1, net.total // TASK_WORDS))
     for turn in range(rounds):
-        copies = numbers.mapInArrow(_train(net.words, net.parameters, net.scale, turn), "slice long, weight long, parameters array<float>")
+        copies = numbers.mapInArrow(_train(net.words, net.parameters, net.scale, turn, rounds), "slice long, weight long, parameters array<float>")
         mean = copies.repartition("slice").sortWithinPartitions("slice").mapInArrow(_average, "slice long, parameters array<float>")
         slices = [r["parameters"] for r in mean.orderBy("slice").collect()]
         if slices:
             after = Network(net.words, np.concatenate(slices).astype(np.float32), net.scale)
-            after.counts, after.shared = net.counts, net.shared
+            after.total, after.counts, after.shared = net.total, net.counts, net.shared
             net = after
     return net
 
 
 def train_network(docs: DataFrame, rounds: int = 2) -> Network:
-    """Train on all texts of ``docs``."""
+    """Train on all words of all texts of ``docs``."""
     texts = docs.select("text")
     net = _untrained(texts)
     return _trained(net, stored(_numbered(texts, net), "word-numbers").select("numbers"), rounds)

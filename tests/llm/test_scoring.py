@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from rollcall.llm.scoring import GAP, Network, train_network, with_pseudo_likelihood
+from rollcall.llm.scoring import GAP, Network, _train, train_network, with_pseudo_likelihood
 
 CHAIN = ["the", "small", "bird", "sings", "in", "a", "green", "tree", "."]
 
@@ -52,6 +53,17 @@ def test_numbers_grow_with_the_corpus(spark):
     assert len(train_network(docs).words) == 4 * 448
 
 
+def test_every_word_is_a_target_once(monkeypatch):
+    learned = []
+    monkeypatch.setattr(Network, "learn", lambda self, contexts, targets: learned.extend(targets.tolist()))
+    net = Network.new([(f"w{i}", 1) for i in range(400)], 400)
+    texts = [np.arange(a, b, dtype=np.uint32) for a, b in [(0, 1), (1, 8), (8, 8), (8, 400)]]
+    batch = pa.RecordBatch.from_arrays([pa.array([t.tobytes() for t in texts], pa.binary())], ["numbers"])
+    for turn in range(2):
+        list(_train(net.words, net.parameters, 1, turn, 2)([batch]))
+    assert sorted(learned) == list(range(400))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert with_pseudo_likelihood(docs, train_network(docs)).count() == 0
