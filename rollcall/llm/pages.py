@@ -28,37 +28,44 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
              "span strike strong sub sup time tt u var wbr img".split())
 SPACED = {"br", "td", "th"}
-CHROME = set("aside button dialog footer form head header iframe menu nav noscript object script select style svg template "
+CHROME = set("aside button dialog footer head header iframe menu nav noscript object script select style svg template "
              "textarea title".split())
 CHROME_ROLES = set("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
-CHROME_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|"
+# "has-sidebar" and the like describe the layout around them, not what they hold.
+CHROME_NAMES = re.compile(r"(?:^|[\s_-])(?<!has[_-])(?<!no[_-])(?<!with[_-])(?<!without[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|"
                           r"modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|"
                           r"sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class PageText(HTMLParser):
-    """Blocks of text inside the article, and blocks that markup leaves open."""
+    """Blocks of text inside the article, and blocks that markup leaves open.
+
+    A form, or an element whose class or id names page furniture, may still wrap the
+    article, so articles are kept by the number of such elements around them.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.article: list[str] = []
+        self.articles: dict[int, list[str]] = {}
         self.open: list[str] = []
-        self.has_article = False
-        self._stack: list[tuple[str, str]] = []  # tag, and "", "article", "title" or "chrome" for what it holds
+        self._stack: list[tuple[str, str, int]] = []  # tag; "", "article", "title", "wrapper" or "chrome" for what it holds; wrappers around
         self._words: list[str] = []
 
     def _state(self) -> str:
         return self._stack[-1][1] if self._stack else ""
 
+    def _depth(self) -> int:
+        return self._stack[-1][2] if self._stack else 0
+
     def _flush(self) -> None:
         block = " ".join("".join(self._words).split())
         self._words = []
         if block:
-            (self.article if self._state() == "article" else self.open).append(block)
+            (self.articles[self._depth()] if self._state() == "article" else self.open).append(block)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        state = self._state()
+        state, depth = self._state(), self._depth()
         if tag not in INLINE and tag not in SPACED:
             self._flush()
         elif tag in SPACED:
@@ -71,12 +78,16 @@ class PageText(HTMLParser):
             state = "article"
         elif state == "article" and tag == "header":
             state = "title"  # an article's own header: its headings are text
-        elif state != "chrome" and tag not in ("html", "body") and (
-                tag in CHROME or found.get("role", "").lower() in CHROME_ROLES or "hidden" in found or CHROME_NAMES.search(names)):
-            state = "chrome"
-        elif not state and (tag in ("article", "main") or found.get("role", "").lower() == "main"):
-            state, self.has_article = "article", True
-        self._stack.append((tag, state))
+        elif state != "chrome" and tag not in ("html", "body"):
+            role = found.get("role", "").lower()
+            if tag in CHROME or role in CHROME_ROLES or "hidden" in found:
+                state = "chrome"
+            elif tag == "form" or CHROME_NAMES.search(names):
+                state, depth = "wrapper", depth + 1
+            if state in ("", "wrapper") and (tag in ("article", "main") or role == "main"):
+                state = "article"
+                self.articles.setdefault(depth, [])
+        self._stack.append((tag, state, depth))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in SPACED:
@@ -89,7 +100,7 @@ class PageText(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if self._state() not in ("chrome", "title"):
+        if self._state() not in ("chrome", "title", "wrapper"):
             self._words.append(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -98,12 +109,19 @@ class PageText(HTMLParser):
 
 
 def read_page(html: str | None) -> tuple[str | None, list[str]]:
-    """The article's text, or None if no element marks one, and then the blocks left open."""
+    """The article's text, or None if no element marks one, and then the blocks left open.
+
+    Of several articles, those with the fewest wrappers count: comments and teasers
+    are often articles, too.  Wrapped ones shorter than the open text are such.
+    """
     page = PageText()
     page.feed(html or "")
     page.close()
     page._flush()
-    return ("\n".join(page.article), []) if page.has_article else (None, page.open)
+    depth = min((d for d, blocks in page.articles.items() if blocks), default=min(page.articles, default=None))
+    if depth is None or depth > 0 and sum(map(len, page.articles[depth])) < sum(map(len, page.open)):
+        return None, page.open
+    return "\n".join(page.articles[depth]), []
 
 
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

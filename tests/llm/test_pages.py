@@ -18,6 +18,22 @@ def test_article(html, text):
     assert read_page(html) == (text, [])
 
 
+@pytest.mark.parametrize("html,text", [
+    (f"<body><div class='has-sidebar'>{ARTICLE}<div class='sidebar'>x</div></div>", "Title & more\nOne two bold text\nNext"),
+    ("<div class='no-sidebar'><main><p>a</main></div>", "a"),
+    ("<main class='has-sidebar'><h1>T</h1><div class='with-sidebar'><article>a</article></div></main>", "T\na"),
+    ("<form id='page'><nav>m</nav><input><article>a</article><div class='related'><article>more to read</article></div></form>", "a"),
+    ("<div id='widget'><article>a<div class='comments'><article>nice</article></div></article></div>", "a"),
+    ("<article>a</article><div class='comments'><article>a long comment</article></div>", "a"),
+])
+def test_wrappers_do_not_hide_the_article(html, text):
+    assert read_page(html) == (text, [])
+
+
+def test_a_teaser_is_not_the_page():
+    assert read_page("<div class='sidebar'><article>tea</article></div><p>the page itself") == (None, ["the page itself"])
+
+
 def test_shared_runs_of_a_host_go_where_no_article_is_marked(spark):
     notice = "<div>we use small files to make this site work</div>"
     pages = [(i, f"http://h.example/{i}", f"{notice}<p>page{i} is the only one that{i} says so about {i} birds</p>", "own") for i in range(5)]
