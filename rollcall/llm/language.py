@@ -117,9 +117,15 @@ def held_out(doc_id: Column) -> Column:
 
 
 def in_known_languages(docs: DataFrame, least: float = 0.1) -> DataFrame:
-    """``docs`` without texts that have no letters or are unlike every language labelled in ``docs``."""
+    """``docs`` without texts that have no letters or are unlike every language labelled in ``docs``.
+
+    If no language is labelled, every text with a letter stays.
+    """
+    profiles = language_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     whole = docs.select(F.struct(*map(named, docs.columns)).alias("doc"), "text", "lang")
-    found = identify_languages(whole, language_profiles(docs))
+    found = identify_languages(whole, profiles)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*[F.col("doc")[c].alias(c) for c in docs.columns])
 
 

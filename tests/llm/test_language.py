@@ -37,3 +37,8 @@ def test_filter_keeps_known_languages(spark):
 
 def test_no_profiles(spark):
     assert identify_languages(spark.createDataFrame([(1, "abc")], "doc_id long, text string"), {}).first()["lang_pred"] == "und"
+
+
+def test_filter_without_labels_keeps_texts_with_letters(spark):
+    rows = [(1, "abc", None, ""), (2, "12 !", None, ""), (3, "漢字", None, ""), (4, None, None, "")]
+    assert {r["doc_id"] for r in in_known_languages(spark.createDataFrame(rows, SCHEMA)).collect()} == {1, 3}
