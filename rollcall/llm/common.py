@@ -68,3 +68,24 @@ def whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         waiting.append(batch.slice(cut))
     if waiting:
         yield pa.Table.from_batches(waiting)
+
+
+def vector_rows(column: pa.ListArray, width: int) -> np.ndarray:
+    """Vectors as rows; missing last components are 0."""
+    lengths = np.diff(column.offsets.to_numpy())
+    flat = column.flatten().to_numpy()
+    if (lengths == width).all():
+        return flat.reshape(-1, width)
+    out = np.zeros((len(lengths), width), np.int64)
+    out[np.arange(width) < lengths[:, None]] = flat
+    return out
+
+
+def best_matches(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """The k best of each query: highest score, then smallest id."""
+    query, ids, scores = map(np.concatenate, zip(*found))
+    order = np.lexsort((ids, -scores, query))
+    query, ids, scores = query[order], ids[order], scores[order]
+    starts = np.flatnonzero(np.r_[True, query[1:] != query[:-1]][:len(query)])
+    rank = np.arange(len(query)) - np.repeat(starts, np.diff(np.r_[starts, len(query)]))
+    return query[rank < k], ids[rank < k], scores[rank < k]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import stored
+from rollcall.llm.common import best_matches, stored, vector_rows
 
 # Components of all queries that one pass holds in memory.
 PASS_COMPONENTS = 1 << 20
@@ -33,17 +33,6 @@ def quantized(vectors: DataFrame, scale: int = 256) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & good).groupBy("vec_id").agg(F.min(parts).alias("parts"))
 
 
-def _matrix(column: pa.ListArray, width: int) -> np.ndarray:
-    """Vectors as rows; missing last components are 0."""
-    lengths = np.diff(column.offsets.to_numpy())
-    flat = column.flatten().to_numpy()
-    if (lengths == width).all():
-        return flat.reshape(-1, width)
-    out = np.zeros((len(lengths), width), np.int64)
-    out[np.arange(width) < lengths[:, None]] = flat
-    return out
-
-
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     """Mean and deviation of each segment, scaled so that their products bound inner products from above."""
     edges = np.unique(np.linspace(0, vectors.shape[1], min(segments, vectors.shape[1]) + 1).astype(int))
@@ -55,16 +44,6 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.stack(out, axis=1) if out else np.zeros((len(vectors), 1))
 
 
-def _best(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
-    """The k best of each query: highest score, then smallest id."""
-    query, ids, scores = map(np.concatenate, zip(*found))
-    order = np.lexsort((ids, -scores, query))
-    query, ids, scores = query[order], ids[order], scores[order]
-    starts = np.flatnonzero(np.r_[True, query[1:] != query[:-1]][:len(query)])
-    rank = np.arange(len(query)) - np.repeat(starts, np.diff(np.r_[starts, len(query)]))
-    return query[rank < k], ids[rank < k], scores[rank < k]
-
-
 def _search(query_ids: np.ndarray, queries: np.ndarray, k: int):
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = [segment_statistics(queries, n) for n in SEGMENTS]
@@ -72,7 +51,7 @@ def _search(query_ids: np.ndarray, queries: np.ndarray, k: int):
         least = np.full(len(queries), -np.inf)  # what a candidate must reach to be among the k best of a query
         best = (np.empty(0, np.int64),) * 3
         for batch in batches:
-            all_ids, all_vectors = batch.column(0).to_numpy(), _matrix(batch.column(1), queries.shape[1])
+            all_ids, all_vectors = batch.column(0).to_numpy(), vector_rows(batch.column(1), queries.shape[1])
             for start in range(0, len(all_ids), CANDIDATES):
                 ids, vectors = all_ids[start:start + CANDIDATES], all_vectors[start:start + CANDIDATES]
                 for segments, known in zip(SEGMENTS, levels):
@@ -89,7 +68,7 @@ def _search(query_ids: np.ndarray, queries: np.ndarray, k: int):
                 if len(ids) > k + 1:  # one may be the query itself
                     floor = np.maximum(floor, np.partition(np.where(other, scores, np.iinfo(np.int64).min), -k, axis=1)[:, -k])
                 query, candidate = np.nonzero(other & (scores >= floor[:, None]))
-                best = _best([best, (query, ids[candidate], scores[query, candidate])], k)
+                best = best_matches([best, (query, ids[candidate], scores[query, candidate])], k)
                 full = np.bincount(best[0], minlength=len(queries)) == k
                 last = np.full(len(queries), np.inf)
                 np.minimum.at(last, best[0], best[2])
@@ -116,7 +95,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 2
         part = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().combine_chunks()
         ids = part.column("vec_id").to_numpy()
         if len(ids):
-            queries = _matrix(part.column("parts").combine_chunks(), width)
+            queries = vector_rows(part.column("parts").combine_chunks(), width)
             found = rows.mapInArrow(_search(ids, queries, k), "query_id long, vec_id long, score long")
             passes.append(stored(found, "matches") if blocks > 1 else found)
     found = passes[0] if passes else rows.limit(0).selectExpr("vec_id query_id", "vec_id", "vec_id score")
