@@ -14,7 +14,7 @@ starts with ``district_code`` so districts never mix.
 from __future__ import annotations
 
 import datetime as _dt
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +36,12 @@ from rollcall.profiles import (
     DISTRICT74_EMAIL_DOMAIN,
     ENTITY_COLUMNS,
     builtin_profiles,
+    class_grade_column,
+    class_school_column,
     section_column,
     source_column,
     staff_key_column,
+    student_column,
     student_key_column,
 )
 from rollcall.session import new_work_dir
@@ -104,11 +107,14 @@ class Roster:
     # ------------------------------------------------------------------ inputs
 
     def table(self, role: str) -> DataFrame:
-        """A role's lines, with the section and teacher IDs taken from the columns that the profiles name."""
+        """A role's lines, with what classes and enrollments need taken from the columns that the profiles name."""
         df = self.src.tables[role]
         keys = {"teacher_id": staff_key_column} if role != "course_info" and role != "emergency_contacts" else {}
         if role == "student_schedule":
-            keys["master_timetable_id"] = section_column
+            keys |= {"master_timetable_id": section_column, "grade": class_grade_column, "school_number": class_school_column}
+        if role == "student_demographic":
+            keys |= {c: partial(student_column, field=f, default=c) for c, f in
+                     (("grade", "Grade"), ("homeroom", "Homeroom"), ("school_number", "SchoolCode"))}
         for column, named in keys.items():
             sources = {named(p) for p in self.profiles.values()}
             if len(sources) > 1:
@@ -230,12 +236,14 @@ class Roster:
         default = per_profile[DEFAULT_PROFILE]
         return default if expr is None else expr.otherwise(default)
 
-    def student_key(self, columns: list[str]) -> Column:
-        """The enrollment user ID of a student line, per profile (student id or student number)."""
+    def student_key(self, role: str, columns: list[str]) -> Column:
+        """The enrollment user ID of a student line in ``role``, per profile (student id or student number)."""
         per = {}
         for name, prof in self.profiles.items():
             c = student_key_column(prof)
-            per[name] = _c(c) if c in columns else F.lit(None).cast("string")
+            if c not in columns:
+                raise ValueError(f"{role} lacks the column {c}, which the profile names")
+            per[name] = _c(c)
         return self.profile_choice(per)
 
     def homeroom_test(self, code: Column) -> Column:
@@ -272,7 +280,7 @@ class Roster:
 
     @cached_property
     def students(self) -> DataFrame:
-        return self._map_entity(self.lines("student_demographic"), "Students", ["line_id", "district_code"])
+        return self._map_entity(distinct_lines(self.src.tables["student_demographic"]), "Students", ["line_id", "district_code"])
 
     @cached_property
     def staff(self) -> DataFrame:
@@ -301,7 +309,7 @@ class Roster:
         code = grade_to_ceds("grade")
         return d.select(
             "line_id", "district_code", "profile", "year", "school_number", "homeroom", "teacher_id",
-            "teacher_name", self.student_key(d.columns).alias("student_key"), code.alias("grade_code"),
+            "teacher_name", self.student_key("student_demographic", d.columns).alias("student_key"), code.alias("grade_code"),
         ).where(self.homeroom_test(F.col("grade_code")))
 
     @cached_property
@@ -471,7 +479,7 @@ class Roster:
         code = grade_to_ceds("grade")
         s = s.select(
             "line_id", "district_code", "profile", "year", "school_number",
-            self.student_key(s.columns).alias("student_key"), "grade", code.alias("grade_code"),
+            self.student_key("student_schedule", s.columns).alias("student_key"), "grade", code.alias("grade_code"),
             strip("master_timetable_id").alias("section"), "district_course_code",
             strip("teacher_id").alias("teacher_id"), "section_letter",
         )

@@ -239,3 +239,23 @@ def staff_key_column(profile: dict) -> str:
     """Column that identifies a teacher in every table."""
     rule = profile["mappings"]["Enrollments"].get("User ID") or {}
     return source_column(rule.get("staff_id_col", "Teacher ID"))
+
+
+def _named_column(rule, default: str) -> str:
+    """The source column of a rule that is a column's name or holds one."""
+    return source_column((rule.get("column") if isinstance(rule, dict) else rule) or default)
+
+
+def class_grade_column(profile: dict) -> str:
+    """Schedule column that holds the grade."""
+    return _named_column(profile["mappings"]["Classes"].get("Grade"), "Grade")
+
+
+def class_school_column(profile: dict) -> str:
+    """Schedule column that holds the school."""
+    return _named_column(profile["mappings"]["Classes"].get("School ID"), "School Number")
+
+
+def student_column(profile: dict, field: str, default: str) -> str:
+    """Demographic column from which homerooms take what Students shows as ``field``."""
+    return _named_column(profile["mappings"]["Students"].get(field), default)

@@ -46,11 +46,36 @@ NULL_TOKENS = (
 DELIMITERS = (",", "\t", ";", "|")
 
 _UTF8_BOM_HEX = "EFBBBF"
-_QUOTED = r'"(?:[^"]|"")*"'
+
+
+# Patterns; ~ stands for the file's delimiter.  Only a quote mark at the start of a field opens a quoted section.
+_QUOTED = r'(?<![^~\n])"(?:[^"]++|"")*+"'
+# Text up to a quoted section that goes on after its closing quote mark, such as "ab"c.
+_BEFORE_UNEVEN = rf'\G((?:{_QUOTED}(?=[~\r\n]|\z)|[^"]++|(?<=[^~\n])")*+)"((?:[^"]++|"")*+)"([^~\r\n"]++)'
 # Text up to a CR LF that lies outside quotes.
-_BEFORE_CRLF = r'((?:[^"\r]++|"(?:[^"]++|"")*+"|\r(?!\n))*+)\r\n'
+_BEFORE_CRLF = rf'\G((?:{_QUOTED}|[^"\r]++|"|\r(?!\n))*+)\r\n'
 # The first record that is not an empty line, with its quoted line breaks.
-_FIRST_RECORD = r'^\n*((?:[^"\n]++|"(?:[^"]++|"")*+")*+)'
+_FIRST_RECORD = rf'^\n*(?:{_QUOTED}|[^"\n]++|")*+'
+
+
+def _pattern(pattern: str, delimiter: Column) -> Column:
+    return F.replace(F.lit(pattern), F.lit("~"), delimiter)
+
+
+def _field_count(record: Column, delimiter: Column) -> Column:
+    """Fields in a raw record: delimiters outside quoted sections, plus one."""
+    unquoted = F.regexp_replace(record, _pattern(_QUOTED, delimiter), F.lit(""))
+    return (F.length(unquoted) - F.length(F.replace(unquoted, delimiter, F.lit(""))) + 1).cast("int")
+
+
+def _even(text: Column, delimiter: Column) -> Column:
+    """Text in which every quoted section is a whole field and LF alone ends a record outside them.
+
+    "ab"c becomes "abc", and quoted line breaks stay as written.  Every match starts where
+    the last one ended, so the text is gone through once for each.
+    """
+    text = F.regexp_replace(text, _pattern(_BEFORE_UNEVEN, delimiter), F.lit('$1"$2$3"'))
+    return F.regexp_replace(text, _pattern(_BEFORE_CRLF, delimiter), F.lit("$1\n"))
 
 
 def _count(text: Column, ch: str) -> Column:
@@ -71,21 +96,13 @@ def detect_dialects(files: DataFrame) -> DataFrame:
         body.alias("_body"))
     x = x.withColumn("text", F.when(F.col("encoding") == "utf-8", F.decode("_body", "UTF-8"))
                      .otherwise(F.decode("_body", "ISO-8859-1"))).drop("_body")
-    first_line = F.regexp_extract("text", r"^([^\r\n]*)", 1)
+    first_line = F.substring_index(F.substring_index("text", "\n", 1), "\r", 1)
     counts = [_count(first_line, d) for d in DELIMITERS]
     best = F.greatest(*counts)
     choice = None
     for d, c in zip(DELIMITERS, counts):
         choice = F.when(c == best, F.lit(d)) if choice is None else choice.when(c == best, F.lit(d))
-    x = x.withColumn("delimiter", choice)
-    # Either line ending ends a record: outside quotes CR LF becomes LF, and
-    # quoted line breaks stay exactly as written.
-    x = x.withColumn("text", F.regexp_replace("text", _BEFORE_CRLF, "$1\n"))
-    # Header fields: delimiters outside quoted sections of the first record, plus one.
-    unquoted = F.regexp_replace(F.regexp_extract("text", _FIRST_RECORD, 1), _QUOTED, "")
-    n_header = F.length(unquoted) - F.length(F.expr("replace(_u, delimiter, '')"))
-    x = x.withColumn("_u", unquoted).withColumn("n_header", (n_header + 1).cast("int")).drop("_u")
-    return x
+    return x.withColumn("delimiter", choice)
 
 
 @dataclass
@@ -109,39 +126,35 @@ def _csv_schema(width: int) -> T.StructType:
                         + [T.StructField("_bad", T.StringType())])
 
 
-def _quoted_field_count(raw: Column, delimiter: str) -> Column:
-    """Fields in a raw record: delimiters outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(raw, _QUOTED, "")
-    return (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(delimiter), F.lit(""))) + 1).cast("int")
-
-
 def parse_files(spark: SparkSession, files: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> ParsedFiles:
     """Parse every file of ``files`` (the extract_files table or a filtered part of it); ``null_tokens`` are read as null."""
-    dialects = detect_dialects(files)
     stage = new_work_dir(spark, "extracts")
-    dialects.select("file_id", "text").write.mode("errorifexists").partitionBy("file_id").text(stage)
-    dialects = dialects.drop("text")
-    # One row per file: the read plan needs each file's delimiter and header width.
-    plan = [(r.file_id, r.delimiter, r.n_header) for r in dialects.select("file_id", "delimiter", "n_header").collect()]
-    width = max([w for _, _, w in plan], default=1)
-    groups: dict[tuple[str, int], list[int]] = {}
-    for file_id, delim, w in plan:
-        groups.setdefault((delim, w), []).append(file_id)
+    # Written once, so that no later step decodes or searches the texts again.
+    delimiter = F.col("delimiter")
+    texts = detect_dialects(files).withColumn("text", _even(F.col("text"), delimiter))
+    texts.write.mode("errorifexists").parquet(f"{stage}/dialects")
+    header = F.coalesce(F.regexp_substr("text", _pattern(_FIRST_RECORD, delimiter)), F.lit(""))
+    texts = spark.read.schema(texts.schema).parquet(f"{stage}/dialects").withColumn("n_header", _field_count(header, delimiter))
+    number = F.array_position(F.array(*map(F.lit, DELIMITERS)), F.col("delimiter"))
+    texts.select("text", number.alias("delimiter"), "n_header", "file_id").write.partitionBy("delimiter", "n_header", "file_id").text(f"{stage}/texts")
+    dialects = texts.drop("text")
+    # The reader needs one delimiter and width for all files that it reads at once.
+    groups = sorted((r.delimiter, r.n_header) for r in dialects.select("delimiter", "n_header").distinct().collect())
+    width = max([w for _, w in groups], default=1)
     parts = []
-    for (delim, w), ids in sorted(groups.items()):
-        paths = [f"{stage}/file_id={i}" for i in sorted(ids)]
+    for delim, w in groups:
         raw = (spark.read.schema(_csv_schema(w))
                .option("sep", delim).option("quote", '"').option("escape", '"').option("lineSep", "\n")
                .option("multiLine", "true").option("header", "false").option("mode", "PERMISSIVE")
                .option("columnNameOfCorruptRecord", "_bad").option("ignoreLeadingWhiteSpace", "false")
-               .option("ignoreTrailingWhiteSpace", "false")
-               .csv(paths))
+               .option("ignoreTrailingWhiteSpace", "false").option("maxCharsPerColumn", "-1")
+               .csv(f"{stage}/texts/delimiter={DELIMITERS.index(delim) + 1}/n_header={w}"))
         raw = raw.select(
             F.regexp_extract(F.col("_metadata.file_path"), r"file_id=(-?[0-9]+)", 1).cast("long").alias("file_id"),
             F.monotonically_increasing_id().alias("_pos"),
             *[F.col(f"c{i}") for i in range(1, w + 1)],
             *[F.lit(None).cast("string").alias(f"c{i}") for i in range(w + 1, width + 1)],
-            F.when(F.col("_bad").isNull(), F.lit(w)).otherwise(_quoted_field_count(F.col("_bad"), delim))
+            F.when(F.col("_bad").isNull(), F.lit(w)).otherwise(_field_count(F.col("_bad"), F.lit(delim)))
             .cast("int").alias("n_fields"),
             F.lit(w).alias("n_header"),
         )

@@ -104,6 +104,23 @@ def test_line_endings_and_headers(spark):
     check(spark, files_frame(spark, ENDINGS), contents)
 
 
+# Made up for the test: quote marks within fields, in headers and after a closing one.
+QUOTES = [b'id,size,note\r\n1,5" pipe\r\n2,a "b" c,x\r\n3,"q ""in"" q","two\r\nlines"\r\n', b'id,size "cm,x\n1,2,3\n4,5,6\n',
+          b'a,b\n"abc"def,"1"\n"x,""y"" z", "x"\n4,x""\n"5",""\n', b'a;b\r\n1;"x;""y"\r\n"2"3;3"4"5\r\n', b'a|b\n1|""\n"|"|"""|"""\n']
+
+
+def test_quote_marks(spark):
+    check(spark, files_frame(spark, QUOTES), dict(enumerate(QUOTES, start=1)))
+
+
+def test_large_file(spark):
+    """Five megabytes with LF line ends and quoted fields: time must not grow with the square of the size."""
+    rows = [f'{i},"name {i}","some, ""quoted"" {"x" * (i % 40)}"' for i in range(100_000)]
+    parsed = parse_files(spark, files_frame(spark, ["\n".join(['"id","name","note"', *rows]).encode()]))
+    last = {r.column_name: r.value for r in delimited_values(parsed).where("record_no = 100000").collect()}
+    assert last == {"id": "99999", "name": "name 99999", "note": 'some, "quoted" ' + "x" * 39}
+
+
 def test_empty_file_and_no_files(spark):
     assert delimited_values(parse_files(spark, files_frame(spark, [b""]))).count() == 0
     none = parse_files(spark, files_frame(spark, []))

@@ -209,3 +209,19 @@ def test_profile_from_yaml(spark):
     tables["student_schedule"] = table(spark, "student_schedule", schedule)
     with pytest.raises(ValueError, match="student_schedule lacks the column section_code"):
         Roster(spark, sources, profiles=r.profiles).classes
+    tables["student_schedule"] = tables["student_schedule"].withColumn("section_code", F.lit("S9"))
+    with pytest.raises(ValueError, match="student_schedule lacks the column pupil"):
+        Roster(spark, sources, profiles={"standard": read_profile(OTHER_COLUMNS.replace("student_id_col: Student Number", "student_id_col: Pupil"))
+                                         }).subject_enrollments
+
+
+def test_school_and_grade_columns_of_a_profile(spark):
+    """A made-up schedule that keeps school and grade under other names than usual."""
+    own = OTHER_COLUMNS.replace('Start Date: {value: "2025-09-02"}', "Grade: Level\n      School ID: {column: Campus}").replace("Section Code", "Master Timetable ID")
+    schedule = [dict(school_year="2025/2026", school_number="old", student_number="N2", grade="K", master_timetable_id="S1")]
+    tables = {role: table(spark, role, []) for role in ROLE_COLUMNS}
+    tables["student_schedule"] = table(spark, "student_schedule", schedule).withColumn("campus", F.lit("7")).withColumn("level", F.lit("4"))
+    districts = spark.createDataFrame([("D1", "standard", "tables")], "district_code string, profile string, delivery string")
+    r = Roster(spark, Sources(districts=districts, tables=tables), profiles={"standard": read_profile(own)})
+    assert [(c.class_id, c.grade, c.school_id) for c in r.classes.collect()] == [("S1_2025", "04", "7")]
+    assert [(e.user_id, e.school_id) for e in r.enrollments.collect()] == [("N2", "7")]
