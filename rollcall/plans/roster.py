@@ -44,7 +44,7 @@ from rollcall.profiles import (
     student_column,
     student_key_column,
 )
-from rollcall.session import new_work_dir
+from rollcall.session import written
 from rollcall.sources.landing import Sources, read_landing
 
 DEFAULT_PROFILE = "standard"
@@ -137,9 +137,7 @@ class Roster:
         For tables that several parts of one plan consume: they are computed a
         single time, their lineage is cut, and the optimizer sees their size.
         """
-        path = new_work_dir(self.spark, purpose)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return written(df, purpose)
 
     def lines(self, role: str) -> DataFrame:
         """Distinct lines of a role table: re-delivered copies counted once."""

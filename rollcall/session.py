@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the conversion relies on: adaptive execution (runtime join choice,
 # partition coalescing, skew splitting), UTC timestamps and streaming state on disk.
@@ -49,3 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run's files."""
     return f"{checkpoint_root(spark).rstrip('/')}/rollcall-{purpose}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder under the checkpoint root and read it back.
+
+    Its lineage is cut, lost executors don't matter, and the optimizer sees its size.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
