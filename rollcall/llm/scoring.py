@@ -38,7 +38,10 @@ CLASS = 32  # words of neighbouring frequency form a class: first the class is p
 CLASSES = GAP // CLASS
 AROUND = np.array([i for i in range(2 * SIDE + 1) if i != SIDE])  # from SIDE words before a place
 TASK_WORDS = 1 << 19  # words that a copy learns from at least, if the corpus has them
-BATCH, RATE = 1024, 0.01
+BATCH = 8192
+RATE = 0.1  # the most that a step changes a parameter
+ROWS = 1024  # rows computed at once
+BOUNDS = np.float32(-25), np.float32(80)  # of scores before exp: larger ones would exceed its range, smaller chances are slow to compute with
 SCORED = 8192  # words scored together
 SLICE = 1024  # parameters averaged together
 
@@ -74,11 +77,11 @@ class Network:
     ``scale`` multiplies both the classes and the words in each.
     """
 
-    def __init__(self, words: list[str], parameters: np.ndarray, scale: int = 1):
+    def __init__(self, words: list[str], parameters: np.ndarray, scale: int = 1, numbers: Numbers | None = None):
         self.words, self.parameters, self.scale = words, parameters, scale
         self.gap, self.classes, self.class_size = GAP * scale**2, CLASSES * scale, CLASS * scale
         self.offsets = np.arange(2 * SIDE) * (self.gap + 1)
-        self.numbers = Numbers(words, scale)
+        self.numbers = numbers or Numbers(words, scale)
         shapes = self.shapes(scale)
         cuts = np.cumsum([0, *map(np.prod, shapes)])
         self.reads, self.tops, self.top_bias, self.says, self.bias = (
@@ -114,38 +117,36 @@ class Network:
     def _hidden(self, contexts: np.ndarray) -> np.ndarray:
         return np.tanh(sum(self.reads.take(column, axis=0) for column in contexts.T))
 
-    def _choices(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Which rows choose, by which weights and bias, and what: all a class, then each class its words."""
+    def _choices(self, targets: np.ndarray) -> Iterator[tuple]:
+        """Which of the sorted ``targets`` choose, by which weights and bias, and what: all a class, then each class its words.
+
+        At most ``ROWS`` come at once, since large new arrays take longer to get than to fill.
+        """
         classes, words = np.divmod(targets, self.class_size)
-        order = np.argsort(classes, kind="stable")
-        yield order, self.tops, self.top_bias, classes[order]
-        ends = np.searchsorted(classes[order], np.arange(self.classes + 1))
-        for one in np.flatnonzero(np.diff(ends)):
-            rows = order[ends[one]:ends[one + 1]]
-            yield rows, self.says[one], self.bias[one], words[rows]
+        ends = np.searchsorted(classes, np.arange(self.classes + 1))
+        groups = [(0, len(targets), self.tops, self.top_bias, classes)]
+        groups += [(ends[one], ends[one + 1], self.says[one], self.bias[one], words) for one in np.flatnonzero(np.diff(ends))]
+        for start, end, weights, bias, chosen in groups:
+            for at in range(start, end, ROWS):
+                rows = slice(at, min(at + ROWS, end))
+                yield rows, weights, bias, chosen[rows]
 
-    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Log-probability of each target in its context; hidden values lie within 1, so scores need no shift before exp."""
-        hidden, found = self._hidden(contexts), np.zeros(len(targets))
-        for rows, weights, bias, chosen in self._choices(targets):
-            scores = hidden[rows] @ weights + bias
-            found[rows] += scores[np.arange(len(rows)), chosen] - np.log(np.exp(scores) @ np.ones(scores.shape[1], np.float32))
-        return found
+    def _order(self, numbers: np.ndarray) -> np.ndarray:
+        return np.argsort(numbers.astype(np.min_scalar_type(self.gap)), kind="stable")  # small types sort in linear time
 
-    def learn(self, contexts: np.ndarray, targets: np.ndarray) -> None:
-        """One gradient step."""
-        hidden = self._hidden(contexts)
-        back = np.zeros_like(hidden)
-        for rows, weights, bias, chosen in self._choices(targets):
-            scores = hidden[rows] @ weights + bias
-            error = np.exp(scores)
-            error /= error @ np.ones((scores.shape[1], 1), np.float32)
-            error[np.arange(len(rows)), chosen] -= 1
-            back[rows] += error @ weights.T
-            weights -= RATE * hidden[rows].T @ error
-            bias -= RATE * error.sum(axis=0)
-        step = np.repeat(-RATE * back * (1 - hidden**2), 2 * SIDE, axis=0)
-        np.add.at(self.reads.reshape(-1), (contexts.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel(), step.ravel())
+    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Log-probability of each target in its context."""
+        order = self._order(targets)
+        hidden, found = self._hidden(contexts[order]), np.zeros(len(targets))
+        for rows, weights, bias, chosen in self._choices(targets[order]):
+            scores = hidden[rows] @ weights
+            scores += bias
+            np.clip(scores, *BOUNDS, out=scores)
+            found[rows] += scores[np.arange(len(chosen)), chosen]
+            found[rows] -= np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], np.float32))
+        out = np.empty_like(found)
+        out[order] = found
+        return out
 
     def score(self, texts: Iterable[np.ndarray]) -> Iterator[tuple[int, float]]:
         """For each text, given as word numbers, how many they are and the sum of their log-probabilities."""
@@ -173,6 +174,46 @@ class Network:
         yield from zip(sizes.tolist(), sums.tolist())
 
 
+class Learner:
+    """Takes gradient steps on ``net`` in arrays that are made once.
+
+    A parameter moves the less the more it was moved before.  So no step exceeds ``RATE``,
+    whatever the texts are, and rare words learn as fast as frequent ones.
+    """
+
+    def __init__(self, net: Network):
+        self.net = net
+        self.slopes = Network(net.words, np.zeros_like(net.parameters), net.scale, net.numbers)
+        self.moved, self.step = np.ones_like(net.parameters), np.empty_like(net.parameters)
+
+    def learn(self, contexts: np.ndarray, targets: np.ndarray) -> None:
+        """One step on at most ``BATCH`` targets."""
+        net, slopes, step = self.net, self.slopes, self.step
+        order = net._order(targets)
+        contexts, targets = contexts[order], targets[order]
+        hidden = net._hidden(contexts)
+        back = np.zeros_like(hidden)
+        slopes.parameters.fill(0)
+        for (rows, weights, bias, chosen), (_, to_weights, to_bias, _) in zip(net._choices(targets), slopes._choices(targets)):
+            error = hidden[rows] @ weights
+            error += bias
+            np.exp(np.clip(error, *BOUNDS, out=error), out=error)
+            error /= (error @ np.ones(error.shape[1], np.float32))[:, None]
+            error[np.arange(len(chosen)), chosen] -= 1
+            back[rows] += error @ weights.T
+            to_weights += hidden[rows].T @ error
+            to_bias += np.ones(len(chosen), np.float32) @ error
+        back *= 1 - hidden**2
+        for place, column in enumerate(contexts.T):
+            order = net._order(column - net.offsets[place])
+            starts = np.flatnonzero(np.diff(column[order], prepend=-1))
+            slopes.reads[column[order][starts]] = np.add.reduceat(back[order], starts)
+        self.moved += np.multiply(slopes.parameters, slopes.parameters, out=step)
+        np.divide(slopes.parameters, np.sqrt(self.moved, out=step), out=step)
+        step *= RATE
+        net.parameters -= step
+
+
 def _numbered(work: DataFrame, net: Network) -> DataFrame:
     """``work`` with ``numbers``, the word numbers as 32-bit integers, and ``rare``, the words that share one, in place of its last column, a text."""
     words, scale = net.words, net.scale
@@ -201,13 +242,14 @@ def _train(words: list[str], parameters: np.ndarray, scale: int, turn: int, roun
     """Learn every word whose place in its text, divided by ``rounds``, leaves ``turn``."""
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, contexts, targets, seen, waiting = Network(words, parameters.copy(), scale), [], [], 0, 0
+        learner = Learner(net)
 
         def learn() -> int:
             """Take steps on all whole batches, or on the remainder if there is none; returns how many targets wait."""
             c, t = np.concatenate(contexts), np.concatenate(targets)
             done = len(t) // BATCH * BATCH or len(t)
             for start in range(0, done, BATCH):
-                net.learn(c[start:start + BATCH], t[start:start + BATCH])
+                learner.learn(c[start:start + BATCH], t[start:start + BATCH])
             contexts[:], targets[:] = [c[done:]], [t[done:]]
             return len(t) - done
 
@@ -234,7 +276,8 @@ def _average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in whole_groups(batches):
         for number in np.unique(group["slice"].to_numpy()):
             copies = group.filter(pc.equal(group["slice"], number))
-            mean = np.average(copies["parameters"].to_pylist(), axis=0, weights=copies["weight"].to_numpy())
+            stacked = copies["parameters"].combine_chunks().flatten().to_numpy().reshape(copies.num_rows, -1)
+            mean = np.average(stacked, axis=0, weights=copies["weight"].to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([mean.tolist()], pa.list_(pa.float32()))], ["slice", "parameters"])
 
 
@@ -251,7 +294,7 @@ def _untrained(texts: DataFrame) -> Network:
     net = Network.new([(r["word"], r["n"]) for r in top], total, scale)
     net.total, net.counts = total, counts
     known = texts.sparkSession.createDataFrame([(w,) for w in net.words], "word string")
-    net.shared = stored(counts.join(F.broadcast(known), "word", "left_anti").groupBy(_shared_number(scale)).agg(F.sum("n").alias("all")), "shared-numbers")
+    net.shared = stored(counts.join(known, "word", "left_anti").groupBy(_shared_number(scale)).agg(F.sum("n").alias("all")), "shared-numbers")
     return net
 
 
@@ -265,9 +308,9 @@ def _trained(net: Network, numbers: DataFrame, rounds: int) -> Network:
     for turn in range(rounds):
         copies = numbers.mapInArrow(_train(net.words, net.parameters, net.scale, turn, rounds), "slice long, weight long, parameters array<float>")
         mean = copies.repartition("slice").sortWithinPartitions("slice").mapInArrow(_average, "slice long, parameters array<float>")
-        slices = [r["parameters"] for r in mean.orderBy("slice").collect()]
-        if slices:
-            after = Network(net.words, np.concatenate(slices).astype(np.float32), net.scale)
+        averaged = mean.orderBy("slice").toArrow()["parameters"].combine_chunks().flatten().to_numpy()
+        if len(averaged):
+            after = Network(net.words, averaged.copy(), net.scale)
             after.total, after.counts, after.shared = net.total, net.counts, net.shared
             net = after
     return net
@@ -283,7 +326,7 @@ def train_network(docs: DataFrame, rounds: int = 2) -> Network:
 def _rare_shares(numbered: DataFrame, net: Network) -> DataFrame:
     """``place``, ``shares``: sum of the log-shares that the ``rare`` words of a text have of their numbers."""
     words = numbered.select("place", F.explode("rare").alias("word")).groupBy("place", "word").agg(F.count("*").alias("times"))
-    known = words.join(net.counts, "word", "left").withColumn("number", _shared_number(net.scale)).join(F.broadcast(net.shared), "number", "left")
+    known = words.join(net.counts, "word", "left").withColumn("number", _shared_number(net.scale)).join(net.shared, "number", "left")
     share = F.log(F.coalesce("n", F.lit(UNSEEN))) - F.log(F.coalesce("all", F.lit(0)) + UNSEEN)
     return known.groupBy("place").agg(F.sum(F.col("times") * share).alias("shares"))
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rollcall.llm.scoring import GAP, Network, _train, train_network, with_pseudo_likelihood
+from rollcall.llm.scoring import GAP, Learner, Network, _train, train_network, with_pseudo_likelihood
 
 CHAIN = ["the", "small", "bird", "sings", "in", "a", "green", "tree", "."]
 
@@ -55,7 +55,7 @@ def test_numbers_grow_with_the_corpus(spark):
 
 def test_every_word_is_a_target_once(monkeypatch):
     learned = []
-    monkeypatch.setattr(Network, "learn", lambda self, contexts, targets: learned.extend(targets.tolist()))
+    monkeypatch.setattr(Learner, "learn", lambda self, contexts, targets: learned.extend(targets.tolist()))
     net = Network.new([(f"w{i}", 1) for i in range(400)], 400)
     texts = [np.arange(a, b, dtype=np.uint32) for a, b in [(0, 1), (1, 8), (8, 8), (8, 400)]]
     batch = pa.RecordBatch.from_arrays([pa.array([t.tobytes() for t in texts], pa.binary())], ["numbers"])
@@ -64,6 +64,34 @@ def test_every_word_is_a_target_once(monkeypatch):
     assert sorted(learned) == list(range(400))
 
 
+def test_a_long_repetitive_text_does_no_harm(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(CHAIN, k=200)) for _ in range(50)] + ["- " * 200_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    net = train_network(docs)
+    assert np.isfinite(net.parameters).all()
+    scores = [r["score"] for r in with_pseudo_likelihood(docs, net).collect()]
+    assert all(-20 < s <= 0 for s in scores)
+
+
+def test_steps_lower_the_loss_as_its_slope_says():
+    """Slopes against differences of the loss for small changes of single parameters."""
+    rng = np.random.default_rng(5)
+    net = Network.new([(f"w{i}", 1) for i in range(400)], 400)
+    tokens = rng.integers(0, GAP, 300)
+    contexts = net.contexts(tokens, np.arange(300))
+    learner, before = Learner(net), net.parameters.copy()
+    learner.learn(contexts, tokens)
+    slopes = learner.slopes.parameters.copy()
+    for at in [*rng.choice(np.flatnonzero(np.abs(slopes) > 0.05), 30)]:
+        losses = []
+        for change in (0.01, -0.01):
+            net.parameters[:] = before
+            net.parameters[at] += change
+            losses.append(-net.log_probabilities(contexts, tokens).sum())
+        assert (losses[0] - losses[1]) / 0.02 == pytest.approx(slopes[at], rel=0.05, abs=0.02)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert with_pseudo_likelihood(docs, train_network(docs)).count() == 0
