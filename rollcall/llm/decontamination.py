@@ -12,13 +12,14 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.common import named, packed, stored, unpacked
 
-# Benchmark text that one pass searches for; larger benchmarks take more passes.
-PASS_BYTES = 16 << 20
+# Benchmark text that one pass searches for, about; larger benchmarks take more passes.
+# The tables take some 170 times as much memory.
+PASS_BYTES = 2 << 20
 
 _KEPT = set(b"0123456789abcdefghijklmnopqrstuvwxyz") | set(range(0x80, 0x100))
 # Lower-cases A-Z; all that is no digit, ASCII letter or part of a non-ASCII character separates words.
@@ -32,7 +33,7 @@ def words_of(text: str | None) -> list[bytes]:
 class PatternSet:
     """Wu-Manber tables for patterns of one length."""
 
-    def __init__(self, length: int, patterns: dict[tuple[bytes, ...], set[str]]):
+    def __init__(self, length: int, patterns: dict[tuple[bytes, ...], set[str | None]]):
         self.length, self.block = length, min(2, length)
         self.jump: dict[tuple[bytes, ...], int] = {}
         self.ending: dict[tuple[bytes, ...], dict[tuple[bytes, ...], list]] = defaultdict(lambda: defaultdict(list))
@@ -58,7 +59,7 @@ class PatternSet:
             end += step
 
 
-def pattern_sets(items: Iterable[tuple[str, str | None]], window: int) -> list[PatternSet]:
+def pattern_sets(items: Iterable[tuple[str | None, str | None]], window: int) -> list[PatternSet]:
     by_length: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
     for item, text in items:
         words = words_of(text)
@@ -95,7 +96,7 @@ def _search(items: list[tuple[str, str | None]], window: int):
                     for start, owners in patterns.search(words):
                         spans.append((start, start + patterns.length))
                         found |= owners
-                hits.append({"n_words": len(words), "spans": _merged(spans), "items": sorted(found)})
+                hits.append({"n_words": len(words), "spans": _merged(spans), "items": sorted(found - {None})})
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(hits, _HITS)], batch.schema.names)
 
     return scan
@@ -105,16 +106,17 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     """Rows of ``docs`` with ``hits``: ``n_words``, ``spans`` of hit words (apart, in order) and the ``items`` found.
 
     Null texts have no words and items without words no patterns.  Equal item ids
-    count as one item.  The benchmark, a hand-made collection, is sent to every
-    task in slices of bounded size, one pass over the documents for each.
+    count as one item.  Passages of items without an id are hits, too, but only ids are
+    listed.  The benchmark, a hand-made collection, is sent to every task in slices of
+    bounded size, one pass over the documents for each.
     """
-    slices = F.floor(F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.orderBy("item_id").rowsBetween(Window.unboundedPreceding, 0)) / PASS_BYTES)
-    items = stored(benchmark.select(F.col("item_id").cast("string").alias("item"), "text", slices.alias("slice")).where("item is not null"), "benchmark")
-    passes = [r["slice"] for r in items.select("slice").distinct().orderBy("slice").toLocalIterator()] or [0]
+    size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    passes = range(-(-size // PASS_BYTES) or 1)
+    items = stored(benchmark.select(F.col("item_id").cast("string").alias("item"), "text", F.pmod(F.xxhash64("text"), F.lit(len(passes))).alias("slice")), "benchmark")
     empty = F.lit(None).cast("struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>>")
     found = packed(docs, text=F.col("text"), hits=empty)
-    for number, part in enumerate(passes):
-        found = stored(found, "benchmark-hits") if number else found
+    for part in passes:
+        found = stored(found, "benchmark-hits") if part else found
         some = [(r["item"], r["text"]) for r in items.where(F.col("slice") == part).select("item", "text").collect()]
         found = found.mapInArrow(_search(some, window), found.schema)
     return unpacked(found, docs.columns, "hits")

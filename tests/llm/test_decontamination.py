@@ -24,7 +24,7 @@ def expected_hits(text, items, window=10):
             for at in range(len(doc) - size + 1):
                 if doc[at:at + size] == w[start:start + size]:
                     hit |= set(range(at, at + size))
-                    found.add(str(item))
+                    found |= {str(item)} - {"None"}
     return len(doc), len(hit), sorted(found)
 
 
@@ -39,10 +39,9 @@ def test_hits_equal_a_plain_search(spark, monkeypatch, pass_bytes):
     docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, hits string")
     out = benchmark_hits(docs, spark.createDataFrame(items, "item_id long, text string"))
     assert out.columns == ["doc_id", "text", "hits"]
-    known = [x for x in items if x[0] is not None]
     for r in out.collect():
         h = r["hits"]
-        assert (h["n_words"], sum(s["end"] - s["start"] for s in h["spans"]), h["items"]) == expected_hits(r["text"], known)
+        assert (h["n_words"], sum(s["end"] - s["start"] for s in h["spans"]), h["items"]) == expected_hits(r["text"], items)
 
 
 def test_clean_documents_stay(spark):
