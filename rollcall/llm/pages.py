@@ -2,27 +2,32 @@
 
 Markup settles most of a page: menus, footers, adverts and the like go, the
 article stays.  Text that markup leaves open, on pages that mark no article, is
-settled by the host's suffix array: the host's pages are read as word streams,
-their suffixes are ordered as far as ``RUN`` words, and runs that distinct pages
-share are the host's boilerplate.  What is unique to its page stays.
+settled by the host's suffix array: the host's blocks are read as word streams,
+their suffixes are ordered as far as ``RUN`` words, and a run is shared if it recurs
+on pages that are otherwise unlike.  Blocks that consist of shared runs are the host's
+boilerplate; all others stay whole, so common phrases and copies of an article do no harm.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall.llm.common import named, stored, unpacked
 
-# Words that distinct pages must share in a row to count as boilerplate.
-RUN = 6
+# Words in a row that pages must share.
+RUN = 8
+# Pages are alike if any of so many samples of what they hold is equal: unlikely for pages that share little, nearly sure for near copies.
+SAMPLES = 6
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
@@ -131,28 +136,48 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(blocks, pa.list_(pa.string()))], ["row", "host", "text", "blocks"])
 
 
-def _keep_unique(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks without the words that shared runs cover."""
+def samples(block: str) -> np.ndarray:
+    """``SAMPLES`` numbers, each of which two texts share as often as they share runs of three words."""
+    words = block.split(" ")
+    runs = np.array([zlib.crc32(" ".join(words[i:i + 3]).encode("utf-8", "replace")) for i in range(max(1, len(words) - 2))], np.uint64)
+    mixed = (runs + np.uint64(1)) * (np.arange(1, SAMPLES + 1, dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1))
+    return ((mixed ^ (mixed >> np.uint64(29))) >> np.uint64(1)).min(axis=1).astype(np.int64)
+
+
+def _suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first ``RUN`` words of every suffix of every block, with samples of the page's other blocks, or of the block if it is alone."""
+    names = ["place", "host", "block", "at", "run", "others"]
+    for batch in batches:
+        for place, host, blocks in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            found = np.array([samples(b) for b in blocks], np.int64).reshape(-1, SAMPLES)
+            two = np.partition(found, 1, axis=0)[:2] if len(found) > 1 else None
+            for number, block in enumerate(blocks):
+                words = block.split(" ")
+                count = len(words) - RUN + 1
+                if count > 0:
+                    others = found[number] if two is None else np.where(found[number] == two[0], two[1], two[0])
+                    runs = [" ".join(words[i:i + RUN]) for i in range(count)]
+                    yield pa.RecordBatch.from_arrays([pa.array([place] * count), pa.array([host] * count), pa.array([number] * count), pa.array(range(count)),
+                                                      pa.array(runs), pa.array([others.tolist()] * count)], names)
+
+
+def _without_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of which shared runs leave a word uncovered."""
     for batch in batches:
         texts = []
-        for blocks, starts in zip(batch.column("blocks").to_pylist(), batch.column("starts").to_pylist()):
-            words = [b.split(" ") for b in blocks]
-            shared = np.zeros(sum(map(len, words)) + 1, np.int64)
-            np.add.at(shared, np.array(starts or [], np.int64), 1)
-            np.add.at(shared, np.minimum(np.array(starts or [], np.int64) + RUN, len(shared) - 1), -1)
-            own, at, kept = np.cumsum(shared) == 0, 0, []
-            for block in words:
-                kept.append(" ".join(w for w, free in zip(block, own[at:at + len(block)]) if free))
-                at += len(block)
-            texts.append("\n".join(filter(None, kept)))
+        for blocks, runs in zip(batch.column("blocks").to_pylist(), batch.column("runs").to_pylist()):
+            shared = [set() for _ in blocks]
+            for run in runs or []:
+                shared[run["block"]].update(range(run["at"], run["at"] + RUN))
+            texts.append("\n".join(b for b, covered in zip(blocks, shared) if len(covered) < b.count(" ") + 1))
         yield pa.RecordBatch.from_arrays([batch.column("place"), pa.array(texts, pa.string())], ["place", "unique_text"])
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """Rows of ``pages`` (``url``, ``html``) with ``text``: one line per block of the main text, empty if there is none.
 
-    A page is its row: repeated rows are pages of their own, but rows with equal
-    open text count as one page when shared runs are looked for.  Null html is empty.
+    A page is its row: repeated rows are pages of their own, but near copies count as one
+    page when shared runs are looked for.  Null html is empty.
     """
     kept = [c for c in pages.columns if c.lower() not in ("html", "text")]
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
@@ -161,14 +186,13 @@ def page_texts(pages: DataFrame) -> DataFrame:
                            T.StructField("blocks", T.ArrayType(T.StringType()))])
     read = stored(work.mapInArrow(_read, schema).withColumn("place", F.monotonically_increasing_id()), "pages")
 
-    words = F.split(F.array_join("blocks", " "), " ")
-    open_ = read.where("text is null").select("place", "host", words.alias("words"), F.xxhash64("blocks").alias("page"))
-    starts = F.when(F.size("words") >= RUN, F.sequence(F.lit(1), F.size("words") - (RUN - 1)))
-    suffixes = open_.select("place", "host", "page", "words", F.explode(starts).alias("at")).select(
-        "place", "host", "page", (F.col("at") - 1).alias("at"), F.array_join(F.slice("words", F.col("at"), F.lit(RUN)), " ").alias("run"))
-    shared = suffixes.groupBy("host", "run").agg(F.min("page").alias("a"), F.max("page").alias("b")).where("a <> b").select("host", "run")
-    covered = suffixes.join(shared, ["host", "run"], "left_semi").groupBy("place").agg(F.collect_list("at").alias("starts"))
-    unique = read.where("text is null").select("place", "blocks").join(covered, "place", "left").mapInArrow(_keep_unique, "place long, unique_text string")
+    open_ = read.where("text is null")
+    suffixes = open_.select("place", "host", "blocks").mapInArrow(_suffixes, "place long, host string, block long, at long, run string, others array<long>")
+    samples_of = [F.get("others", F.lit(i)) for i in range(SAMPLES)]
+    unlike = [F.min(s) != F.max(s) for s in samples_of]
+    shared = suffixes.groupBy("host", "run").agg(reduce(Column.__and__, unlike).alias("unlike")).where("unlike").select("host", "run")
+    covered = suffixes.join(shared, ["host", "run"], "left_semi").groupBy("place").agg(F.collect_list(F.struct("block", "at")).alias("runs"))
+    unique = open_.select("place", "blocks").join(covered, "place", "left").mapInArrow(_without_shared, "place long, unique_text string")
     out = read.where("text is not null").select("row", "text").union(
         read.where("text is null").select("row", "place").join(unique, "place").select("row", "unique_text"))
     return unpacked(out, kept, "text")

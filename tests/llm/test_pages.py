@@ -1,5 +1,7 @@
 """Main text of small made-up pages."""
 
+import random
+
 import pytest
 
 from rollcall.llm.pages import page_texts, read_page
@@ -49,3 +51,31 @@ def test_shared_runs_of_a_host_go_where_no_article_is_marked(spark):
     assert got[10] == "we use small files to make this site work" and got[11] == got[12] == ""
     assert got[13] == got[14] == "Title & more\nOne two bold text\nNext" and len(got[15]) == 599_999
     assert page_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def prose(rng, n):
+    return " ".join("".join(rng.choices("abdehilnorstu", k=rng.randrange(2, 9))) for _ in range(n))
+
+
+def test_copies_and_common_phrases_stay_while_boilerplate_goes(spark):
+    """Made-up pages without article markup, against comparing all pairs of pages."""
+    rng = random.Random(12)
+    notices = [prose(rng, n) for n in (9, 30, 12)]
+    phrase = prose(rng, 12)
+    pages = {}
+    for i in range(30):
+        body = [prose(rng, rng.choice([10, 40, 90])) for _ in range(3)]
+        body[1] = f"{body[1]} {phrase} {prose(rng, 5)}"
+        pages[i] = rng.sample(notices, 2) + body
+    for i in range(6):  # near copies: one word of one block differs
+        pages[100 + i] = [b if n != 2 + i % 3 else b + " changed" for n, b in enumerate(pages[i])]
+        pages[200 + i] = list(pages[i])
+    rows = [(i, "http://h.example/", "".join(f"<p>{b}</p>" for b in blocks)) for i, blocks in pages.items()]
+    got = {r["page_id"]: r["text"].split("\n") for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)).collect()}
+
+    def alike(a, b):
+        return a % 100 == b % 100
+
+    for i, blocks in pages.items():
+        assert got[i] == [b for b in blocks if not any(b in other and not alike(i, j) for j, other in pages.items())]
+        assert got[i] == blocks[2:]
