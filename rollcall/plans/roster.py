@@ -301,9 +301,7 @@ class Roster:
 
         Not deduplicated: every consumer either groups or keeps the first row.
         """
-        d = self.table("student_demographic")
-        d = self.only_districts_with(d, "schedule_lines")
-        d = self.with_params(d, ("profile", "year"))
+        d = self.with_params(self.table("student_demographic"), ("profile", "year", "schedule_lines")).where("schedule_lines > 0")
         code = grade_to_ceds("grade")
         return d.select(
             "line_id", "district_code", "profile", "year", "school_number", "homeroom", "teacher_id",
@@ -384,13 +382,13 @@ class Roster:
     def class_lines(self) -> DataFrame:
         """Class-information lines with stripped keys, session key and blend ID."""
         ci = self.table("class_info")
-        ci = self.with_params(ci, ("year",))
+        ci = self.with_params(ci, ("year", "schedule_lines", "course_lines"))
         key = session_key(ci.columns)
         return ci.select(
             "line_id", "district_code", "school_number",
             strip("teacher_id").alias("teacher_id"), "teacher_name",
             strip("master_timetable_id").alias("section"), "course_code",
-            key.alias("session_key"), blend_id(key, F.col("year")).alias("blend_id"), "year",
+            key.alias("session_key"), blend_id(key, F.col("year")).alias("blend_id"), "year", "schedule_lines", "course_lines",
         )
 
     @cached_property
@@ -405,9 +403,7 @@ class Roster:
     @cached_property
     def blend_candidates(self) -> DataFrame:
         """Class-information lines of districts that have class information, schedule and course lines."""
-        cla = self.class_line_attrs
-        cla = self.only_districts_with(cla, "schedule_lines")
-        cla = self.only_districts_with(cla, "course_lines")
+        cla = self.class_line_attrs.where("schedule_lines > 0 AND course_lines > 0")
         return cla.withColumn("grade_code", F.when(F.col("section_grade").isNotNull(), grade_to_ceds("section_grade")))
 
     @cached_property
