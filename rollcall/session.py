@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Intermediate folders made since the innermost ``intermediate_tables`` block began; null outside any.
+_INTERMEDIATE: ContextVar[list[str] | None] = ContextVar("intermediate", default=None)
+
 
 def build_session(master: str | None = None, app_name: str = "rollcall", conf: dict | None = None) -> SparkSession:
     b = SparkSession.builder.appName(app_name)
@@ -51,11 +57,38 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/rollcall-{purpose}-{uuid.uuid4().hex}"
 
 
+def intermediate_dir(spark: SparkSession, purpose: str) -> str:
+    """A new folder for tables that only the running work reads; ``intermediate_tables`` removes it."""
+    path = new_work_dir(spark, purpose)
+    made = _INTERMEDIATE.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that the block made when it ends, also by an error.
+
+    Results must be written or collected inside the block: a DataFrame that still reads
+    such a table fails afterwards.  Folders named by the caller stay.
+    """
+    made: list[str] = []
+    before = _INTERMEDIATE.set(made)
+    try:
+        yield
+    finally:
+        _INTERMEDIATE.reset(before)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet to a fresh folder under the checkpoint root and read it back.
 
     Its lineage is cut, lost executors don't matter, and the optimizer sees its size.
     """
-    path = new_work_dir(df.sparkSession, purpose)
+    path = intermediate_dir(df.sparkSession, purpose)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall.functions.text import strip
-from rollcall.session import new_work_dir
+from rollcall.session import intermediate_dir
 
 # Field values read as null (the default null tokens of the extracts' producers).
 NULL_TOKENS = (
@@ -128,7 +128,7 @@ def _csv_schema(width: int) -> T.StructType:
 
 def parse_files(spark: SparkSession, files: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> ParsedFiles:
     """Parse every file of ``files`` (the extract_files table or a filtered part of it); ``null_tokens`` are read as null."""
-    stage = new_work_dir(spark, "extracts")
+    stage = intermediate_dir(spark, "extracts")
     # Written once, so that no later step decodes or searches the texts again.
     delimiter = F.col("delimiter")
     texts = detect_dialects(files).withColumn("text", _even(F.col("text"), delimiter))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from rollcall.plans import conversion, tables
 from rollcall.plans.roster import Roster
+from rollcall.session import intermediate_tables, written
 from rollcall.sources.sink import read_back_records, write_entity
 
 
@@ -109,3 +110,29 @@ def test_all_districts_restart_gives_the_same_files(spark, tmp_out):
         conversion.roster_conversion(spark, root, code, alone, as_of="2026-01-15")
         for entity in sorted(os.listdir(alone)):
             assert part_text(os.path.join(alone, entity)) == part_text(os.path.join(whole, code, entity)), entity
+
+
+def test_conversion_removes_its_intermediate_tables(spark, tmp_out):
+    def folders():
+        return set(glob.glob(os.path.join(spark.conf.get("spark.checkpoint.dir"), "*")))
+
+    before = folders()
+    conversion.roster_conversion(spark, data_dir("sf0.001"), "D0000", tmp_out).collect()
+    conversion.roster_conversion_from_files(spark, data_dir("sf0.001"), "D0091", tmp_out).collect()
+    assert folders() == before
+    lasting = conversion.roster_conversion(spark, data_dir("sf0.001"), "D0000").collect()
+    (output,) = folders() - before
+    assert len(lasting) == len(glob.glob(os.path.join(output, "*.csv"))) == 5
+
+
+def test_intermediate_tables_go_after_an_error_and_outer_ones_stay(spark):
+    with intermediate_tables(spark):
+        outer = written(spark.range(3), "outer")
+        with pytest.raises(ValueError, match="stop"):
+            with intermediate_tables(spark):
+                inner = written(spark.range(2), "inner").inputFiles()[0]
+                raise ValueError("stop")
+        assert not os.path.exists(inner.removeprefix("file://"))
+        assert outer.count() == 3
+    lasting = written(spark.range(4), "lasting")
+    assert lasting.count() == 4
