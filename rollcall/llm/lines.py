@@ -74,7 +74,8 @@ def without_repeated_lines(docs: DataFrame, run: int = 2, words: int = 50) -> Da
     """Rows of ``docs`` with ``text`` without later copies of runs of ``run`` or more lines; adds ``n_lines`` and ``n_removed``.
 
     A single line of at least ``words`` words is a repeated passage, too.
-    The first copy, by ``doc_id`` and place in the text, stays.  Blank lines are
+    The first copy, by ``doc_id`` and place in the text, stays whole, also where a later
+    one overlaps it.  Blank lines are
     kept and do not interrupt a run.  Rows with equal ``doc_id`` and text are one
     document and are treated alike.  Null texts stay null, with no lines.
     """
@@ -88,6 +89,9 @@ def without_repeated_lines(docs: DataFrame, run: int = 2, words: int = 50) -> Da
         ranked = ranked.union(repeated.where("passage").select("text", "at", "rank", F.lit(1)))
     first = ranked.groupBy("size", "rank").agg(F.min(F.struct("text", "at")).alias("first"))
     later = ranked.join(first, ["size", "rank"]).where(F.struct("text", "at") != F.col("first"))
+    # Of a copy that overlaps the first one, only the lines behind that go.
+    overlap = F.when(F.col("text") == F.col("first.text"), F.greatest(F.col("first.at") + F.col("size") - F.col("at"), F.lit(0))).otherwise(0)
+    later = later.select("text", (F.col("at") + overlap).alias("at"), (F.col("size") - overlap).alias("size"))
     gone = later.groupBy(F.col("text").alias("key")).agg(F.collect_list(F.struct("at", "size")).alias("runs"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,17 +8,17 @@ from rollcall.llm.lines import without_repeated_lines
 
 
 def expected(docs, run):
-    """docs: (id, text) in order; lines of later copies of ``run`` lines go."""
-    seen, out = set(), {}
+    """docs: (id, text) in order; lines of later copies of ``run`` lines go, but for those that the first copy shares."""
+    seen, out = {}, {}
     for doc, text in docs:
         lines = text.split("\n")
         full = [i for i, line in enumerate(lines) if line.strip()]
         gone = set()
         for start in range(len(full) - run + 1):
             window = tuple(lines[i] for i in full[start:start + run])
-            if window in seen:
-                gone |= set(full[start:start + run])
-            seen.add(window)
+            first_doc, first = seen.setdefault(window, (doc, start))
+            if (first_doc, first) != (doc, start):
+                gone |= set(full[max(start, first + run) if first_doc == doc else start:start + run])
         out[doc] = ("\n".join(line for i, line in enumerate(lines) if i not in gone), len(full), len(gone))
     return out
 
@@ -34,6 +34,12 @@ def test_later_copies_go(spark, run):
     assert {r[0]: tuple(r[1:]) for r in out.select("doc_id", "text", "n_lines", "n_removed").collect()} == expected(docs, run)
 
 
+def test_first_copy_stays_where_copies_overlap(spark):
+    texts = ["a\na\na\na", "b\nc\nb\nc\nb\nc", "a\na"]
+    out = without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [tuple(r) for r in out.orderBy("doc_id").collect()] == [(0, "a\na", 4, 2), (1, "b\nc", 6, 4), (2, "", 2, 2)]
+
+
 def test_nulls_repeated_rows_and_empty_table(spark):
     rows = [(1, "a\nb"), (1, "a\nb"), (None, None), (2, "a\nb"), (3, "")]
     schema = "doc_id long, text string"
