@@ -10,6 +10,7 @@ from rollcall.llm.language import in_known_languages
 from rollcall.llm.mixing import mix_sources
 from rollcall.llm.sharding import shard_documents
 from rollcall.llm.simhash import without_near_duplicates
+from rollcall.session import intermediate_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -50,5 +51,6 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to ``root``/documents.parquet; every stage's result is written before the next reads it."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
+        with intermediate_tables(spark):
+            docs = stored(stage(spark, docs, root), name.replace(" ", "-"), lasting=True)
     return docs

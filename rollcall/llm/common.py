@@ -9,19 +9,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.session import new_work_dir
+from rollcall.session import intermediate_dir, new_work_dir
 
 # A word for size counts: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
     This cuts the lineage, survives lost executors, and gives the optimizer the
-    table's real size, so that it broadcasts only what is small.
+    table's real size, so that it broadcasts only what is small.  The folder goes with
+    the others of an ``intermediate_tables`` block unless it is ``lasting``.
     """
-    path = new_work_dir(df.sparkSession, purpose)
+    path = (new_work_dir if lasting else intermediate_dir)(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
