@@ -3,11 +3,12 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rollcall.llm import topk
-from rollcall.llm.topk import top_matches
+from rollcall.llm.topk import Bounds, top_matches
 
 
 def expected(rows, k, every):
@@ -38,3 +39,20 @@ def test_few_or_no_rows(spark):
     assert [tuple(r) for r in top_matches(df, F.col("vec_id") == 0, 5).collect()] == [(0, 1, 1, 131072)]
     assert top_matches(df.limit(0), F.col("vec_id") == 0, 5).count() == 0
     assert top_matches(df.limit(1), F.col("vec_id") >= 0, 5).count() == 0
+
+
+def test_most_pairs_of_clustered_vectors_are_ruled_out():
+    rng = np.random.default_rng(4)
+    centres = rng.normal(0, 100, (20, 64))
+    vectors = (centres[rng.integers(0, 20, 4000)] + rng.normal(0, 10, (4000, 64))).astype(np.int64)
+    queries = vectors[::20]
+    scores = queries @ vectors.T
+    least = np.sort(scores, axis=1)[:, -6].astype(float)
+    bounds, scored = Bounds(queries), 0
+    statistics = bounds.statistics(vectors)
+    assert sorted(np.concatenate(bounds.groups)) == list(range(len(queries)))
+    for group in bounds.groups:
+        places = bounds.possible(group, least, statistics)
+        assert set(np.nonzero((scores[group] >= least[group, None]).any(axis=0))[0]) <= set(places)
+        scored += len(group) * len(places)
+    assert scored < 0.2 * scores.size
