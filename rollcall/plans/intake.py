@@ -1,15 +1,18 @@
 """Section sizes kept current while schedule lines arrive.
 
-Lines come late, and deliveries repeat earlier ones, however far apart.  Spark's
-streaming state remembers which lines, students and times each section has had,
-so every micro-batch costs work for its own lines only.  Each batch writes the new
-sizes of the sections it changed into a folder of its own number; a batch that
-runs again after a stop replaces that folder.  Sizes only grow, so the current
-ones are the largest written.
+Lines come late, and deliveries repeat earlier ones, however far apart.  Each
+micro-batch writes the lines that are new to a folder of its own number, and then the
+sizes of the sections that they change, counted from all lines of those sections.  A batch
+that runs again after a stop replaces its folders and looks at earlier batches only.
+So what has arrived is kept as files, not in the memory of a stream.  Sizes only grow,
+so the current ones are the largest written.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,41 +20,40 @@ from rollcall.functions.text import strip
 from rollcall.session import new_work_dir
 
 SECTION = ["district_code", "master_timetable_id"]
-
-
-def _seen_once(lines: DataFrame) -> DataFrame:
-    """One row for each line, student and time that a section has, however often they arrive."""
-    def part(kind: str, value: str):
-        return F.struct(F.lit(kind).alias("kind"), F.col(value).cast("string").alias("value"),
-                        F.when(F.lit(kind == "time"), F.col("extracted_at")).alias("time"))
-
-    parts = F.explode(F.array(part("line", "line_id"), part("student", "student_id"), part("time", "extracted_at")))
-    seen = lines.select(*SECTION, parts.alias("part")).select(*SECTION, "part.*")
-    return seen.where("value IS NOT NULL OR kind = 'line'").dropDuplicates([*SECTION, "kind", "value"])
+LINE = [*SECTION, "line_id", "student_id", "extracted_at"]
 
 
 def follow_schedule(spark: SparkSession, schedule: str, target: str, files_per_batch: int = 1000) -> None:
     """Take in all schedule lines that have arrived under ``schedule`` since the last call with this ``target``.
 
-    ``target`` receives ``sizes``, ``quarantine`` (lines with a null or blank
-    section, each once) and ``progress``, from which the next call goes on.
+    ``target`` receives ``lines`` (what sizes are counted from, each line once per batch), ``sizes``,
+    ``quarantine`` (lines with a null or blank section, each once) and ``progress``, from which the next call goes on.
     """
     def arriving() -> DataFrame:
         lines = spark.readStream.schema(spark.read.parquet(schedule).schema).option("maxFilesPerTrigger", files_per_batch).parquet(schedule)
         return lines.withColumn("_section", F.coalesce(strip("master_timetable_id"), F.lit("")))
 
-    def write_sizes(changed: DataFrame, batch: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{target}/sizes/batch={batch}")
+    lines = arriving().where("_section != ''").withColumn("master_timetable_id", F.col("_section")).select(*LINE)
+
+    def written_lines() -> DataFrame:
+        return spark.read.schema(lines.schema.add("batch", "long")).parquet(f"{target}/lines")
+
+    def take_in(arrived: DataFrame, batch: int) -> None:
+        if batch:
+            known = written_lines().where(F.col("batch") < batch).select(*[F.col(c).alias(f"_{c}") for c in LINE])
+            arrived = arrived.join(known, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LINE]), "left_anti")
+        arrived.write.mode("overwrite").parquet(f"{target}/lines/batch={batch}")
+        changed = written_lines().where(F.col("batch") <= batch)
+        if batch:
+            changed = changed.join(changed.where(F.col("batch") == batch).select(*SECTION).distinct(), SECTION, "left_semi")
+        changed.groupBy(*SECTION).agg(
+            F.count_distinct("line_id").alias("lines"), F.count_distinct("student_id").alias("students"),
+            F.max("extracted_at").alias("last_line_at")).write.mode("overwrite").parquet(f"{target}/sizes/batch={batch}")
 
-    lines = arriving().where("_section != ''").withColumn("master_timetable_id", F.col("_section"))
-    sizes = _seen_once(lines).groupBy(*SECTION).agg(
-        F.count(F.when(F.col("kind") == "line", F.col("value"))).alias("lines"),
-        F.count(F.when(F.col("kind") == "student", F.col("value"))).alias("students"),
-        F.max("time").alias("last_line_at"))
     blank = arriving().where("_section = ''").drop("_section").dropDuplicates(["district_code", "line_id"])
     running = [
-        sizes.writeStream.outputMode("update").foreachBatch(write_sizes)
-        .option("checkpointLocation", f"{target}/progress/sizes").trigger(availableNow=True).start(),
+        lines.writeStream.foreachBatch(take_in)
+        .option("checkpointLocation", f"{target}/progress/lines").trigger(availableNow=True).start(),
         blank.writeStream.outputMode("append").format("parquet").option("path", f"{target}/quarantine")
         .option("checkpointLocation", f"{target}/progress/quarantine").trigger(availableNow=True).start(),
     ]

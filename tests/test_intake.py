@@ -29,6 +29,18 @@ def test_repeated_and_late_lines_count_once(spark, tmp_out):
     assert sorted(r["line_id"] for r in spark.read.parquet(f"{target}/quarantine").collect()) == [3, 5]
 
 
+def test_lines_that_come_again_are_kept_once(spark, tmp_out):
+    # Made-up lines: the second delivery repeats the first and adds a line.
+    arrived, target = os.path.join(tmp_out, "schedule"), os.path.join(tmp_out, "intake")
+    first = [(n, "D1", f"s{n}", "A", datetime(2026, 1, 3)) for n in range(5)]
+    for rows in (first, first + [(5, "D1", None, "B", None)]):
+        spark.createDataFrame(rows, COLUMNS).coalesce(1).write.mode("append").parquet(arrived)
+        follow_schedule(spark, arrived, target)
+    kept = spark.read.parquet(f"{target}/lines")
+    assert sorted((r["batch"], r["line_id"]) for r in kept.collect()) == [(0, n) for n in range(5)] + [(1, 5)]
+    assert [tuple(r) for r in spark.read.parquet(f"{target}/sizes/batch=1").collect()] == [("D1", "B", 1, 0, None)]
+
+
 def test_stream_gives_what_one_aggregate_gives(spark):
     root = data_dir("odd")
     lines = spark.read.parquet(f"{root}/student_schedule.parquet").withColumn("section", strip("master_timetable_id")).where("section != ''")
