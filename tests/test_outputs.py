@@ -112,6 +112,22 @@ def test_all_districts_restart_gives_the_same_files(spark, tmp_out):
             assert part_text(os.path.join(alone, entity)) == part_text(os.path.join(whole, code, entity)), entity
 
 
+def test_all_districts_take_one_write_per_table(spark, tmp_out, monkeypatch):
+    written_to = []
+
+    def write(df, path, *args, **kwargs):
+        written_to.append(path)
+        write_entity(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(conversion, "write_entity", write)
+    rows = conversion.convert_all_districts(spark, data_dir("sf0.001"), tmp_out, as_of="2026-01-15")
+    assert len(written_to) == 5
+    for code, entity, n, _ in rows:
+        folder = os.path.join(tmp_out, code, f"{entity}.csv")
+        assert os.path.exists(os.path.join(folder, "_SUCCESS"))
+        assert spark.read.csv(folder, header=True, multiLine=True, escape='"').count() == n
+
+
 def test_conversion_removes_its_intermediate_tables(spark, tmp_out):
     def folders():
         return set(glob.glob(os.path.join(spark.conf.get("spark.checkpoint.dir"), "*")))
