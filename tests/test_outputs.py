@@ -65,6 +65,12 @@ def test_plans_have_no_python_and_no_cartesian_product(spark, name):
         assert bad not in plan, bad
 
 
+def test_enrollments_are_combined_after_the_shuffle(spark):
+    plan = _plan(Roster.open(spark, data_dir("sf0.001")).enrollments).split("\n")
+    (shuffle,) = [i for i, step in enumerate(plan) if "Exchange hashpartitioning(class_id" in step and "user_id" in step]
+    assert "Aggregate" not in plan[shuffle + 1]
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     root = data_dir("sf0.001")
     base = sorted(tuple(r) for r in tables.enrollments(spark, root).collect())
