@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from rollcall.plans import conversion, tables
+from rollcall.plans import conversion, reports, tables
 from rollcall.plans.roster import Roster
 from rollcall.session import intermediate_tables, written
 from rollcall.sources.sink import read_back_records, write_entity
@@ -71,6 +71,10 @@ def test_enrollments_are_combined_after_the_shuffle(spark):
     assert "Aggregate" not in plan[shuffle + 1]
 
 
+def test_left_out_lines_are_found_without_their_other_columns(spark):
+    assert "first(" not in _plan(reports.dropped_rows_report(spark, data_dir("sf0.001")))
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     root = data_dir("sf0.001")
     base = sorted(tuple(r) for r in tables.enrollments(spark, root).collect())
