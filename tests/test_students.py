@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from rollcall.functions.text import WHITE_SPACE
 from rollcall.plans import blends, headcounts, subjects, timetable
-from rollcall.plans.duplicates import plain_name, same_student_matches
+from rollcall.plans.duplicates import _pieces, plain_name, same_student_matches, similar_names
 from rollcall.plans.households import households
 from rollcall.plans.people import students as student_rows
 
@@ -84,6 +84,19 @@ def test_same_students_made_up(spark, tmp_path, most):
     assert len(got) == len(set(got)) and set(got) == expected_matches(people_of(lines), most)
 
 
+def test_similar_names_look_in_few_places(spark, capsys):
+    """Names give few rows to join, and these are shuffled, however small the table of names looks."""
+    names = spark.createDataFrame([(dt.date(2010, 3, 4), "".join(n)) for i in range(1, 7) for n in itertools.product("ab", repeat=i)], "born date, name string")
+    near = similar_names(names, 2)
+    got = {tuple(sorted(r[1:3])) for r in near.collect()}
+    every = [r.name for r in names.collect()]
+    assert got == {(a, b) for a, b in itertools.combinations(sorted(every), 2) if edits(a, b) <= 2}
+    near.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+    found_by, looks_for = _pieces(2)
+    assert names.where("length(name) = 6").select(F.size(found_by) + F.size(looks_for)).distinct().collect() == [(15,)]
+
+
 def expected_households(students, contacts):
     group = {s: {s} for s in students}
     first = {}
