@@ -1,11 +1,15 @@
 """Enrollment changes between two runs, against both runs computed apart."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import TABLES, duck
 from conftest import data_dir
 from rollcall.plans.reference import OWN_ENROLLMENTS, reference_sql
 from rollcall.plans.reviews import enrollment_diff
+from rollcall.plans.roster import Roster
+from rollcall.session import shuffle_partitions
+from rollcall.sources.landing import Sources
 
 DEFINITIONS = reference_sql()["section_grade"].rsplit("SELECT district_code, section AS", 1)[0]
 KEY = ["district_code", "class_id", "user_id", "role", "school_id"]
@@ -32,3 +36,16 @@ def test_changes_turn_the_earlier_run_into_the_later(spark, cutoff):
     old, new = {r[:2] for r in before}, {r[:2] for r in after}
     for r in changes:
         assert r["class_change"] == ("new" if r[:2] not in old else "gone" if r[:2] not in new else "kept")
+
+
+def parts(df):
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_enrollments_stay_in_small_parts(spark):
+    """A task sorts a part of the enrollments, so Spark must not merge parts that look small when compressed."""
+    rows = spark.range(1000).select(
+        F.lit("D1").alias("district_code"), F.col("id").cast("string").alias("class_id"), F.lit("1").alias("user_id"), F.lit("student").alias("role"),
+        F.lit("7").alias("school_id"), F.col("id").alias("line_id"), F.lit(0).alias("_branch"))
+    union = Roster(spark, Sources(districts=None, tables={}))._enrollment_union([rows, rows])
+    assert union.count() == 1000 and parts(union) == shuffle_partitions(spark) > 1
