@@ -16,6 +16,7 @@ from rollcall.functions.rules import enroll_status, homeroom_class_id
 from rollcall.functions.text import strip
 from rollcall.plans.roster import Roster
 from rollcall.profiles import ROLES
+from rollcall.session import shuffle_partitions
 from rollcall.sources.landing import Sources, read_landing
 
 
@@ -134,8 +135,8 @@ def late_lines_report(spark: SparkSession, root: str, min_days: int = 7) -> Data
                                      for name, df in tables.items()])
     first = lines.groupBy(*key).agg(F.min("extracted_at").alias("_first"))
     late = F.col("extracted_at") >= F.col("_first") + F.make_dt_interval(hours=F.lit(24 * min_days))
-    lines = r.written(lines.join(first, key).groupBy(*key, "line_id").agg(F.coalesce(F.max(late), F.lit(False)).alias("late")),
-                      "lines")
+    lines = lines.join(first, key).select(*key, "line_id", late.alias("late")).repartition(shuffle_partitions(spark), *key, "line_id")
+    lines = r.written(lines.groupBy(*key, "line_id").agg(F.coalesce(F.max("late"), F.lit(False)).alias("late")), "lines")
 
     demographic = r.table("student_demographic")
     if r._homeroom_needs_profile:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from compare import TABLES, duck
 from conftest import data_dir
 from rollcall.plans.reference import OWN_ENROLLMENTS, reference_sql
-from rollcall.plans.reviews import enrollment_diff
+from rollcall.plans.reviews import enrollment_diff, late_lines_report
 from rollcall.plans.roster import Roster
-from rollcall.session import shuffle_partitions
+from rollcall.session import shuffle_partitions, written
 from rollcall.sources.landing import Sources
 
 DEFINITIONS = reference_sql()["section_grade"].rsplit("SELECT district_code, section AS", 1)[0]
@@ -49,3 +49,18 @@ def test_enrollments_stay_in_small_parts(spark):
         F.lit("7").alias("school_id"), F.col("id").alias("line_id"), F.lit(0).alias("_branch"))
     union = Roster(spark, Sources(districts=None, tables={}))._enrollment_union([rows, rows])
     assert union.count() == 1000 and parts(union) == shuffle_partitions(spark) > 1
+
+
+@pytest.mark.parametrize("query, table", [(late_lines_report, "lines")])
+def test_reviews_group_small_parts(spark, monkeypatch, query, table):
+    """Lines, users and the enrollments of both runs are grouped in as many parts as a shuffle has."""
+    found = {}
+
+    def count_and_write(self, df, purpose):
+        if purpose == table:
+            found[purpose] = parts(df)
+        return written(df, purpose)
+
+    monkeypatch.setattr(Roster, "written", count_and_write)
+    result = query(spark, data_dir("sf0.001"))
+    assert (found[table] if table else parts(result)) == shuffle_partitions(spark) > 1
