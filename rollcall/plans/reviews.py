@@ -103,7 +103,8 @@ def upload_user_check(spark: SparkSession, root: str) -> DataFrame:
     rows = reduce(DataFrame.union, [
         df.select("district_code", F.col(user).alias("user_id"), *[tests.get(k, F.lit(False)).alias(k) for k in kinds])
         for df, user, tests in tables])
-    users = _converted(r, rows).groupBy("district_code", "user_id").agg(*[F.count_if(k).alias(k) for k in kinds])
+    rows = _converted(r, rows).repartition(shuffle_partitions(spark), "district_code", "user_id")
+    users = rows.groupBy("district_code", "user_id").agg(*[F.count_if(k).alias(k) for k in kinds])
 
     def without(kind: str):
         return F.col("user_id").isNull() | (F.col(kind) == 0)

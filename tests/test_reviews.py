@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from compare import TABLES, duck
 from conftest import data_dir
 from rollcall.plans.reference import OWN_ENROLLMENTS, reference_sql
-from rollcall.plans.reviews import enrollment_diff, late_lines_report
+from rollcall.plans.reviews import enrollment_diff, late_lines_report, upload_user_check
 from rollcall.plans.roster import Roster
 from rollcall.session import shuffle_partitions, written
 from rollcall.sources.landing import Sources
@@ -51,7 +51,7 @@ def test_enrollments_stay_in_small_parts(spark):
     assert union.count() == 1000 and parts(union) == shuffle_partitions(spark) > 1
 
 
-@pytest.mark.parametrize("query, table", [(late_lines_report, "lines")])
+@pytest.mark.parametrize("query, table", [(late_lines_report, "lines"), (upload_user_check, None)])
 def test_reviews_group_small_parts(spark, monkeypatch, query, table):
     """Lines, users and the enrollments of both runs are grouped in as many parts as a shuffle has."""
     found = {}
