@@ -40,7 +40,7 @@ def enrollment_diff(spark: SparkSession, root: str, cutoff: str = "2026-01-01T00
     for sources, old in ((before, True), (now, False)):
         r = Roster(spark, sources, keys_by_district=True)
         runs.append(_converted(r, r.enrollments).select(*key, F.lit(old).alias("old"), F.lit(not old).alias("new")))
-    both = r.written(runs[0].union(runs[1]).groupBy(*key).agg(F.max("old").alias("old"), F.max("new").alias("new")),
+    both = r.written(runs[0].union(runs[1]).repartition(shuffle_partitions(spark), *key).groupBy(*key).agg(F.max("old").alias("old"), F.max("new").alias("new")),
                      "enrollment-runs")
     classes = both.groupBy("district_code", "class_id").agg(F.max("old").alias("_old"), F.max("new").alias("_new"))
     changed = both.where("old <> new").alias("e").join(

@@ -51,7 +51,7 @@ def test_enrollments_stay_in_small_parts(spark):
     assert union.count() == 1000 and parts(union) == shuffle_partitions(spark) > 1
 
 
-@pytest.mark.parametrize("query, table", [(late_lines_report, "lines"), (upload_user_check, None)])
+@pytest.mark.parametrize("query, table", [(late_lines_report, "lines"), (enrollment_diff, "enrollment-runs"), (upload_user_check, None)])
 def test_reviews_group_small_parts(spark, monkeypatch, query, table):
     """Lines, users and the enrollments of both runs are grouped in as many parts as a shuffle has."""
     found = {}
