@@ -51,6 +51,13 @@ def test_enrollments_stay_in_small_parts(spark):
     assert union.count() == 1000 and parts(union) == shuffle_partitions(spark) > 1
 
 
+def test_more_lines_make_more_parts_of_enrollments(spark, monkeypatch):
+    """What a task sorts must not grow with the schedule."""
+    monkeypatch.setattr("rollcall.plans.roster.PART_LINES", 100)
+    r = Roster.open(spark, data_dir("sf0.001"))
+    assert parts(r.subject_enrollments) > 2 * shuffle_partitions(spark)
+
+
 @pytest.mark.parametrize("query, table", [(late_lines_report, "lines"), (enrollment_diff, "enrollment-runs"), (upload_user_check, None)])
 def test_reviews_group_small_parts(spark, monkeypatch, query, table):
     """Lines, users and the enrollments of both runs are grouped in as many parts as a shuffle has."""
