@@ -34,9 +34,9 @@ def _sourced_id(file: str, *parts) -> Column:
 
 def _users(r: Roster) -> DataFrame:
     """``district_code``, ``user_id``, ``role``, names, email, grade and schools of everyone with an ID."""
-    students = r.students.select("district_code", "user_id", F.lit("student").alias("role"), "line_id", "first_name", "last_name",
-                                 F.col("email_address").alias("email"), "grade", F.col("school_code").alias("school_id"),
-                                 (F.col("enroll_status") != "Inactive").alias("enabled"))
+    students = r.student_rows.select("district_code", "user_id", F.lit("student").alias("role"), "line_id", "first_name", "last_name",
+                                     F.col("email_address").alias("email"), "grade", F.col("school_code").alias("school_id"),
+                                     (F.col("enroll_status") != "Inactive").alias("enabled"))
     staff = r.staff.select("district_code", blank_to_null("user_id").alias("user_id"), "role", "line_id", "first_name", "last_name", "email",
                            F.lit(None).cast("string").alias("grade"), "school_id", F.lit(True).alias("enabled"))
     about = F.min(F.struct("line_id", "first_name", "last_name", "email", "grade")).alias("about")
@@ -45,14 +45,25 @@ def _users(r: Roster) -> DataFrame:
     return users.select("district_code", "user_id", "role", "about.*", "schools", "enabled")
 
 
-def _enrollments(r: Roster) -> DataFrame:
-    """Enrollments with students named as in Students: by number, also where the profile enrolls by another ID."""
+def _enrollments(r: Roster, users: DataFrame, classes: DataFrame) -> DataFrame:
+    """Enrollments with ``school_id`` of their class and ``known``, null where it or the user is missing.
+
+    Students are named as in Students: by number, also where the profile enrolls by another ID.
+    Enrollments move twice only: to their users, then to their classes.
+    """
     by_id = r.profile_choice({name: F.lit(student_key_column(p) == "student_id") for name, p in r.profiles.items()})
+    known = users.select("district_code", "user_id", F.when(F.col("role") == "student", "student").otherwise("teacher").alias("role"), F.lit(True).alias("known"))
     lines = r.table("student_demographic").where("student_id IS NOT NULL")
-    numbers = first_by(lines, ["district_code", "student_id"], ["line_id"], ["student_number"]).withColumnRenamed("student_id", "user_id")
-    e = r.with_params(r.enrollments.drop("school_id"), ("profile",)).join(numbers, ["district_code", "user_id"], "left")
-    renamed = (F.col("role") == "student") & by_id
-    return e.select("district_code", "class_id", F.when(renamed, F.col("student_number")).otherwise(F.col("user_id")).alias("user_id"), "role").distinct()
+    numbers = first_by(lines, ["district_code", "student_id"], ["line_id"], ["student_number"])
+    numbered = numbers.join(known.where("role = 'student'").withColumnRenamed("user_id", "student_number"), ["district_code", "student_number"], "left")
+    # Everyone by the ID that enrollments hold, with the one that users have.
+    people = r.with_params(known, ("profile",)).where((F.col("role") != "student") | ~by_id).select(
+        "district_code", "user_id", "role", F.col("user_id").alias("named"), "known").union(
+        r.with_params(numbered, ("profile",)).where(by_id).select("district_code", "student_id", F.lit("student"), "student_number", "known"))
+    e = r.with_params(r.enrollments_by_user.drop("school_id").join(people, ["district_code", "user_id", "role"], "left"), ("profile",))
+    named = F.when((F.col("role") == "student") & by_id, F.col("named")).otherwise(F.col("user_id")).alias("user_id")
+    e = e.select("district_code", "class_id", named, "role", "known").repartition(r.enrollment_parts, "district_code", "class_id").distinct()
+    return e.join(classes.select("district_code", "class_id", "school_id"), ["district_code", "class_id"], "left")
 
 
 def export_oneroster(spark: SparkSession, root: str, folder: str, as_of=None) -> DataFrame:
@@ -75,9 +86,7 @@ def export_oneroster(spark: SparkSession, root: str, folder: str, as_of=None) ->
     classes = every_class.where(has_school)
     schools = users.select("district_code", F.explode("schools").alias("school_id")).union(classes.select("district_code", "school_id")).where(has_school).distinct()
     orgs = schools.union(districts.select("district_code", F.lit(None)))
-    known = users.select("district_code", "user_id", F.when(F.col("role") == "student", "student").otherwise("teacher").alias("role"), F.lit(True).alias("known"))
-    enrolled = written(here(_enrollments(r)).join(classes.select("district_code", "class_id", "school_id"), ["district_code", "class_id"], "left").join(
-        known, ["district_code", "user_id", "role"], "left"), "enrollments")
+    enrolled = written(here(_enrollments(r, users, classes)), "enrollments")
     resolved = F.col("school_id").isNotNull() & F.col("known").isNotNull()
     enrollments = enrolled.where(resolved)
 

@@ -75,6 +75,16 @@ def test_oneroster(spark, tmp_path):
         assert {row["value"] for row in files["manifest"] if row["propertyName"] == "file.users"} == {"bulk"}
 
 
+def test_enrollments_meet_their_users_where_they_are(spark):
+    """A join by user must not move the enrollments once more."""
+    r = Roster.open(spark, data_dir("odd"), keys_by_district=True)
+    assert sorted(map(repr, r.enrollments_by_user.collect())) == sorted(map(repr, r.enrollments.collect()))
+    user = ["district_code", "user_id", "role"]
+    places = r.enrollments_by_user.select(*user, F.spark_partition_id().alias("place")).distinct()
+    assert places.count() == places.select(*user).distinct().count() > 1
+    assert places.select("place").distinct().count() > 1
+
+
 def test_copy_without_personal_data(spark, tmp_path):
     root = data_dir("odd")
     returned = deidentified_copy(spark, root, "made-up secret", str(tmp_path))
