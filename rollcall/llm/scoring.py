@@ -33,6 +33,7 @@ SIDE = 2  # words read on either side
 WIDTH = 24
 GAP = FREQUENT + RARE  # numbers of the smallest network; the number after the last stands for what lies beyond the text
 DISTINCT = 4096  # distinct words for which the smallest network is made
+COUNTED = 1 << 17  # most frequent words, whose counts all tasks know; those of others are looked up in the written table
 UNSEEN = 0.5  # occurrences that a word counts for which the corpus does not hold
 CLASS = 32  # words of neighbouring frequency form a class: first the class is predicted, then the word in it
 CLASSES = GAP // CLASS
@@ -105,6 +106,13 @@ class Network:
         net.bias[:] = np.log(share / share.sum(axis=1, keepdims=True))
         return net
 
+    def with_parameters(self, parameters: np.ndarray) -> Network:
+        """A network with what this one knows of the corpus."""
+        after = Network(self.words, parameters, self.scale)
+        for name in ("total", "counts", "shared", "counted", "counted_numbers", "counted_shares"):
+            setattr(after, name, getattr(self, name))
+        return after
+
     def tokens(self, text: str | None) -> np.ndarray:
         words = TOKEN.findall((text or "").lower())
         return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
@@ -137,7 +145,7 @@ class Network:
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Log-probability of each target in its context."""
         order = self._order(targets)
-        hidden, found = self._hidden(contexts[order]), np.zeros(len(targets))
+        hidden, found = self._hidden(contexts.take(order, axis=0)), np.zeros(len(targets))
         for rows, weights, bias, chosen in self._choices(targets[order]):
             scores = hidden[rows] @ weights
             scores += bias
@@ -184,53 +192,87 @@ class Learner:
     def __init__(self, net: Network):
         self.net = net
         self.slopes = Network(net.words, np.zeros_like(net.parameters), net.scale, net.numbers)
-        self.moved, self.step = np.ones_like(net.parameters), np.empty_like(net.parameters)
+        self.moved, self.step = Network(net.words, np.ones_like(net.parameters), net.scale, net.numbers), np.empty_like(net.parameters)
+        self.read = np.empty(0, np.int64)  # rows of ``reads`` in the last step; only these have slopes
 
     def learn(self, contexts: np.ndarray, targets: np.ndarray) -> None:
         """One step on at most ``BATCH`` targets."""
-        net, slopes, step = self.net, self.slopes, self.step
+        net, slopes = self.net, self.slopes
         order = net._order(targets)
-        contexts, targets = contexts[order], targets[order]
+        contexts, targets = contexts.take(order, axis=0), targets.take(order)
         hidden = net._hidden(contexts)
         back = np.zeros_like(hidden)
-        slopes.parameters.fill(0)
+        slopes.reads[self.read] = 0
+        slopes.parameters[slopes.reads.size:].fill(0)
         for (rows, weights, bias, chosen), (_, to_weights, to_bias, _) in zip(net._choices(targets), slopes._choices(targets)):
-            error = hidden[rows] @ weights
+            inputs = hidden[rows]
+            error = inputs @ weights
             error += bias
             np.exp(np.clip(error, *BOUNDS, out=error), out=error)
-            error /= (error @ np.ones(error.shape[1], np.float32))[:, None]
+            error *= (1 / (error @ np.ones(error.shape[1], np.float32)))[:, None]
             error[np.arange(len(chosen)), chosen] -= 1
             back[rows] += error @ weights.T
-            to_weights += hidden[rows].T @ error
+            to_weights += inputs.T @ error
             to_bias += np.ones(len(chosen), np.float32) @ error
         back *= 1 - hidden**2
+        read = []
         for place, column in enumerate(contexts.T):
             order = net._order(column - net.offsets[place])
-            starts = np.flatnonzero(np.diff(column[order], prepend=-1))
-            slopes.reads[column[order][starts]] = np.add.reduceat(back[order], starts)
-        self.moved += np.multiply(slopes.parameters, slopes.parameters, out=step)
-        np.divide(slopes.parameters, np.sqrt(self.moved, out=step), out=step)
+            column = column.take(order)
+            starts = np.flatnonzero(np.diff(column, prepend=-1))
+            read.append(column[starts])
+            slopes.reads[read[-1]] = np.add.reduceat(back.take(order, axis=0).view(np.complex64), starts).view(np.float32)  # pairs add faster
+        self.read = np.concatenate(read)
+        slope = slopes.reads.take(self.read, axis=0)
+        moved = self.moved.reads.take(self.read, axis=0)
+        moved += slope * slope
+        self.moved.reads[self.read] = moved
+        slope /= np.sqrt(moved, out=moved)
+        slope *= RATE
+        net.reads[self.read] -= slope
+        slope, moved, step = (values[net.reads.size:] for values in (slopes.parameters, self.moved.parameters, self.step))
+        moved += np.multiply(slope, slope, out=step)
+        np.divide(slope, np.sqrt(moved, out=step), out=step)
         step *= RATE
-        net.parameters -= step
+        net.parameters[net.reads.size:] -= step
+
+
+class Places(dict):
+    """Places of words in tables that hold the ``counted`` words and then the numbers that others share."""
+
+    def __init__(self, counted: list[str], rare: int):
+        super().__init__({w: i for i, w in enumerate(counted)})
+        self.counted, self.rare = len(counted), rare
+
+    def __missing__(self, word: str) -> int:
+        place = self.counted + zlib.crc32(word.encode("utf-8", "replace")) % self.rare
+        if len(self) < self.counted + 200_000:
+            self[word] = place
+        return place
 
 
 def _numbered(work: DataFrame, net: Network) -> DataFrame:
-    """``work`` with ``numbers``, the word numbers as 32-bit integers, and ``rare``, the words that share one, in place of its last column, a text."""
-    words, scale = net.words, net.scale
+    """``work`` with new columns in place of its last one, a text.
+
+    ``numbers`` are the word numbers as 32-bit integers, ``known`` is the sum of the log-shares that
+    counted words have of their numbers, and ``rare`` are the words that are not counted.
+    """
+    counted, numbers, shares, rare_numbers = net.counted, net.counted_numbers, net.counted_shares, net.numbers.rare
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = Numbers(words, scale)
+        places = Places(counted, rare_numbers)
         for batch in batches:
-            found, rare = [], []
+            found, known, rare = [], [], []
             for text in batch.column(batch.num_columns - 1):
                 tokens = TOKEN.findall((text.as_py() or "").lower())
-                own = np.fromiter(map(numbers.__getitem__, tokens), np.uint32, len(tokens))
-                found.append(own.tobytes())
-                rare.append([tokens[i] for i in np.flatnonzero(own >= numbers.frequent)])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.binary()), pa.array(rare, pa.list_(pa.string()))],
-                                             [*batch.schema.names[:-1], "numbers", "rare"])
+                at = np.fromiter(map(places.__getitem__, tokens), np.int64, len(tokens))
+                found.append(numbers[at].tobytes())
+                known.append(shares[at].sum())
+                rare.append([tokens[i] for i in np.flatnonzero(at >= places.counted)])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.binary()), pa.array(known, pa.float64()), pa.array(rare, pa.list_(pa.string()))],
+                                             [*batch.schema.names[:-1], "numbers", "known", "rare"])
 
-    return work.mapInArrow(scan, T.StructType([*work.schema.fields[:-1], *T.StructType.fromDDL("numbers binary, rare array<string>")]))
+    return work.mapInArrow(scan, T.StructType([*work.schema.fields[:-1], *T.StructType.fromDDL("numbers binary, known double, rare array<string>")]))
 
 
 def _tokens(numbers: pa.Array) -> Iterator[np.ndarray]:
@@ -290,11 +332,22 @@ def _untrained(texts: DataFrame) -> Network:
     counts = stored(counts, "word-counts")
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     scale = max(1, int((distinct / DISTINCT) ** 0.25))
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT * scale**2).collect()
-    net = Network.new([(r["word"], r["n"]) for r in top], total, scale)
+    frequent = FREQUENT * scale**2
+    top = counts.orderBy(F.desc("n"), "word").limit(max(frequent, COUNTED)).toArrow()
+    words, times = top["word"].to_pylist(), top["n"].to_numpy()
+    net = Network.new(list(zip(words[:frequent], times[:frequent].tolist())), total, scale)
     net.total, net.counts = total, counts
     known = texts.sparkSession.createDataFrame([(w,) for w in net.words], "word string")
     net.shared = stored(counts.join(known, "word", "left_anti").groupBy(_shared_number(scale)).agg(F.sum("n").alias("all")), "shared-numbers")
+    together = np.full(net.numbers.rare, UNSEEN)
+    for number, n in net.shared.collect():
+        together[number] += n
+    own = np.fromiter(map(net.numbers.__getitem__, words), np.uint32, len(words))
+    shares = np.zeros(len(words))
+    shares[frequent:] = np.log(times[frequent:]) - np.log(together[own[frequent:] - net.numbers.frequent])
+    # Behind the counted words stand the numbers that others share.
+    net.counted, net.counted_shares = words, np.r_[shares, np.zeros(net.numbers.rare)]
+    net.counted_numbers = np.r_[own, np.arange(net.numbers.frequent, net.gap, dtype=np.uint32)]
     return net
 
 
@@ -310,9 +363,7 @@ def _trained(net: Network, numbers: DataFrame, rounds: int) -> Network:
         mean = copies.repartition("slice").sortWithinPartitions("slice").mapInArrow(_average, "slice long, parameters array<float>")
         averaged = mean.orderBy("slice").toArrow()["parameters"].combine_chunks().flatten().to_numpy()
         if len(averaged):
-            after = Network(net.words, averaged.copy(), net.scale)
-            after.total, after.counts, after.shared = net.total, net.counts, net.shared
-            net = after
+            net = net.with_parameters(averaged.copy())
     return net
 
 
@@ -324,7 +375,7 @@ def train_network(docs: DataFrame, rounds: int = 2) -> Network:
 
 
 def _rare_shares(numbered: DataFrame, net: Network) -> DataFrame:
-    """``place``, ``shares``: sum of the log-shares that the ``rare`` words of a text have of their numbers."""
+    """``place``, ``shares``: sum of the log-shares that the ``rare`` words of a text have of their numbers, by the written counts."""
     words = numbered.select("place", F.explode("rare").alias("word")).groupBy("place", "word").agg(F.count("*").alias("times"))
     known = words.join(net.counts, "word", "left").withColumn("number", _shared_number(net.scale)).join(net.shared, "number", "left")
     share = F.log(F.coalesce("n", F.lit(UNSEEN))) - F.log(F.coalesce("all", F.lit(0)) + UNSEEN)
@@ -339,18 +390,18 @@ def _scored(numbered: DataFrame, net: Network) -> DataFrame:
         own = Network(words, parameters, scale)
         for batch in batches:
             counts, sums = zip(*own.score(_tokens(batch.column("numbers")))) if batch.num_rows else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("place"), pa.array(counts, pa.int64()), pa.array(sums, pa.float64())],
-                                             ["row", "place", "n_tokens", "of_numbers"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("place"), batch.column("known"), pa.array(counts, pa.int64()), pa.array(sums, pa.float64())],
+                                             ["row", "place", "known", "n_tokens", "of_numbers"])
 
-    work = numbered.select("row", "place", "numbers")
-    schema = T.StructType([*work.schema.fields[:2], *T.StructType.fromDDL("n_tokens long, of_numbers double")])
+    work = numbered.select("row", "place", "known", "numbers")
+    schema = T.StructType([*work.schema.fields[:3], *T.StructType.fromDDL("n_tokens long, of_numbers double")])
     found = work.mapInArrow(scan, schema).join(_rare_shares(numbered, net), "place", "left").withColumn(
-        "log_likelihood", F.col("of_numbers") + F.coalesce("shares", F.lit(0.0)))
+        "log_likelihood", F.col("of_numbers") + F.col("known") + F.coalesce("shares", F.lit(0.0)))
     return found.withColumn("score", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
 
 
 def _stored_numbers(work: DataFrame, net: Network) -> DataFrame:
-    """``row``, ``numbers``, ``rare`` and ``place``, which tells rows apart."""
+    """``row``, ``numbers``, ``known``, ``rare`` and ``place``, which tells rows apart."""
     return stored(_numbered(work, net).withColumn("place", F.monotonically_increasing_id()), "word-numbers")
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rollcall.llm.scoring import GAP, Learner, Network, _train, train_network, with_pseudo_likelihood
+from rollcall.llm.scoring import GAP, Learner, Network, _numbered, _train, _untrained, train_network, with_pseudo_likelihood
 
 CHAIN = ["the", "small", "bird", "sings", "in", "a", "green", "tree", "."]
 
@@ -48,6 +48,18 @@ def test_a_rare_word_scores_by_its_own_count(spark):
     assert got[0] - got[1] == pytest.approx(np.log(3), abs=1e-4) and got[1] - got[2] == pytest.approx(np.log(4), abs=1e-4)
 
 
+def test_only_uncounted_words_are_looked_up(spark, monkeypatch):
+    # Made-up words; the later ones occur more often.
+    docs = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(i * 100, 1000))) for i in range(10)], "doc_id long, text string")
+    found = []
+    for counted, looked_up in ((1 << 17, 0), (600, 400), (0, 1000 - 448)):
+        monkeypatch.setattr("rollcall.llm.scoring.COUNTED", counted)
+        net = _untrained(docs.select("text"))
+        assert len({w for r in _numbered(docs.select("text"), net).collect() for w in r["rare"]}) == looked_up
+        found.append([r["log_likelihood"] for r in with_pseudo_likelihood(docs, net).orderBy("doc_id").collect()])
+    assert found[1] == pytest.approx(found[0]) and found[2] == pytest.approx(found[0])
+
+
 def test_numbers_grow_with_the_corpus(spark):
     docs = spark.range(70_000).selectExpr("id as doc_id", "concat('w', id) as text")
     assert len(train_network(docs).words) == 4 * 448
