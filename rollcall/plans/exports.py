@@ -118,7 +118,9 @@ def export_oneroster(spark: SparkSession, root: str, folder: str, as_of=None) ->
     }
     for file, (df, fields) in files.items():
         columns = [(F.col(f) if isinstance(f, str) else f).cast("string").alias(name) for name, f in fields.items()]
-        df.select("district_code", *columns).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy("district_code").csv(f"{folder}/{file}.csv")
+        # A write by district needs sorted rows. Sorted here, they don't hold the long IDs yet; Spark sorts again where a district could be null.
+        ordered = df.withColumn("district_code", F.coalesce("district_code", F.lit(""))).sortWithinPartitions("district_code")
+        ordered.select("district_code", *columns).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy("district_code").csv(f"{folder}/{file}.csv")
     aside = every_class.where(~has_school).select("district_code", "class_id", F.lit(None).cast("string").alias("user_id"), F.lit(None).cast("string").alias("role"))
     aside.union(enrolled.where(~resolved).select(*aside.columns)).write.mode("overwrite").parquet(f"{folder}/quarantine")
 
