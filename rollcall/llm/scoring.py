@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,8 @@ from pyspark.sql import types as T
 
 from rollcall.llm.common import packed, stored, unpacked, whole_groups
 
-TOKEN = re.compile(r"\w+|[^\w\s]")
+SPACE, LETTER, SIGN = range(3)  # kinds of characters; a word is a run of letters (and digits) or a single sign
+CUT = 1 << 19  # characters cut into words together
 FREQUENT, RARE = 448, 64  # words with a number of their own, and numbers that all others share by hash, in the smallest network
 SIDE = 2  # words read on either side
 WIDTH = 24
@@ -42,20 +43,69 @@ TASK_WORDS = 1 << 19  # words that a copy learns from at least, if the corpus ha
 BATCH = 8192
 RATE = 0.1  # the most that a step changes a parameter
 ROWS = 1024  # rows computed at once
-BOUNDS = np.float32(-25), np.float32(80)  # of scores before exp: larger ones would exceed its range, smaller chances are slow to compute with
-SCORED = 8192  # words scored together
+BOUNDS = np.float32(-25), np.float32(60)  # of scores before exp: products with larger ones could exceed the range, smaller chances are slow to compute with
+SCORED = 1 << 15  # words scored together
 SLICE = 1024  # parameters averaged together
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[str] = Counter()
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """The kind of every character, and its bytes in UTF-8 (0 for white space)."""
+    every = "".join(map(chr, range(0x110000)))
+    kinds = np.full(len(every), SIGN, np.uint8)
+    for kind, runs in ((SPACE, r"\s+"), (LETTER, r"\w+")):
+        for run in re.finditer(runs, every):
+            kinds[run.start():run.end()] = kind
+    sizes = np.repeat(np.array([1, 2, 3, 4], np.uint8), np.diff([0, 0x80, 0x800, 0x10000, len(every)]))
+    return kinds, np.where(kinds == SPACE, 0, sizes).astype(np.uint8)
+
+
+def cut(texts: Iterable[str | None]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of ``texts`` in lower case, and where those of each text begin, with the end of the last.
+
+    Works on the characters of all texts at once; a Python object for each word would take most of the time.
+    """
+    lines = ["\n" + (text or "").lower() for text in texts]
+    codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+    kinds, sizes = (of.take(codes) for of in _characters())
+    starts = kinds[1:] != kinds[:-1]
+    starts |= kinds[1:] == SIGN
+    starts &= kinds[1:] != SPACE
+    starts = np.flatnonzero(starts) + 1
+    ends = np.cumsum(sizes, dtype=np.int32)
+    letters = codes[sizes > 0].tobytes().decode("utf-32-le").encode()
+    offsets = np.append(ends.take(starts - 1), np.int32(len(letters)))
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters))
+    return words.dictionary_encode(), np.searchsorted(starts, np.cumsum([0, *map(len, lines)]))
+
+
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.DictionaryArray, np.ndarray]]:
+    """Some rows at a time with what ``cut`` makes of their last column."""
     for batch in batches:
-        for text in batch.column(0):
-            counts.update(TOKEN.findall((text.as_py() or "").lower()))
-            if len(counts) > 500_000:
-                yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-                counts.clear()
-    yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        texts, first, size = [], 0, 0
+        for text in batch.column(batch.num_columns - 1):
+            texts.append(text.as_py())
+            size += len(texts[-1] or "")
+            if size >= CUT:
+                yield batch.slice(first, len(texts)), *cut(texts)
+                texts, first, size = [], first + len(texts), 0
+        if texts:
+            yield batch.slice(first), *cut(texts)
+
+
+def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting: list[pa.Table] = []
+
+    def counted() -> list[pa.RecordBatch]:
+        return pa.concat_tables(waiting).group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"]).to_batches()
+
+    for _, words, _ in _parts(batches):
+        waiting.append(pa.table({"word": words.dictionary, "n": np.bincount(words.indices, minlength=len(words.dictionary))}))
+        if sum(map(len, waiting)) > 1_000_000:
+            yield from counted()
+            waiting.clear()
+    if waiting:
+        yield from counted()
 
 
 class Numbers(dict):
@@ -75,7 +125,7 @@ class Numbers(dict):
 class Network:
     """All parameters in one array, so that copies can be averaged.
 
-    ``scale`` multiplies both the classes and the words in each.
+    ``scale`` multiplies both the classes and the words in each.  The last row of weights is the bias.
     """
 
     def __init__(self, words: list[str], parameters: np.ndarray, scale: int = 1, numbers: Numbers | None = None):
@@ -85,25 +135,26 @@ class Network:
         self.numbers = numbers or Numbers(words, scale)
         shapes = self.shapes(scale)
         cuts = np.cumsum([0, *map(np.prod, shapes)])
-        self.reads, self.tops, self.top_bias, self.says, self.bias = (
-            parameters[a:b].reshape(shape) for a, b, shape in zip(cuts, cuts[1:], shapes))
+        self.reads, self.tops, self.says = (parameters[a:b].reshape(shape) for a, b, shape in zip(cuts, cuts[1:], shapes))
 
     @staticmethod
     def shapes(scale: int) -> tuple[tuple[int, ...], ...]:
         classes, size = CLASSES * scale, CLASS * scale
-        return (2 * SIDE * (GAP * scale**2 + 1), WIDTH), (WIDTH, classes), (classes,), (classes, WIDTH, size), (classes, size)
+        return (2 * SIDE * (GAP * scale**2 + 1), WIDTH), (WIDTH + 1, classes), (classes, WIDTH + 1, size)
 
     @classmethod
     def new(cls, counts: list[tuple[str, int]], total: int, scale: int = 1) -> Network:
         """Random weights; the bias alone gives each word its frequency."""
         rng = np.random.default_rng(11)
-        net = cls([w for w, _ in counts], rng.normal(0, 0.1, sum(map(np.prod, cls.shapes(scale)))).astype(np.float32), scale)
+        net = cls([w for w, _ in counts], np.empty(sum(map(np.prod, cls.shapes(scale))), np.float32), scale)
+        for weights in (net.reads, net.tops, net.says[:, :-1]):
+            weights[:] = rng.normal(0, 0.1, weights.shape)
         share = np.full(net.gap, (total - sum(n for _, n in counts)) / net.numbers.rare + 1.0)
         share[:len(counts)] = [n for _, n in counts]
         share[len(counts):net.numbers.frequent] = 1e-3
         share = share.reshape(net.classes, net.class_size) / share.sum()
-        net.top_bias[:] = np.log(share.sum(axis=1))
-        net.bias[:] = np.log(share / share.sum(axis=1, keepdims=True))
+        net.tops[-1] = np.log(share.sum(axis=1))
+        net.says[:, -1] = np.log(share / share.sum(axis=1, keepdims=True))
         return net
 
     def with_parameters(self, parameters: np.ndarray) -> Network:
@@ -114,30 +165,49 @@ class Network:
         return after
 
     def tokens(self, text: str | None) -> np.ndarray:
-        words = TOKEN.findall((text or "").lower())
-        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        words, _ = cut([text])
+        return np.array([self.numbers[word] for word in words.to_pylist()], np.int64)
 
     def contexts(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Rows of ``reads`` for the words around each place."""
-        padded = np.r_[[self.gap] * SIDE, tokens, [self.gap] * SIDE]
-        return padded[at[:, None] + AROUND] + self.offsets
+        stream, places = self.stream([tokens])
+        return self.around(stream, places[at])
 
-    def _hidden(self, contexts: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.reads.take(column, axis=0) for column in contexts.T))
+    def stream(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """All texts in a row with gaps between them, and the places of their words."""
+        gap = np.full(SIDE, self.gap)
+        stream = np.concatenate([gap, *(part for tokens in texts for part in (tokens, gap))])
+        return stream, np.flatnonzero(stream != self.gap)
 
-    def _choices(self, targets: np.ndarray) -> Iterator[tuple]:
-        """Which of the sorted ``targets`` choose, by which weights and bias, and what: all a class, then each class its words.
+    def around(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return stream[places[:, None] + (AROUND - SIDE)] + self.offsets
 
+    def _hidden(self, contexts: np.ndarray) -> np.ndarray:
+        """What is known of each gap, with a last column of ones for the bias."""
+        first, *others = contexts.T
+        found = self.reads.take(first, axis=0)
+        for column in others:
+            found += self.reads.take(column, axis=0)
+        hidden = np.ones((len(found), WIDTH + 1), np.float32)
+        np.tanh(found, out=hidden[:, :-1])
+        return hidden
+
+    def _choices(self, targets: np.ndarray, other: Network | None = None) -> Iterator[tuple]:
+        """Which of the sorted ``targets`` choose, by which weights of this network and ``other``, and where their choices stand in the flat scores.
+
+        First all choose a class, then those of each class a word.
         At most ``ROWS`` come at once, since large new arrays take longer to get than to fill.
         """
         classes, words = np.divmod(targets, self.class_size)
         ends = np.searchsorted(classes, np.arange(self.classes + 1))
-        groups = [(0, len(targets), self.tops, self.top_bias, classes)]
-        groups += [(ends[one], ends[one + 1], self.says[one], self.bias[one], words) for one in np.flatnonzero(np.diff(ends))]
-        for start, end, weights, bias, chosen in groups:
+        other = other or self
+        groups = [(0, len(targets), self.tops, other.tops, classes)]
+        groups += [(ends[one], ends[one + 1], self.says[one], other.says[one], words) for one in np.flatnonzero(np.diff(ends))]
+        for start, end, weights, others, chosen in groups:
+            flat = np.arange(0, min(ROWS, end - start) * weights.shape[1], weights.shape[1])
             for at in range(start, end, ROWS):
                 rows = slice(at, min(at + ROWS, end))
-                yield rows, weights, bias, chosen[rows]
+                yield rows, weights, others, chosen[rows] + flat[:rows.stop - at]
 
     def _order(self, numbers: np.ndarray) -> np.ndarray:
         return np.argsort(numbers.astype(np.min_scalar_type(self.gap)), kind="stable")  # small types sort in linear time
@@ -146,11 +216,10 @@ class Network:
         """Log-probability of each target in its context."""
         order = self._order(targets)
         hidden, found = self._hidden(contexts.take(order, axis=0)), np.zeros(len(targets))
-        for rows, weights, bias, chosen in self._choices(targets[order]):
+        for rows, weights, _, chosen in self._choices(targets[order]):
             scores = hidden[rows] @ weights
-            scores += bias
             np.clip(scores, *BOUNDS, out=scores)
-            found[rows] += scores[np.arange(len(chosen)), chosen]
+            found[rows] += scores.take(chosen)
             found[rows] -= np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], np.float32))
         out = np.empty_like(found)
         out[order] = found
@@ -158,28 +227,29 @@ class Network:
 
     def score(self, texts: Iterable[np.ndarray]) -> Iterator[tuple[int, float]]:
         """For each text, given as word numbers, how many they are and the sum of their log-probabilities."""
-        waiting: list[np.ndarray] = []
-        size = 0
-        for tokens in texts:
-            waiting.append(tokens)
-            size += len(tokens)
-            if size >= SCORED:
-                yield from self._score(waiting)
-                waiting, size = [], 0
-        yield from self._score(waiting)
-
-    def _score(self, texts: list[np.ndarray]) -> Iterator[tuple[int, float]]:
-        gap = np.full(SIDE, self.gap)
-        stream = np.concatenate([gap, *(part for tokens in texts for part in (tokens, gap))])
-        sizes = np.array([len(t) for t in texts], np.int64)
-        owner = np.repeat(np.arange(len(texts)), sizes)
-        at = np.arange(len(owner)) + owner * SIDE  # places in the stream, before its first gap
-        sums = np.zeros(len(texts))
-        for start in range(0, len(at), SCORED):
-            some = slice(start, start + SCORED)
-            logs = self.log_probabilities(stream[at[some, None] + AROUND] + self.offsets, stream[at[some] + SIDE])
-            sums += np.bincount(owner[some], logs, len(texts))
-        yield from zip(sizes.tolist(), sums.tolist())
+        for some in _together(texts):
+            stream, places = self.stream(some)
+            sizes = np.array([len(t) for t in some], np.int64)
+            owner = np.repeat(np.arange(len(some)), sizes)
+            sums = np.zeros(len(some))
+            for start in range(0, len(places), SCORED):
+                at = places[start:start + SCORED]
+                sums += np.bincount(owner[start:start + SCORED], self.log_probabilities(self.around(stream, at), stream[at]), len(some))
+            yield from zip(sizes.tolist(), sums.tolist())
+
+
+def _together(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Texts in lists of at least ``SCORED`` words, but for the last."""
+    waiting: list[np.ndarray] = []
+    size = 0
+    for tokens in texts:
+        waiting.append(tokens)
+        size += len(tokens)
+        if size >= SCORED:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
 
 
 class Learner:
@@ -201,29 +271,33 @@ class Learner:
         order = net._order(targets)
         contexts, targets = contexts.take(order, axis=0), targets.take(order)
         hidden = net._hidden(contexts)
-        back = np.zeros_like(hidden)
+        back = np.zeros((len(hidden), WIDTH), np.float32)
         slopes.reads[self.read] = 0
         slopes.parameters[slopes.reads.size:].fill(0)
-        for (rows, weights, bias, chosen), (_, to_weights, to_bias, _) in zip(net._choices(targets), slopes._choices(targets)):
+        for rows, weights, to_weights, chosen in net._choices(targets, slopes):
             inputs = hidden[rows]
             error = inputs @ weights
-            error += bias
             np.exp(np.clip(error, *BOUNDS, out=error), out=error)
-            error *= (1 / (error @ np.ones(error.shape[1], np.float32)))[:, None]
-            error[np.arange(len(chosen)), chosen] -= 1
-            back[rows] += error @ weights.T
-            to_weights += inputs.T @ error
-            to_bias += np.ones(len(chosen), np.float32) @ error
-        back *= 1 - hidden**2
-        read = []
+            total = error @ np.ones(error.shape[1], np.float32)
+            error.reshape(-1)[chosen] -= total
+            share = (1 / total)[:, None]  # scales the narrow arrays, which is less work than to scale ``error``
+            back[rows] += error @ weights[:-1].T * share
+            to_weights += (inputs * share).T @ error
+        back *= 1 - hidden[:, :-1]**2
+        read, sums = [], []
         for place, column in enumerate(contexts.T):
             order = net._order(column - net.offsets[place])
             column = column.take(order)
             starts = np.flatnonzero(np.diff(column, prepend=-1))
-            read.append(column[starts])
-            slopes.reads[read[-1]] = np.add.reduceat(back.take(order, axis=0).view(np.complex64), starts).view(np.float32)  # pairs add faster
-        self.read = np.concatenate(read)
-        slope = slopes.reads.take(self.read, axis=0)
+            times = np.diff(starts, append=len(column))
+            read.append(column.take(starts))
+            sums.append(back.take(order.take(starts), axis=0))
+            several = times > 1  # most words occur once, and have nothing to add up
+            if several.any():
+                times, rows = times[several], order[np.repeat(several, times)]
+                sums[-1][several] = np.add.reduceat(back.take(rows, axis=0).view(np.complex64), np.cumsum(times) - times).view(np.float32)  # pairs add faster
+        self.read, slope = np.concatenate(read), np.concatenate(sums)
+        slopes.reads[self.read] = slope
         moved = self.moved.reads.take(self.read, axis=0)
         moved += slope * slope
         self.moved.reads[self.read] = moved
@@ -261,16 +335,14 @@ def _numbered(work: DataFrame, net: Network) -> DataFrame:
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = Places(counted, rare_numbers)
-        for batch in batches:
-            found, known, rare = [], [], []
-            for text in batch.column(batch.num_columns - 1):
-                tokens = TOKEN.findall((text.as_py() or "").lower())
-                at = np.fromiter(map(places.__getitem__, tokens), np.int64, len(tokens))
-                found.append(numbers[at].tobytes())
-                known.append(shares[at].sum())
-                rare.append([tokens[i] for i in np.flatnonzero(at >= places.counted)])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.binary()), pa.array(known, pa.float64()), pa.array(rare, pa.list_(pa.string()))],
-                                             [*batch.schema.names[:-1], "numbers", "known", "rare"])
+        for rows, words, ends in _parts(batches):
+            every = words.dictionary.to_pylist()
+            at = np.fromiter(map(places.__getitem__, every), np.int64, len(every)).take(words.indices)
+            found = pa.Array.from_buffers(pa.binary(), rows.num_rows, [None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(numbers.take(at))])
+            known = np.bincount(np.repeat(np.arange(rows.num_rows), np.diff(ends)), shares.take(at), rows.num_rows)
+            uncounted = np.flatnonzero(at >= places.counted)
+            rare = pa.ListArray.from_arrays(pa.array(np.searchsorted(uncounted, ends), pa.int32()), words.dictionary.take(words.indices.take(pa.array(uncounted))))
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], found, pa.array(known), rare], [*rows.schema.names[:-1], "numbers", "known", "rare"])
 
     return work.mapInArrow(scan, T.StructType([*work.schema.fields[:-1], *T.StructType.fromDDL("numbers binary, known double, rare array<string>")]))
 
@@ -295,15 +367,16 @@ def _train(words: list[str], parameters: np.ndarray, scale: int, turn: int, roun
             contexts[:], targets[:] = [c[done:]], [t[done:]]
             return len(t) - done
 
-        for batch in batches:
-            for tokens in _tokens(batch.column(0)):
-                at = np.arange(turn, len(tokens), rounds)
-                seen += len(tokens)
-                contexts.append(net.contexts(tokens, at))
-                targets.append(tokens[at])
-                waiting += len(at)
-                if waiting >= BATCH:
-                    waiting = learn()
+        for texts in _together(tokens for batch in batches for tokens in _tokens(batch.column(0))):
+            stream, places = net.stream(texts)
+            within = np.concatenate([np.arange(len(tokens)) for tokens in texts])
+            at = places[within % rounds == turn]
+            seen += len(places)
+            contexts.append(net.around(stream, at))
+            targets.append(stream[at])
+            waiting += len(at)
+            if waiting >= BATCH:
+                waiting = learn()
         if waiting:
             learn()
         if seen:

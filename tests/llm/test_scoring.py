@@ -1,12 +1,13 @@
 """Masked pseudo-likelihood on a made-up language with word order."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from rollcall.llm.scoring import GAP, Learner, Network, _numbered, _train, _untrained, train_network, with_pseudo_likelihood
+from rollcall.llm.scoring import GAP, Learner, Network, _numbered, _train, _untrained, cut, train_network, with_pseudo_likelihood
 
 CHAIN = ["the", "small", "bird", "sings", "in", "a", "green", "tree", "."]
 
@@ -60,6 +61,15 @@ def test_only_uncounted_words_are_looked_up(spark, monkeypatch):
     assert found[1] == pytest.approx(found[0]) and found[2] == pytest.approx(found[0])
 
 
+def test_texts_are_cut_together_as_each_alone():
+    # Made-up texts: odd white space, letters that change their length in lower case, signs, and every character there is.
+    every = "".join(chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000)
+    texts = [None, "", "a", " _a-b", "İx ΟΔΟΣ", "\x1c\x1da\x85b ", "日本語 。x😀😀 e\u0301", "..\n", every, every[::-1], "x"]
+    words, starts = cut(texts)
+    found = words.to_pylist()
+    assert [found[a:b] for a, b in zip(starts, starts[1:])] == [re.findall(r"\w+|[^\w\s]", (t or "").lower()) for t in texts]
+
+
 def test_numbers_grow_with_the_corpus(spark):
     docs = spark.range(70_000).selectExpr("id as doc_id", "concat('w', id) as text")
     assert len(train_network(docs).words) == 4 * 448
